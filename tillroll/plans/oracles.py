@@ -18,7 +18,10 @@ _REF = re.compile(r"__([a-z_]+?)__")
 def _expand(name: str, seen=()) -> str:
     if name in seen:
         raise ValueError(f"circular SQL reference through {name}")
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    path = SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        path = SQL_DIR / f"_{name}.sql"
+    text = path.read_text()
     return _REF.sub(lambda m: "(" + _expand(m.group(1), seen + (name,)) + ")", text)
 
 

@@ -1,0 +1,3 @@
+SELECT product_id, region, count_sales, sum_sales, average_sale_amount, insert_date FROM sales_aggr
+UNION ALL
+SELECT product_id, region, count_sales, sum_sales, average_sale_amount, insert_date FROM __snapshot__ s WHERE valid

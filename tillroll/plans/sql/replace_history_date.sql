@@ -1,0 +1,4 @@
+SELECT product_id, region, count_sales, sum_sales, average_sale_amount, insert_date FROM sales_aggr
+WHERE insert_date <> DATE '2024-08-06' OR NOT (SELECT bool_and(valid) FROM __snapshot__ v)
+UNION ALL
+SELECT product_id, region, count_sales, sum_sales, average_sale_amount, insert_date FROM __snapshot__ s WHERE valid
