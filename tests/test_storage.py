@@ -117,3 +117,25 @@ def test_weekly_rerun_publishes_once(spark, scratch):
     second = sorted(weekly.weekly_run(spark, dt.date(2024, 8, 6), where).collect())
     assert first == second
     assert storage.read_history_store(spark, where.history).count() == len(first) == 6
+
+
+def test_command_line_weekly_run(spark, scratch):
+    from tillroll import cli
+
+    rows = [(i, i, 1 + i % 3, 1, d("2024-01-01"), 10 * i, ["North", "South"][i % 2]) for i in range(1, 30)]
+    staging = f"{scratch}/staging.parquet"
+    staging_df(spark, rows).write.parquet(staging)
+    args = ["weekly", "--run-date", "2024-08-06", "--staging", staging, "--clean", f"{scratch}/sales",
+            "--summary", f"{scratch}/aggr", "--history", f"{scratch}/history"]
+    assert cli.main(args) == 0
+    assert storage.read_history_store(spark, f"{scratch}/history").count() == 6
+
+
+def test_command_line_generate_and_resume(spark, scratch):
+    from tillroll import cli
+    from tillroll.sources import generate
+
+    staging = f"{scratch}/gen"
+    assert cli.main(["generate", "--staging", staging, "--num-sales", "1000", "--num-products", "5"]) == 0
+    assert cli.main(["generate", "--staging", staging, "--num-sales", "1000", "--num-products", "5", "--resume"]) == 0
+    assert generate.read_generated_staging(spark, staging).count() == 1000

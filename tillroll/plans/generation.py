@@ -30,6 +30,7 @@ def generated_run(
     where: weekly.WeeklyLocations,
 ) -> DataFrame:
     """Reset staging and clean tables, generate and load staging, then the weekly job."""
+    generate.reset_staging(spark, where.staging)
     storage.empty_table(spark, where.clean, schemas.SALES)
     generate.load_staging_batches(spark, products, where.staging, num_sales, seed)
     staging = generate.read_generated_staging(spark, where.staging)

@@ -176,6 +176,12 @@ def load_staging_batches(
         )
 
 
+def reset_staging(spark: SparkSession, staging: str) -> None:
+    """Make ``staging`` an empty, typed staging dataset (overwriting what was there)."""
+    empty = spark.createDataFrame([], schemas.STAGING).withColumn("load_batch", F.lit(None).cast("long"))
+    empty.write.mode("overwrite").partitionBy("load_batch").parquet(staging)
+
+
 def stored_batch_sizes(spark: SparkSession, staging: str) -> DataFrame:
     """Rows stored per load batch at ``staging`` (one small row per batch)."""
     return spark.read.parquet(staging).groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -32,6 +32,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return schemas.conform(spark.read.parquet(path), schemas.HISTORY)
 
 
+def read_catalog_table(spark: SparkSession, name: str, schema) -> DataFrame:
+    """A table registered in the session catalog, bound by name to ``schema``."""
+    return schemas.conform(spark.table(name), schema)
+
+
 def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_staging(spark, table_path(tables_dir, "sales_temp"))
 
