@@ -16,7 +16,10 @@ def test_clean_summary_is_jvm_only_and_reuses_the_dedup_shuffle(spark, sf0001):
         assert python_node not in plan
     assert "ReusedExchange" in plan
     assert "BroadcastExchange" in plan
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert "SortAggregate" not in plan and "Window" not in plan
+    # The staging rows are shuffled once, on sale_id; the mean-price branch reuses it.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "Reused" not in line]
+    assert sum("hashpartitioning(sale_id" in line for line in shuffles) == 1
 
 
 def test_narrow_check_reads_only_its_columns(spark, sf0001):

@@ -14,10 +14,10 @@ The rules, applied to the staging rows:
    inliers ``m`` is NULL and such amounts become or stay NULL.
 6. A ``sale_id`` that still has two rows is a conflict; writing jobs refuse to write.
 
-Plan shape: exact copies collapse in a hash aggregate on all eight columns, which runs
-map-side first, so a row repeated millions of times costs one row per task in the shuffle.
-The latest-load filter is a window over one shuffle on ``sale_id``. ``m`` is a one-row
-aggregate joined back by broadcast; its branch reuses the first shuffle's output.
+Plan shape: steps 2, 3 and 6 are one aggregate on ``sale_id`` that combines map-side, so
+a row repeated millions of times costs one row per task and the input is shuffled once.
+``m`` is a one-row aggregate over that same aggregate (Spark reuses the exchange) joined
+back by broadcast.
 """
 
 from __future__ import annotations
@@ -59,17 +59,26 @@ def load_versions(staging: DataFrame) -> DataFrame:
 
 
 def latest_versions(staging: DataFrame) -> DataFrame:
-    """Distinct seven-column rows at each sale_id's latest ``loaded_at``.
-
-    Keeps ``loaded_at`` (that latest time) and adds ``conflict``: true when the sale_id still
-    has two or more different rows there.
+    """One row per sale_id: its row at the latest ``loaded_at``, and ``conflict``.
+
+    ``conflict`` is true when the sale_id has two or more different seven-column rows at
+    that latest time. One aggregate on sale_id collects the set of its distinct
+    ``(loaded_at, row)`` versions; ``collect_set`` combines map-side, so a sale stored
+    millions of times costs one set element per task, and this is the only shuffle. The set
+    sorted newest first gives the latest row in element 1; a conflict is a second element
+    with the same ``loaded_at``.
     """
-    by_id = Window.partitionBy("sale_id")
-    return (
-        load_versions(staging)
-        .filter(F.col("_is_latest"))
-        .drop("_is_latest", "_copies")
-        .withColumn("conflict", F.count(F.lit(1)).over(by_id) > F.lit(1))
+    rest = [c for c in schemas.SALE_COLUMNS if c != "sale_id"]
+    versions = staging.groupBy("sale_id").agg(
+        F.sort_array(F.collect_set(F.struct(F.col("loaded_at"), *rest)), asc=False).alias("_v")
+    )
+    newest = F.try_element_at(F.col("_v"), F.lit(1))
+    runner_up = F.try_element_at(F.col("_v"), F.lit(2))
+    return versions.select(
+        "sale_id",
+        *[newest[c].alias(c) for c in rest],
+        newest["loaded_at"].alias("loaded_at"),
+        F.coalesce(runner_up["loaded_at"] == newest["loaded_at"], F.lit(False)).alias("conflict"),
     )
 
 
