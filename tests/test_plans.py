@@ -18,7 +18,8 @@ def test_clean_summary_is_jvm_only_and_reuses_the_dedup_shuffle(spark, sf0001):
     assert "BroadcastExchange" in plan
     assert "SortAggregate" not in plan and "Window" not in plan
     # The staging rows are shuffled once, on sale_id; the mean-price branch reuses it.
-    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "Reused" not in line]
+    final = plan.split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning(" in line and "Reused" not in line]
     assert sum("hashpartitioning(sale_id" in line for line in shuffles) == 1
 
 
