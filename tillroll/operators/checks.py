@@ -146,7 +146,6 @@ def staging_quality_report(
 
     row_level = staging.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("sale_id").alias("sale_ids"),
         count_if(F.col("customer_id").isNull()).alias("null_customer_id"),
         count_if(F.col("product_id").isNull()).alias("null_product_id"),
         count_if(F.col("quantity").isNull()).alias("null_quantity"),
@@ -168,7 +167,12 @@ def staging_quality_report(
     repeat_counts = (
         eight.agg(F.count(F.lit(1)).alias("_distinct8"))
         .crossJoin(seven.agg(F.count(F.lit(1)).alias("_distinct7")))
-        .crossJoin(versions.agg(F.count(F.when(F.col("_v") > 1, F.lit(1))).alias("conflicting_sale_ids")))
+        .crossJoin(
+            versions.agg(
+                F.count("sale_id").alias("sale_ids"),
+                F.count(F.when(F.col("_v") > 1, F.lit(1))).alias("conflicting_sale_ids"),
+            )
+        )
     )
     wide = row_level.crossJoin(repeat_counts).crossJoin(unknown)
     metrics = [

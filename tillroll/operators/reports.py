@@ -111,15 +111,20 @@ def distinct_customers_by_group(sales: DataFrame) -> DataFrame:
 
 
 def customer_purchase_stats(sales: DataFrame) -> DataFrame:
-    """Per customer: sales, spend, distinct products and days, first and last purchase."""
+    """Per customer: sales, spend, distinct products and days, first and last purchase.
+
+    Distinct products and days are sizes of per-customer sets, which combine map-side and
+    are bounded by the catalog and the calendar, even for a customer with a large share
+    of all sales.
+    """
     return (
         sales.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("n_sales"),
             _revenue().alias("sum_sales"),
-            F.count_distinct("product_id").alias("n_products"),
-            F.count_distinct("sale_date").alias("n_days"),
+            F.size(F.collect_set("product_id")).cast("long").alias("n_products"),
+            F.size(F.collect_set("sale_date")).cast("long").alias("n_days"),
             F.min("sale_date").alias("first_sale_date"),
             F.max("sale_date").alias("last_sale_date"),
         )

@@ -1,7 +1,7 @@
 """Approximate answers for data too large to count exactly.
 
 All estimates come from mergeable sketches that Spark builds per task and merges in the
-final aggregate (HyperLogLog++, the quantile summaries behind ``percentile_approx``), so
+final aggregate (HyperLogLog, the quantile summaries behind ``percentile_approx``), so
 their cost per group is fixed however many rows the group holds. Heavy hitters are found
 with a frequent-items summary and then counted exactly.
 """
@@ -16,14 +16,15 @@ from tillroll.functions import unit_price
 DEFAULT_QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL customers per (product_id, region), HyperLogLog++.
+def approx_distinct_customers(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL customers per (product_id, region), HyperLogLog sketches.
 
-    ``rsd`` is the relative standard deviation of the estimate; at 0.01 the error stays
-    well inside 5%. Small groups are counted exactly by the sketch's sparse mode.
+    ``lg_config_k`` = 14 gives 2^14 buckets, a relative standard error of about 0.8%, so
+    estimates stay well inside 5%. Small groups stay in the sketch's exact list mode, and a
+    group's sketch is a few kilobytes however many rows it has.
     """
     return sales.groupBy("product_id", "region").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("est_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("est_customers"),
         F.count(F.lit(1)).alias("n_sales"),
     )
 
@@ -39,7 +40,7 @@ def approx_unit_price_quantiles(rows: DataFrame, quantiles=DEFAULT_QUANTILES, ac
     )
 
 
-def approx_median_ticket(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
+def approx_median_ticket(sales: DataFrame, accuracy: int = 500) -> DataFrame:
     """Approximate median amount per (product_id, region); rank error at most 1/accuracy."""
     return sales.groupBy("product_id", "region").agg(
         F.percentile_approx("sale_amount", 0.5, accuracy).cast("int").alias("median_amount"),
