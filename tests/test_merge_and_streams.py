@@ -40,6 +40,20 @@ def test_merge_in_order_equals_merge_at_once(spark, scratch):
     assert _as_set(again, cols) == _as_set(at_once, cols)
 
 
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    from tillroll.plans.merge import BUCKET_WIDTH
+
+    table = f"{scratch}/current"
+    far = [(5 * BUCKET_WIDTH + 1, 1, 1, 1, d("2024-01-01"), 10, "West", LOAD)]
+    upsert_batches(spark, staging_df(spark, ROWS[:4] + far), table)
+    before = {n for n in storage._Fs(spark, f"{table}/id_bucket=5").children() if n.endswith(".parquet")}
+    upsert_batches(spark, staging_df(spark, ROWS[4:]), table)
+    after = {n for n in storage._Fs(spark, f"{table}/id_bucket=5").children() if n.endswith(".parquet")}
+    assert before == after
+    got = {r.sale_id: r.sale_amount for r in jobs.read_current_sales(spark, table).collect()}
+    assert got == {1: 110, 2: 200, 3: None, 4: 400, 5 * BUCKET_WIDTH + 1: 10}
+
+
 def test_merge_fails_on_two_rows_in_one_batch(spark, scratch):
     bad = staging_df(spark, [(1, 1, 1, 1, d("2024-01-01"), 100, "North"), (1, 1, 1, 1, d("2024-01-01"), 101, "North")])
     with pytest.raises(Exception, match="two different rows"):
@@ -97,5 +111,5 @@ def test_streaming_dedup_daily_monitor_upsert(spark, scratch):
     monitor = jobs.read_current(spark, f"{scratch}/monitor")
     assert monitor.count() == 3 and monitor.agg(F.sum("n_rows")).collect()[0][0] == len(ROWS)
     _finish(jobs.upsert_stream(spark, landing, f"{scratch}/current", f"{scratch}/ck4"))
-    current = {r.sale_id: r.sale_amount for r in jobs.read_current(spark, f"{scratch}/current").collect()}
+    current = {r.sale_id: r.sale_amount for r in jobs.read_current_sales(spark, f"{scratch}/current").collect()}
     assert current == {1: 110, 2: 200, 3: None, 4: 400}

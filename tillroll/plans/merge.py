@@ -1,46 +1,78 @@
-"""Upsert of staging batches into the current-state sales table."""
+"""Upsert of staging batches into the current-state sales table.
+
+The current-state table is a Parquet folder partitioned by ``id_bucket``: consecutive runs
+of ``bucket_width`` sale ids share a bucket, spread over ``num_buckets`` buckets. A new load
+mostly carries new, consecutive ids, and re-sends touch a few older buckets, so merging a
+batch rewrites only the buckets it touches, with Spark's dynamic partition overwrite.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import merge
 from tillroll.sources import storage, tables
-from tillroll.workspace import new_run_folder
+from tillroll.workspace import checkpoint_root, new_run_folder
+
+BUCKET_WIDTH = 1_000_000
+NUM_BUCKETS = 256
+
+
+def id_bucket(sale_id: Column, bucket_width: int = BUCKET_WIDTH, num_buckets: int = NUM_BUCKETS) -> Column:
+    return F.pmod(F.floor(sale_id / F.lit(bucket_width)), F.lit(num_buckets)).cast("int")
+
+
+def read_current(spark: SparkSession, current_table: str) -> DataFrame:
+    """The current-state table: one row per sale_id, eight staging columns."""
+    return schemas.conform(spark.read.parquet(current_table), schemas.STAGING)
+
+
+def _write_buckets(rows: DataFrame, current_table: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_bucket")
+        .parquet(current_table)
+    )
 
 
 def upsert_batches(spark: SparkSession, staging: DataFrame, current_table: str) -> DataFrame:
-    """Merge ``staging`` into the current-state table at ``current_table`` and replace it.
+    """Merge ``staging`` rows into the current-state table at ``current_table``.
 
-    If the table has a committed version, staging is merged into it; otherwise the table is
-    built from staging alone. The new state is written as a new version, so readers see the
-    old state until the merge has committed, and a failed merge leaves it in place.
+    Only the buckets the rows fall in are read (the semi-join with the small list of
+    touched buckets prunes partitions at run time) and rewritten. The merged buckets are
+    checkpointed first, because Spark cannot overwrite files it is reading. Merging the
+    same rows again rewrites the same buckets with the same rows.
     """
-    if storage.current_version(spark, current_table) is None:
-        merged = merge.merge_all(staging)
+    checkpoint_root(spark)
+    incoming = staging.select(merge.CURRENT_COLUMNS)
+    if not any(n.startswith("id_bucket=") for n in storage._Fs(spark, current_table).children()):
+        merged = merge.merge_all(incoming)
     else:
-        merged = merge.merge_batch(storage.read_table(spark, current_table, schemas.STAGING), staging)
-    storage.replace_table(merged, current_table, schemas.STAGING)
-    return storage.read_table(spark, current_table, schemas.STAGING)
+        touched = incoming.select(id_bucket(F.col("sale_id")).alias("id_bucket")).distinct()
+        existing = spark.read.parquet(current_table).join(F.broadcast(touched), "id_bucket", "left_semi")
+        merged = merge.merge_batch(schemas.conform(existing, schemas.STAGING), incoming)
+    rows = merged.withColumn("id_bucket", id_bucket(F.col("sale_id"))).checkpoint()
+    _write_buckets(rows, current_table)
+    return read_current(spark, current_table)
 
 
 def upsert_in_load_order(spark: SparkSession, staging: DataFrame, current_table: str) -> DataFrame:
     """Merge each load batch of ``staging`` in turn, in ``loaded_at`` order.
 
-    The list of batch times is one row per load batch. Each merge writes a new version of
-    the table, which also cuts the plan's lineage between batches.
+    The list of batch times is one row per load batch.
     """
     micros = F.unix_micros("loaded_at")
     times = [r[0] for r in staging.select(micros.alias("t")).distinct().orderBy("t").collect()]
-    result = None
     for t in times:
-        result = upsert_batches(spark, staging.filter(micros == F.lit(t)), current_table)
-    if result is None:
-        storage.empty_table(spark, current_table, schemas.STAGING)
-        result = storage.read_table(spark, current_table, schemas.STAGING)
-    return result
+        upsert_batches(spark, staging.filter(micros == F.lit(t)), current_table)
+    if not times:
+        spark.createDataFrame([], schemas.STAGING).withColumn("id_bucket", F.lit(None).cast("int")).write.mode(
+            "overwrite"
+        ).partitionBy("id_bucket").parquet(current_table)
+    return read_current(spark, current_table)
 
 
 def upsert_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,8 +144,10 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Merge each arriving load into the current-state sales table by sale_id.
 
-    Two different rows for one sale_id in one load fail the micro-batch and stop the query.
-    Merging is idempotent, so a replayed micro-batch leaves the same table.
+    Each micro-batch rewrites only the sale-id buckets it touches (see
+    ``tillroll.plans.merge``). Two different rows for one sale_id in one load fail the
+    micro-batch and stop the query. Merging is idempotent, so a replayed micro-batch leaves
+    the same table.
     """
     from tillroll.plans.merge import upsert_batches
 
@@ -157,6 +159,13 @@ def upsert_stream(
     return _start(writer, checkpoint, available_now)
 
 
+def read_current_sales(spark: SparkSession, current_table: str) -> DataFrame:
+    """The current-state sales table written by ``upsert_stream``."""
+    from tillroll.plans.merge import read_current as read_buckets
+
+    return read_buckets(spark, current_table)
+
+
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
     """The latest committed version written by a streaming job's table sink."""
     return storage.read_table(spark, table, schema)
