@@ -245,7 +245,7 @@ def price_mismatch_by_product(staging: DataFrame, products: DataFrame) -> DataFr
     )
 
 
-def load_monitor_counts(staging: DataFrame, limit: float = PRICE_LIMIT, max_length: int = REGION_MAX_LENGTH):
+def load_monitor_counts(limit: float = PRICE_LIMIT, max_length: int = REGION_MAX_LENGTH):
     """Aggregate expressions for per-batch defect counts (used by batch and streaming jobs)."""
 
     def count_if(cond):

@@ -129,7 +129,7 @@ def load_staging_batches(
     seed: int = 42,
     batch_size: int = BATCH_SIZE,
     batches=None,
-    batches_per_job: int = 64,
+    batches_per_job: int = 1000,
 ) -> None:
     """Generate sales and store them at ``staging`` in committed load batches.
 

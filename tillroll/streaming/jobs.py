@@ -23,13 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
-from tillroll.operators import checks, merge
+from tillroll.operators import checks
 from tillroll.operators.summary import finish_measures, sales_measures
 from tillroll.sources import storage
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def read_staging_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Staging rows as they land in ``landing``, with the declared staging schema."""
     raw = (
@@ -129,7 +126,7 @@ def load_monitor_stream(
     seen so far is replaced.
     """
     stream = read_staging_stream(spark, landing, max_files_per_trigger)
-    grouped = stream.groupBy("loaded_at").agg(*checks.load_monitor_counts(stream))
+    grouped = stream.groupBy("loaded_at").agg(*checks.load_monitor_counts())
     writer = grouped.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
     return _start(writer, checkpoint, available_now)
 
@@ -174,7 +171,3 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
     """Records appended by ``dedup_stream`` (committed micro-batches only)."""
     return spark.read.parquet(output).select(*schemas.SALE_COLUMNS, "first_loaded_at")
-
-
-def current_state_columns() -> list[str]:
-    return merge.CURRENT_COLUMNS
