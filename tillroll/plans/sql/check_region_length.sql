@@ -1,3 +1,3 @@
-SELECT sale_id, loaded_at, region, CAST(length(rtrim(region)) AS INTEGER) AS region_length
+SELECT sale_id, timezone('UTC', loaded_at) AS loaded_at, region, CAST(length(rtrim(region)) AS INTEGER) AS region_length
 FROM sales_temp
 WHERE length(rtrim(region)) > 5

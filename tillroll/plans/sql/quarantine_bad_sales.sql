@@ -16,4 +16,6 @@ WITH latest AS (
   FROM sales_temp s
   LEFT JOIN conflicts c ON s.sale_id = c.sale_id AND s.loaded_at = c.latest_load
 )
-SELECT * FROM flagged WHERE len(reasons) > 0
+SELECT sale_id, customer_id, product_id, quantity, sale_date, sale_amount, region,
+       timezone('UTC', loaded_at) AS loaded_at, reasons
+FROM flagged WHERE len(reasons) > 0

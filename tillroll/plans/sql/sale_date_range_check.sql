@@ -1,4 +1,4 @@
-SELECT sale_id, sale_date, loaded_at, problem
+SELECT sale_id, sale_date, timezone('UTC', loaded_at) AS loaded_at, problem
 FROM (
   SELECT sale_id, sale_date, loaded_at,
     CASE WHEN sale_date < DATE '2023-01-01' THEN 'before_period'

@@ -1,5 +1,5 @@
 SELECT
-  loaded_at,
+  timezone('UTC', loaded_at) AS loaded_at,
   count(*) AS n_rows,
   count(*) FILTER (WHERE sale_amount IS NULL) AS null_amounts,
   count(*) FILTER (WHERE quantity IS NULL OR quantity <= 0) AS bad_quantity,
