@@ -139,3 +139,17 @@ def test_command_line_generate_and_resume(spark, scratch):
     assert cli.main(["generate", "--staging", staging, "--num-sales", "1000", "--num-products", "5"]) == 0
     assert cli.main(["generate", "--staging", staging, "--num-sales", "1000", "--num-products", "5", "--resume"]) == 0
     assert generate.read_generated_staging(spark, staging).count() == 1000
+
+
+def test_history_store_dedup_keeps_differing_reruns(spark, scratch):
+    history = f"{scratch}/history"
+    s = _summary_rows(spark)
+    weekly.publish_job(spark, s, history, dt.date(2024, 8, 6))
+    weekly.publish_job(spark, s, history, dt.date(2024, 8, 6))  # an exact repeat
+    rerun = s.withColumn("sum_sales", F.col("sum_sales") + 1)
+    weekly.publish_job(spark, rerun, history, dt.date(2024, 8, 13))
+    weekly.publish_job(spark, s, history, dt.date(2024, 8, 13))  # a differing rerun
+    assert storage.dedup_history_store(spark, history) == [dt.date(2024, 8, 6)]
+    stored = storage.read_history_store(spark, history)
+    assert stored.count() == 9 and stored.distinct().count() == 9
+    assert storage.dedup_history_store(spark, history) == []

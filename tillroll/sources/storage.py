@@ -190,6 +190,30 @@ def publish_once(snapshot: DataFrame, history: str, run_date: dt.date, publish_i
     _overwrite_dates(rows, history)
 
 
+def dedup_history_store(spark: SparkSession, history: str) -> list:
+    """Store each date's exact repeated rows once; returns the dates rewritten.
+
+    Only dates holding repeats are rewritten (dynamic partition overwrite); rows that differ
+    in any column, such as differing reruns, all stay. Each kept row keeps the smallest
+    publish_id among its copies. The rows of the affected dates are checkpointed before the
+    overwrite, because Spark cannot overwrite files it is reading. Running it again finds
+    nothing to do.
+    """
+    from tillroll.workspace import checkpoint_root
+
+    stored = read_history_store(spark, history, with_publish_id=True)
+    copies = stored.groupBy(*schemas.HISTORY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("publish_id").alias("publish_id")
+    )
+    dates = [r[0] for r in copies.filter(F.col("_copies") > 1).select("insert_date").distinct().collect()]
+    if not dates:
+        return []
+    checkpoint_root(spark)
+    rows = copies.filter(F.col("insert_date").isin(dates)).drop("_copies").checkpoint()
+    _overwrite_dates(rows.select(HISTORY_STORED.fieldNames()), history)
+    return sorted(dates)
+
+
 # --- relational databases over JDBC ------------------------------------------------------
 
 
