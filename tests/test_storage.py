@@ -153,3 +153,16 @@ def test_history_store_dedup_keeps_differing_reruns(spark, scratch):
     stored = storage.read_history_store(spark, history)
     assert stored.count() == 9 and stored.distinct().count() == 9
     assert storage.dedup_history_store(spark, history) == []
+
+
+def test_catalog_table_follows_committed_versions(spark, scratch):
+    from tillroll.sources import tables
+
+    table = f"{scratch}/aggr"
+    storage.replace_table(_summary_rows(spark), table, schemas.SUMMARY)
+    storage.publish_to_catalog(spark, table, "weekly_summary_test")
+    assert spark.table("weekly_summary_test").count() == 3
+    storage.replace_table(_summary_rows(spark).limit(2), table, schemas.SUMMARY)
+    storage.publish_to_catalog(spark, table, "weekly_summary_test")
+    assert tables.read_catalog_table(spark, "weekly_summary_test", schemas.SUMMARY).count() == 2
+    spark.sql("DROP TABLE weekly_summary_test")

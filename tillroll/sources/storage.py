@@ -106,6 +106,25 @@ def replace_table(df: DataFrame, table: str, schema: T.StructType | None = None)
     return path
 
 
+def publish_to_catalog(spark: SparkSession, table: str, name: str) -> str:
+    """Make catalog table ``name`` read the current committed version of ``table``.
+
+    The first call registers an external Parquet table at that version; later calls move
+    it with ``ALTER TABLE ... SET LOCATION``, a metadata change, so catalog readers switch
+    from one complete version to the next. Returns the version path.
+    """
+    path = current_version(spark, table)
+    if path is None:
+        raise FileNotFoundError(f"no committed version of table {table}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return path
+
+
 def empty_table(spark: SparkSession, table: str, schema: T.StructType) -> str:
     """Make ``table`` an empty table with ``schema`` (a new empty version)."""
     return replace_table(spark.createDataFrame([], schema), table)
