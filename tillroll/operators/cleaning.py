@@ -205,8 +205,10 @@ def clean_load_counts(staging: DataFrame, limit: float = PRICE_LIMIT) -> DataFra
 
     read = quarantined + superseded + repeats_removed + written.
     """
-    quarantined = staging.agg(F.count(F.when(is_quarantined(), F.lit(1))).alias("quarantined"))
-    read = staging.agg(F.count(F.lit(1)).alias("read"))
+    read = staging.agg(
+        F.count(F.lit(1)).alias("read"),
+        F.count(F.when(is_quarantined(), F.lit(1))).alias("quarantined"),
+    )
     versions = load_versions(without_quarantine(staging)).agg(
         F.coalesce(F.sum(F.when(~F.col("_is_latest"), F.col("_copies"))), F.lit(0)).alias("superseded"),
         F.coalesce(F.sum(F.when(F.col("_is_latest"), F.col("_copies") - 1)), F.lit(0)).alias(
@@ -218,7 +220,7 @@ def clean_load_counts(staging: DataFrame, limit: float = PRICE_LIMIT) -> DataFra
         F.count(F.when(F.col("_after_outlier_step").isNull(), F.lit(1))).alias("amounts_imputed"),
         F.count(F.lit(1)).alias("written"),
     )
-    wide = read.crossJoin(quarantined).crossJoin(versions).crossJoin(repaired)
+    wide = read.crossJoin(versions).crossJoin(repaired)
     names = [
         "read",
         "quarantined",
