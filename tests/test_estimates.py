@@ -169,3 +169,21 @@ def test_anomaly_scoring_flags_typed_amounts(spark, sf001):
     assert big.count() > 0
     assert big.join(flagged.select("sale_id"), "sale_id", "left_anti").count() == 0
     assert out.filter(F.col("is_anomaly") != F.col("reason").isNotNull()).count() == 0
+
+
+def test_forecast_backtest_scores_the_last_week(spark):
+    import datetime as dt
+
+    from tillroll import schemas
+
+    base = dt.date(2024, 1, 2)
+    rows = [(1, "North", 10, 1000 + 100 * w, 100.0, base + dt.timedelta(weeks=w)) for w in range(10)]
+    out = models.revenue_forecast_backtest(spark.createDataFrame(rows, schemas.HISTORY)).collect()[0]
+    assert out.n_keys == 1
+    assert out.trend_mae == pytest.approx(0.0, abs=1e-6)
+    assert out.last_value_mae == pytest.approx(100.0)
+
+
+def test_forecast_backtest_on_history(spark, sf001):
+    out = models.revenue_forecast_backtest(tables.history(spark, sf001)).collect()[0]
+    assert out.n_keys > 100 and out.trend_mape is not None
