@@ -154,3 +154,27 @@ def test_minimum_slice_totals(spark, sf0001):
     clean = cleaning.clean_sales(tables.staging(spark, sf0001))
     assert totals[0] == clean.count()
     assert totals[1] == clean.agg(F.sum(F.col("sale_amount").cast("long"))).collect()[0][0]
+
+
+def test_quarantine_split_passes_every_other_row(spark, scratch):
+    from tillroll.plans.checks import quarantine_split
+
+    rows = [
+        (1, 1, 1, 1, d("2024-01-01"), 100, "North"),
+        (1, 1, 1, 1, d("2024-01-01"), 101, "North"),
+        (2, 1, 1, 1, d("2024-01-01"), 100, "Central"),
+        (3, 1, 1, 1, d("2024-01-01"), 100, "South"),
+        (3, 1, 1, 1, d("2024-01-01"), 100, "South"),
+    ]
+    rejected, passed = quarantine_split(staging_df(spark, rows), f"{scratch}/checked")
+    assert rejected.count() == 3
+    assert sorted(r.sale_id for r in passed.collect()) == [3, 3]
+
+
+def test_quarantine_split_with_nothing_rejected(spark, scratch):
+    from tillroll.plans.checks import quarantine_split
+
+    rows = [(1, 1, 1, 1, d("2024-01-01"), 100, "North")]
+    rejected, passed = quarantine_split(staging_df(spark, rows), f"{scratch}/checked")
+    assert rejected.count() == 0 and passed.count() == 1
+    assert "reasons" in rejected.columns

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import checks, cleaning, summary
@@ -61,17 +62,29 @@ def scan_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.staging(spark, tables_dir)
 
 
-def quarantine_split(staging: DataFrame, quarantine_table: str, passed_table: str) -> tuple[DataFrame, DataFrame]:
-    """Write rejected staging rows (with reasons) and the remaining rows to their own tables."""
+def quarantine_split(staging: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Write staging with its reasons once, split into rejected and passed rows.
+
+    The version is partitioned by ``rejected``, so the quarantine table and the rows passed
+    on are its two partition folders, read without scanning the other. Returns (rejected
+    rows with reasons, passed rows with the staging schema).
+    """
     spark = staging.sparkSession
-    flagged = cleaning.with_quarantine_reasons(staging)
-    storage.replace_table(flagged.filter(F.size("reasons") > 0), quarantine_table)
-    storage.replace_table(flagged.filter(F.size("reasons") == 0), passed_table, schemas.STAGING)
-    return storage.read_table(spark, quarantine_table), storage.read_table(spark, passed_table, schemas.STAGING)
+    flagged = cleaning.with_quarantine_reasons(staging).withColumn("rejected", F.size("reasons") > 0)
+    version = storage.replace_table(flagged, table, partition_by=["rejected"])
+    with_reasons = T.StructType(schemas.STAGING.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+
+    def part(value: str, schema: T.StructType) -> DataFrame:
+        path = f"{version}/rejected={value}"
+        if not storage._Fs(spark, path).exists():
+            return spark.createDataFrame([], schema)
+        return schemas.conform(spark.read.parquet(path), schema)
+
+    return part("true", with_reasons), part("false", schemas.STAGING)
 
 
 def quarantine_bad_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set rejected staging rows aside in their own table; return them with their reasons."""
     run = new_run_folder(spark, "quarantine")
-    rejected, _ = quarantine_split(tables.staging(spark, tables_dir), f"{run}/quarantine", f"{run}/passed")
+    rejected, _ = quarantine_split(tables.staging(spark, tables_dir), f"{run}/staging_checked")
     return rejected

@@ -85,11 +85,13 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType | None = No
     return schemas.conform(df, schema) if schema is not None else df
 
 
-def replace_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> str:
+def replace_table(
+    df: DataFrame, table: str, schema: T.StructType | None = None, partition_by: list[str] | None = None
+) -> str:
     """Write ``df`` as the new current version of ``table``; returns the version path.
 
-    If the write fails, the partial folder this call created is removed and the previous
-    version stays current.
+    ``partition_by`` lays the version out in partition folders. If the write fails, the
+    partial folder this call created is removed and the previous version stays current.
     """
     spark = df.sparkSession
     name = f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -97,7 +99,10 @@ def replace_table(df: DataFrame, table: str, schema: T.StructType | None = None)
     out = schemas.conform(df, schema) if schema is not None else df
     fs = _Fs(spark, path)
     try:
-        out.write.mode("errorifexists").parquet(path)
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     except BaseException:
         if fs.exists():
             fs.delete(fs.path)
