@@ -113,3 +113,12 @@ def test_streaming_dedup_daily_monitor_upsert(spark, scratch):
     _finish(jobs.upsert_stream(spark, landing, f"{scratch}/current", f"{scratch}/ck4"))
     current = {r.sale_id: r.sale_amount for r in jobs.read_current_sales(spark, f"{scratch}/current").collect()}
     assert current == {1: 110, 2: 200, 3: None, 4: 400}
+
+
+def test_state_partitions_leave_session_setting_unchanged(spark, scratch):
+    landing = _landing(spark, scratch, ROWS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _finish(jobs.summary_stream(spark, landing, f"{scratch}/summary", f"{scratch}/ck", state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = storage._Fs(spark, f"{scratch}/ck/state/0")
+    assert sorted(n for n in state.children() if n.isdigit()) == ["0", "1", "2"]

@@ -13,7 +13,8 @@ per-batch writes give the same table when repeated).
 
 Deduplication of repeated deliveries keeps one state entry per distinct sale record, with
 no watermark, because a repeat may arrive at any later time. Use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) for large state.
+(``spark.sql.streaming.stateStore.providerClass``) for large state, and ``state_partitions``
+to size the state to the cluster when a query first starts.
 """
 
 from __future__ import annotations
@@ -37,11 +38,26 @@ def read_staging_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return schemas.conform(raw, schemas.STAGING)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer, checkpoint: str, available_now: bool, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets how many partitions its state has.
+
+    A stateful query takes that number from the session's shuffle partitions when it first
+    starts and keeps it in its checkpoint, so the setting is applied only while the query
+    starts and then restored; a restart reads it back from the checkpoint.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _replace_each_batch(table: str, finish=None, schema=None):
@@ -59,6 +75,7 @@ def summary_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the per product and region summary of distinct sale records current.
 
@@ -71,7 +88,7 @@ def summary_stream(
     writer = grouped.writeStream.outputMode("complete").foreachBatch(
         _replace_each_batch(summary_table, lambda b: finish_measures(b, ["product_id", "region"]), schemas.SUMMARY)
     )
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def dedup_stream(
@@ -81,6 +98,7 @@ def dedup_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct sale record once, on its first arrival, to a Parquet folder.
 
@@ -90,7 +108,7 @@ def dedup_stream(
     stream = read_staging_stream(spark, landing, max_files_per_trigger).dropDuplicates(schemas.SALE_COLUMNS)
     records = stream.select(*schemas.SALE_COLUMNS, F.col("loaded_at").alias("first_loaded_at"))
     writer = records.writeStream.format("parquet").outputMode("append").option("path", output)
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def daily_revenue_stream(
@@ -100,6 +118,7 @@ def daily_revenue_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Revenue per sale date of distinct records, updated in place when late rows arrive."""
     stream = read_staging_stream(spark, landing, max_files_per_trigger).dropDuplicates(schemas.SALE_COLUMNS)
@@ -109,7 +128,7 @@ def daily_revenue_stream(
         F.max("loaded_at").alias("last_loaded_at"),
     )
     writer = grouped.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def load_monitor_stream(
@@ -119,6 +138,7 @@ def load_monitor_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Defect counts per load batch (rows sharing one ``loaded_at``), emitted as batches land.
 
@@ -128,7 +148,7 @@ def load_monitor_stream(
     stream = read_staging_stream(spark, landing, max_files_per_trigger)
     grouped = stream.groupBy("loaded_at").agg(*checks.load_monitor_counts())
     writer = grouped.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def upsert_stream(
@@ -138,6 +158,7 @@ def upsert_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Merge each arriving load into the current-state sales table by sale_id.
 
@@ -153,7 +174,7 @@ def upsert_stream(
 
     stream = read_staging_stream(spark, landing, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge_batch)
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def read_current_sales(spark: SparkSession, current_table: str) -> DataFrame:
