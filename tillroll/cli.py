@@ -1,6 +1,6 @@
 """Command line entry point for ``spark-submit``.
 
-    spark-submit --py-files tillroll.zip -m tillroll.cli weekly \\
+    spark-submit --py-files tillroll.zip tillroll/cli.py weekly \\
         --run-date 2024-08-06 --staging PATH --clean PATH --summary PATH --history PATH
 
 Sub-commands:
