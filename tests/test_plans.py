@@ -53,3 +53,11 @@ def test_sketches_stay_in_the_jvm(spark, sf0001):
 def test_group_summary_combines_map_side(spark, sf0001):
     plan = _plan(summary.sales_summary(cleaning.clean_sales(tables.staging(spark, sf0001))))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_quality_report_reads_staging_once(spark, sf0001):
+    plan = _plan(checks.staging_quality_report(tables.staging(spark, sf0001), tables.products(spark, sf0001)))
+    final = plan.split("== Initial Plan ==")[0]
+    staging_scans = [line for line in final.splitlines() if "FileScan parquet" in line and "sales_temp" in line]
+    assert len(staging_scans) == 1
+    assert "ReusedExchange" in final

@@ -126,53 +126,52 @@ def staging_quality_report(
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
 ) -> DataFrame:
-    """Defect counts of staging as (metric, value) rows.
+    """Defect counts of staging as (metric, value) rows, from one pass over staging.
 
-    Row-level defects are counted in one aggregate. Repeat and conflict counts come from a
-    second aggregate on the distinct eight-column rows, and unknown products from an
-    aggregate per product id anti-joined with the catalog; all are one row each.
+    Staging is read once, into an aggregate of its distinct eight-column rows with their
+    copy counts (combined map-side). Every metric is derived from that aggregate: row-level
+    defects are copy-weighted sums over it, repeats and conflicts come from aggregating it
+    further, and unknown products from its per-product totals anti-matched with the
+    catalog. Spark reuses the aggregate's shuffle in every branch.
     """
-    known = products.select("product_id", F.lit(True).alias("_known"))
-    per_product = staging.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    unknown = (
-        per_product.filter(F.col("product_id").isNotNull())
-        .join(known, "product_id", "left")
-        .agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("unknown_product"))
-    )
+    eight = staging.groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_c"))
     price = unit_price()
 
-    def count_if(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
-    row_level = staging.agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(F.col("customer_id").isNull()).alias("null_customer_id"),
-        count_if(F.col("product_id").isNull()).alias("null_product_id"),
-        count_if(F.col("quantity").isNull()).alias("null_quantity"),
-        count_if(F.col("sale_date").isNull()).alias("null_sale_date"),
-        count_if(F.col("sale_amount").isNull()).alias("null_sale_amount"),
-        count_if(F.col("region").isNull()).alias("null_region"),
-        count_if(F.col("quantity") == 0).alias("zero_quantity"),
-        count_if(F.col("quantity") < 0).alias("negative_quantity"),
-        count_if(F.col("sale_amount") < 0).alias("negative_amount"),
-        count_if(region_length("region") > F.lit(max_length)).alias("region_too_long"),
-        count_if((F.col("sale_date") < F.lit(start)) | (F.col("sale_date") > F.lit(end))).alias(
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0))
+
+    row_level = eight.agg(
+        F.count(F.lit(1)).alias("_distinct8"),
+        rows_where(F.col("customer_id").isNull()).alias("null_customer_id"),
+        rows_where(F.col("product_id").isNull()).alias("null_product_id"),
+        rows_where(F.col("quantity").isNull()).alias("null_quantity"),
+        rows_where(F.col("sale_date").isNull()).alias("null_sale_date"),
+        rows_where(F.col("sale_amount").isNull()).alias("null_sale_amount"),
+        rows_where(F.col("region").isNull()).alias("null_region"),
+        rows_where(F.col("quantity") == 0).alias("zero_quantity"),
+        rows_where(F.col("quantity") < 0).alias("negative_quantity"),
+        rows_where(F.col("sale_amount") < 0).alias("negative_amount"),
+        rows_where(region_length("region") > F.lit(max_length)).alias("region_too_long"),
+        rows_where((F.col("sale_date") < F.lit(start)) | (F.col("sale_date") > F.lit(end))).alias(
             "date_out_of_range"
         ),
-        count_if(price > F.lit(limit)).alias("price_above_1000"),
+        rows_where(price > F.lit(limit)).alias("price_above_1000"),
     )
-    eight = staging.groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_c"))
-    seven = eight.groupBy(*schemas.SALE_COLUMNS).agg(F.count(F.lit(1)).alias("_loads"))
-    versions = seven.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_v"))
-    repeat_counts = (
-        eight.agg(F.count(F.lit(1)).alias("_distinct8"))
-        .crossJoin(seven.agg(F.count(F.lit(1)).alias("_distinct7")))
-        .crossJoin(
-            versions.agg(
-                F.count("sale_id").alias("sale_ids"),
-                F.count(F.when(F.col("_v") > 1, F.lit(1))).alias("conflicting_sale_ids"),
-            )
-        )
+    # One chain eight -> seven -> sale_id: each level carries the copy counts, so Spark
+    # keeps every level (none is a plain distinct it could fold away) and reads staging once.
+    seven = eight.groupBy(*schemas.SALE_COLUMNS).agg(F.sum("_c").alias("_copies"))
+    versions = seven.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_v"), F.sum("_copies").alias("_rows"))
+    repeat_counts = versions.agg(
+        F.count("sale_id").alias("sale_ids"),
+        F.count(F.when(F.col("_v") > 1, F.lit(1))).alias("conflicting_sale_ids"),
+        F.coalesce(F.sum("_v"), F.lit(0)).alias("_distinct7"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+    )
+    per_product = eight.groupBy("product_id").agg(F.sum("_c").alias("_n"))
+    known = products.select("product_id", F.lit(True).alias("_known"))
+    is_unknown = F.col("product_id").isNotNull() & F.col("_known").isNull()
+    unknown = per_product.join(known, "product_id", "left").agg(
+        F.coalesce(F.sum(F.when(is_unknown, F.col("_n"))), F.lit(0)).alias("unknown_product")
     )
     wide = row_level.crossJoin(repeat_counts).crossJoin(unknown)
     metrics = [
