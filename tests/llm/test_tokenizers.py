@@ -85,7 +85,8 @@ def test_restarts_change_nothing(rank_file, monkeypatch):
     with open(rank_file, "rb") as f:
         content = f.read()
     texts = [t for t in TEXTS if t]
-    kept = [byte_bpe.ByteBpe(content).encode(t) for t in texts]
+    coder = byte_bpe.ByteBpe(content)
+    kept = [coder.encode(t) for t in texts]
     monkeypatch.setattr(byte_bpe, "KEPT_STATES", 50)
     monkeypatch.setattr(byte_bpe, "KEPT_WORDS", 20)
     coder = byte_bpe.ByteBpe(content)
