@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.merges import Compatible, merge
+from tillroll.llm.merges import Compatible
 
 #: Where texts are split before merging: the public rank files' own pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,9 +51,9 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.whole = {t for t in ranks if merge(_bytes_of(t), ranks) == [t]}
-        self.beginnings = {t[:n] for t in self.whole for n in range(1, len(t) + 1)}
         self.compatible = Compatible(ranks, _bytes_of)
+        self.whole = self.compatible.whole
+        self.beginnings = {t[:n] for t in self.whole for n in range(1, len(t) + 1)}
         self.restart()
 
     def restart(self) -> None:
@@ -61,19 +63,19 @@ class Transducer:
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
         """The next state and the tokens written on the way there."""
-        ways = []
+        ways, read = [], bytes((byte,))
         for pending, last, begun in self.states[state]:
-            begun += bytes((byte,))
-            if begun not in self.beginnings:
-                continue
-            ways.append((pending, last, begun))
-            if begun in self.whole and (last is None or self.compatible[last, begun]):
-                ways.append(((*pending, begun), begun, b""))
-        settled = 0
-        first = ways[0][0]
-        while all(len(p) > settled and p[settled] == first[settled] for p, _, _ in ways) and len(first) > settled:
+            begun += read
+            if begun in self.beginnings:
+                ways.append((pending, last, begun))
+                if begun in self.whole and (last is None or self.compatible[last, begun]):
+                    ways.append(((*pending, begun), begun, b""))
+        settled, first = 0, ways[0][0]
+        for token in first:
+            if not all(len(p) > settled and p[settled] == token for p, _, _ in ways):
+                break
             settled += 1
-        following = tuple((p[settled:], last, begun) for p, last, begun in ways)
+        following = tuple([(p[settled:], last, begun) for p, last, begun in ways]) if settled else tuple(ways)
         number = self.numbers.get(following)
         if number is None:
             number = self.numbers[following] = len(self.states)
@@ -105,7 +107,7 @@ class StreamingDecoder:
 
     def __init__(self, tokens: dict[int, bytes]):
         self.tokens = tokens
-        self.steps: dict[tuple[bytes, int], tuple[str, bytes]] = {}
+        self.steps: dict[bytes, dict[int, tuple[str, bytes]]] = defaultdict(dict)
         self.rest = b""
 
     def _step(self, rest: bytes, token: int) -> tuple[str, bytes]:
@@ -119,14 +121,17 @@ class StreamingDecoder:
                 break
             if lead < 0x80:
                 break
-        step = self.steps[rest, token] = (data[:end].decode("utf-8", "replace"), data[end:])
+        step = self.steps[rest][token] = (data[:end].decode("utf-8", "replace"), data[end:])
         return step
 
     def feed(self, ids: Iterable[int]) -> str:
-        rest, steps, out = self.rest, self.steps, []
+        rest, out = self.rest, []
+        steps = self.steps[rest]
         for token in ids:
-            text, rest = steps.get((rest, token)) or self._step(rest, token)
+            text, left = steps.get(token) or self._step(rest, token)
             out.append(text)
+            if left != rest:
+                rest, steps = left, self.steps[left]
         self.rest = rest
         return "".join(out)
 
@@ -186,7 +191,7 @@ def encode(spark: SparkSession, rank_file: str, text: Column) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = _coder(name, content.value)
         for texts in batches:
-            yield pd.Series([coder.encode(t) if t else [] for t in texts], dtype="object")
+            yield pd.Series([np.array(coder.encode(t) if t else [], np.int32) for t in texts], dtype="object")
 
     return ids(text)
 

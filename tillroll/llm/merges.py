@@ -11,31 +11,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+_NEVER = float("inf")
 
-def merge(symbols: Sequence, ranks: dict) -> list:
-    """Merge ``symbols`` (characters, or single bytes) by ``ranks``; quadratic, for short input."""
+
+def merge(symbols: Sequence, ranks: dict, down_to: int = 1) -> list:
+    """Merge ``symbols`` (characters, or single bytes) by ``ranks``, until no two neighbours
+    merge or ``down_to`` pieces are left. Quadratic, for short input."""
     parts = list(symbols)
-    while len(parts) > 1:
-        best, at = None, -1
-        for i in range(len(parts) - 1):
-            rank = ranks.get(parts[i] + parts[i + 1])
-            if rank is not None and (best is None or rank < best):
-                best, at = rank, i
-        if best is None:
-            break
+    pairs = [ranks.get(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+    while len(pairs) >= down_to and (best := min(pairs)) is not _NEVER:
+        at = pairs.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], _NEVER)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], _NEVER)
     return parts
 
 
 class Compatible(dict):
-    """Maps ``(a, b)`` to whether b may follow a; answers are worked out once and kept."""
+    """Maps ``(a, b)`` to whether b may follow a; answers are worked out once and kept.
+
+    The last merges of a and b are undone in turn, the later one first. If at any point the
+    pieces then side by side would have merged before that, b can't follow a.
+    """
 
     def __init__(self, ranks: dict, symbols):
         super().__init__()
         self.ranks = ranks
-        self.symbols = symbols
+        self.halves = {}
+        for piece in ranks:
+            parts = merge(symbols(piece), ranks, down_to=2)
+            if len(parts) == 2:
+                self.halves[piece] = parts
+        #: Pieces that merging can make; the others of a vocabulary are never used.
+        self.whole = {p for p in ranks if p in self.halves or len(symbols(p)) == 1}
 
     def __missing__(self, pair):
         a, b = pair
-        known = self[pair] = merge(self.symbols(a + b), self.ranks) == [a, b]
-        return known
+        ranks, halves = self.ranks, self.halves
+        before, possible = _NEVER, True
+        while possible:
+            possible = ranks.get(a + b, _NEVER) >= before
+            a_rank = ranks[a] if a in halves else -_NEVER
+            b_rank = ranks[b] if b in halves else -_NEVER
+            if a_rank == b_rank == -_NEVER:
+                break
+            if a_rank > b_rank:
+                before, a = a_rank, halves[a][1]
+            else:  # of equal ranks the left one merges first
+                before, b = b_rank + 0.5, halves[b][0]
+        self[pair] = possible
+        return possible

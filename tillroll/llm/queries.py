@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import byte_bpe, personal_data, secret_scan, token_counts, url_rules
+from tillroll.llm import (
+    byte_bpe,
+    contamination,
+    html_text,
+    language,
+    near_duplicates,
+    personal_data,
+    quality,
+    secret_scan,
+    token_counts,
+    url_rules,
+)
 from tillroll.sources.tables import table_path
 
 #: The site rules in force: host with all subdomains, start of the path, verdict.
@@ -52,3 +63,28 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from those that aren't held out."""
+    return language.language_report(read_table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it is kept."""
+    return quality.quality_report(read_table(spark, tables_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_report(read_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of the benchmark in every document."""
+    return contamination.contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.merges import Compatible, merge
+from tillroll.llm.merges import Compatible
 
 _SPACE = "▁"
 
@@ -51,9 +51,9 @@ class PrefixCounter:
         self.words = word_pattern(ranks)
         if not all(self.words.fullmatch(p) for p in ranks):
             raise ValueError("a piece of this model spans words")
-        self.pieces = {p for p in ranks if merge(p, ranks) == [p]}
-        self.longest = max(map(len, self.pieces))
         self.compatible = Compatible(ranks, tuple)
+        self.pieces = self.compatible.whole
+        self.longest = max(map(len, self.pieces))
         self.totals: dict[str, int] = {}
 
     def prefix_counts(self, word: str) -> list[int]:
