@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.merges import Compatible
+from tillroll.llm.worker import keep_one
 
 #: Where texts are split before merging: the public rank files' own pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States and words that a worker keeps before it starts over; results don't depend on them.
-KEPT_STATES = 400_000
-KEPT_WORDS = 400_000
+KEPT_STATES = 200_000
+KEPT_WORDS = 200_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -59,6 +60,7 @@ class Transducer:
     def restart(self) -> None:
         self.states: list[tuple] = [(((), None, b""),)]
         self.numbers = {self.states[0]: 0}
+        self.ways: dict[tuple, tuple] = {}  # states have most ways in common; each is kept once
         self.steps: dict[int, tuple[int, tuple[bytes, ...]]] = {}
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
@@ -75,7 +77,9 @@ class Transducer:
             if not all(len(p) > settled and p[settled] == token for p, _, _ in ways):
                 break
             settled += 1
-        following = tuple([(p[settled:], last, begun) for p, last, begun in ways]) if settled else tuple(ways)
+        if settled:
+            ways = [(p[settled:], last, begun) for p, last, begun in ways]
+        following = tuple([self.ways.setdefault(w, w) for w in ways])
         number = self.numbers.get(following)
         if number is None:
             number = self.numbers[following] = len(self.states)
@@ -168,14 +172,9 @@ class ByteBpe:
         return self.decoder.feed(ids) + self.decoder.finish()
 
 
-_coders: dict[str, ByteBpe] = {}
-
-
 def _coder(name: str, content: bytes) -> ByteBpe:
-    """The worker's coder for a rank file, made once."""
-    if name not in _coders:
-        _coders[name] = ByteBpe(content)
-    return _coders[name]
+    """The worker's coder for a rank file."""
+    return keep_one(f"coder {name}", lambda: ByteBpe(content))
 
 
 def _shipped(spark: SparkSession, rank_file: str):
@@ -191,7 +190,9 @@ def encode(spark: SparkSession, rank_file: str, text: Column) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = _coder(name, content.value)
         for texts in batches:
-            yield pd.Series([np.array(coder.encode(t) if t else [], np.int32) for t in texts], dtype="object")
+            for at in range(0, len(texts), 500):  # ids take more room than their texts
+                some = texts.iloc[at : at + 500]
+                yield pd.Series([np.array(coder.encode(t) if t else [], np.int32) for t in some], dtype="object")
 
     return ids(text)
 

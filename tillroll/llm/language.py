@@ -10,6 +10,7 @@ them over all segmentations.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.stored import stored
+from tillroll.llm.worker import keep_one
 
 UNKNOWN = "und"
 
@@ -30,7 +32,7 @@ WORD_CHARS = 32
 FLOOR = 1e-7
 SMOOTHING = 0.01
 #: Words whose scores a worker keeps before it starts over.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 
 _START = "▁"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -50,6 +52,19 @@ def words_of(text: str) -> list[str]:
     return _LETTERS.findall(text.lower())
 
 
+def in_portions(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
+    """Lists of texts that have about ``chars`` characters together."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= chars:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _hashes(codes: np.ndarray) -> Iterator[np.ndarray]:
     """For lengths 1 to ``PIECE_CHARS``: the hash of the characters that end at each column."""
     current = np.zeros_like(codes)
@@ -152,22 +167,24 @@ class LanguageModel:
             np.add.at(scores, owner[at], np.log(sums))
         return scores
 
-    def text_scores(self, texts: list[str]) -> list[np.ndarray | None]:
+    def text_scores(self, texts: list[str]) -> Iterator[np.ndarray | None]:
         """Summed log probabilities of each text; None without letters."""
-        split = [words_of(t) for t in texts]
-        for words in split:
-            fresh = [w for w in dict.fromkeys(words) if w not in self.known]
+        for some in in_portions(texts):
+            split = [words_of(t) for t in some]
+            distinct = dict.fromkeys(w for words in split for w in words)
+            fresh = [w for w in distinct if w not in self.known]
             if len(self.known) + len(fresh) > len(self.scores):
                 self.known.clear()
-                fresh = list(dict.fromkeys(words))
+                fresh = list(distinct)
                 if len(fresh) > len(self.scores):
                     self.scores = np.zeros((len(fresh), len(self.languages)))
             if fresh:
                 begin = len(self.known)
                 self.scores[begin : begin + len(fresh)] = self.word_scores(fresh)
                 self.known.update(zip(fresh, range(begin, begin + len(fresh))))
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            yield self.scores[at].sum(axis=0) if words else None
+            for words in split:
+                at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                yield self.scores[at].sum(axis=0) if words else None
 
     def identify(self, texts: list[str]) -> Iterator[tuple[str, float]]:
         for scores in self.text_scores(texts):
@@ -190,12 +207,14 @@ def expected_counts(words: DataFrame, languages: list[str], vocabulary: list[str
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, table = model.value
         pieces, totals = Pieces(names), np.zeros((len(names), len(languages)))
+        alike = defaultdict(list)  # words of one language and length need no padding
         for batch in batches:
-            alike = defaultdict(list)  # words of one language and length need no padding
             for lang, word, n in zip(batch["lang"], batch["word"], batch["n"]):
                 for part in parts(word):
                     alike[number[lang], len(part)].append((part, n))
-            for (lang, size), some in alike.items():
+        for (lang, size), words_alike in alike.items():
+            for at in range(0, len(words_alike), 50_000):
+                some = words_alike[at : at + 50_000]
                 found = pieces.find(Pieces.codes([part for part, _ in some]))
                 own = table[:, lang : lang + 1]
                 ahead = forward(found, own)[:, :, 0]
@@ -216,7 +235,7 @@ def expected_counts(words: DataFrame, languages: list[str], vocabulary: list[str
 
 
 def learn_languages(
-    labelled: DataFrame, vocabulary: list[str], key: str = "doc_id", texts_per_language: int = 1500, rounds: int = 3
+    labelled: DataFrame, vocabulary: list[str], key: str = "doc_id", texts_per_language: int = 1000, rounds: int = 2
 ) -> LanguageModel:
     """A model of the languages in the column ``lang`` of ``labelled``, from its ``text``.
 
@@ -246,12 +265,13 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text"):
 
     ``und`` with score 0 where the text is NULL or has no letter, or the model no language.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+    sent, name = documents.sparkSession.sparkContext.broadcast(model), f"languages {uuid.uuid4()}"
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = keep_one(name, lambda: sent.value)
         for texts in batches:
-            yield pd.DataFrame(list(sent.value.identify([t or "" for t in texts])), columns=["lang_pred", "score"])
+            yield pd.DataFrame(list(model.identify([t or "" for t in texts])), columns=["lang_pred", "score"])
 
     return predicted(F.col(text))
 

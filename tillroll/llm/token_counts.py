@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.merges import Compatible
+from tillroll.llm.worker import keep_one
 
 _SPACE = "▁"
 
 #: Words whose counts a worker keeps before it starts over.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 
 
 def word_pattern(pieces) -> re.Pattern:
@@ -99,14 +100,9 @@ class PrefixCounter:
         return max(0, done)
 
 
-_counters: dict[str, PrefixCounter] = {}
-
-
 def _counter(name: str, model: bytes) -> PrefixCounter:
-    """The worker's counter for a model, made once."""
-    if name not in _counters:
-        _counters[name] = PrefixCounter(model)
-    return _counters[name]
+    """The worker's counter for a model."""
+    return keep_one(f"counter {name}", lambda: PrefixCounter(model))
 
 
 def _shipped(spark: SparkSession, model_file: str):
