@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import GOLDEN, GOLDEN_CLEAN, GOLDEN_SUMMARY, LATER, LOAD, d, sales_df, staging_df
-from tillroll.operators import cleaning, summary
+from tillroll import schemas
+from tillroll.operators import cleaning, history, models, summary
 from tillroll.sources import tables
 
 
@@ -178,3 +179,29 @@ def test_quarantine_split_with_nothing_rejected(spark, scratch):
     rejected, passed = quarantine_split(staging_df(spark, rows), f"{scratch}/checked")
     assert rejected.count() == 0 and passed.count() == 1
     assert "reasons" in rejected.columns
+
+
+def test_one_wednesday_has_no_missing_weeks(spark):
+    day = spark.createDataFrame([(dt.date(2024, 7, 31),)], "insert_date date")
+    assert history.missing_weeks(day).count() == 0
+
+
+def test_forecast_is_for_the_week_after_the_latest_date(spark):
+    rows = [(1, "North", 1, 100 + 10 * i, 1.0, dt.date(2024, 7, 2) + dt.timedelta(days=7 * i)) for i in range(4)]
+    rows.append((2, "North", 1, 50, 1.0, dt.date(2024, 7, 2)))
+    table = spark.createDataFrame(rows, schemas.HISTORY)
+    found = {r["product_id"]: r for r in models.revenue_forecast(table).collect()}
+    assert {r["forecast_date"] for r in found.values()} == {dt.date(2024, 7, 30)}
+    assert abs(found[1]["forecast_sum_sales"] - 140) < 1e-6 and found[2]["forecast_sum_sales"] == 50
+
+
+def test_equal_prices_are_never_trimmed(spark):
+    rows = [(i, 1, 1, 3, d("2024-01-01"), 100, "North", LOAD) for i in range(10)]
+    row = models.trimmed_price(staging_df(spark, rows)).first()
+    assert row["n_kept"] == 10 and row["n_dropped"] == 0
+
+
+def test_unknown_products_have_their_own_spread(spark):
+    rows = [(i, 1, None, 1, d("2024-01-01"), 100 + 10 * (i % 9), "North", LOAD) for i in range(90)]
+    products = spark.createDataFrame([], schemas.PRODUCTS)
+    assert models.amount_anomaly_scores(staging_df(spark, rows), products).where("is_anomaly").count() == 0

@@ -16,7 +16,6 @@ def test_clean_summary_is_jvm_only_and_reuses_the_dedup_shuffle(spark, sf0001):
         assert python_node not in plan
     assert "ReusedExchange" in plan
     assert "BroadcastExchange" in plan
-    assert "SortAggregate" not in plan and "Window" not in plan
     # The staging rows are shuffled once, on sale_id; the mean-price branch reuses it.
     final = plan.split("== Initial Plan ==")[0]
     shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning(" in line and "Reused" not in line]
@@ -61,3 +60,9 @@ def test_quality_report_reads_staging_once(spark, sf0001):
     staging_scans = [line for line in final.splitlines() if "FileScan parquet" in line and "sales_temp" in line]
     assert len(staging_scans) == 1
     assert "ReusedExchange" in final
+
+
+def test_load_counts_read_and_shuffle_staging_once(spark, sf0001):
+    plan = _plan(reports.clean_load_counts(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning(") == 1

@@ -14,10 +14,8 @@ The rules, applied to the staging rows:
    inliers ``m`` is NULL and such amounts become or stay NULL.
 6. A ``sale_id`` that still has two rows is a conflict; writing jobs refuse to write.
 
-Plan shape: steps 2, 3 and 6 are one aggregate on ``sale_id`` that combines map-side, so
-a row repeated millions of times costs one row per task and the input is shuffled once.
-``m`` is a one-row aggregate over that same aggregate (Spark reuses the exchange) joined
-back by broadcast.
+Plan shape: steps 2, 3 and 6 share one shuffle on ``sale_id``. ``m`` is a one-row aggregate
+over the same rows (Spark reuses the exchange), joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -42,44 +40,20 @@ def without_quarantine(staging: DataFrame, max_length: int = REGION_MAX_LENGTH)
     return staging.filter(~is_quarantined(max_length))
 
 
-def load_versions(staging: DataFrame) -> DataFrame:
-    """Distinct eight-column rows with ``_copies`` (stored rows) and ``_is_latest``.
-
-    ``_is_latest`` marks rows at their sale_id's latest ``loaded_at``. Exact copies collapse
-    in a hash aggregate that runs map-side first, so a sale stored millions of times costs
-    one row per task in the shuffle; the latest-load window then sorts distinct rows only.
-    """
-    cols = schemas.SALE_COLUMNS + ["loaded_at"]
-    by_id = Window.partitionBy("sale_id")
-    return (
-        staging.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_is_latest", F.col("loaded_at") == F.max("loaded_at").over(by_id))
-    )
-
-
 def latest_versions(staging: DataFrame) -> DataFrame:
-    """One row per sale_id: its row at the latest ``loaded_at``, and ``conflict``.
-
-    ``conflict`` is true when the sale_id has two or more different seven-column rows at
-    that latest time. One aggregate on sale_id collects the set of its distinct
-    ``(loaded_at, row)`` versions; ``collect_set`` combines map-side, so a sale stored
-    millions of times costs one set element per task, and this is the only shuffle. The set
-    sorted newest first gives the latest row in element 1; a conflict is a second element
-    with the same ``loaded_at``.
+    """The distinct rows of each sale_id at its latest ``loaded_at``, and ``conflict``.
+
+    Rows equal in the seven sale columns are one; rows that differ all stay, and ``conflict``
+    is then true for each of them. ``rank`` keeps the latest load before anything else is
+    shuffled or collected, and the grouping and the count that follow reuse its partitioning
+    on sale_id, so staging moves once. Rows of one id can spill to disk; none are gathered
+    in an array.
     """
-    rest = [c for c in schemas.SALE_COLUMNS if c != "sale_id"]
-    versions = staging.groupBy("sale_id").agg(
-        F.sort_array(F.collect_set(F.struct(F.col("loaded_at"), *rest)), asc=False).alias("_v")
-    )
-    newest = F.try_element_at(F.col("_v"), F.lit(1))
-    runner_up = F.try_element_at(F.col("_v"), F.lit(2))
-    return versions.select(
-        "sale_id",
-        *[newest[c].alias(c) for c in rest],
-        newest["loaded_at"].alias("loaded_at"),
-        F.coalesce(runner_up["loaded_at"] == newest["loaded_at"], F.lit(False)).alias("conflict"),
-    )
+    newest_first = Window.partitionBy("sale_id").orderBy(F.col("loaded_at").desc())
+    latest = staging.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1")
+    distinct = latest.groupBy(*schemas.SALE_COLUMNS).agg(F.max("loaded_at").alias("loaded_at"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy("sale_id"))
+    return distinct.withColumn("conflict", versions > 1)
 
 
 def repair_input(staging: DataFrame, max_length: int = REGION_MAX_LENGTH) -> DataFrame:
@@ -203,24 +177,37 @@ def repair_report(staging: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
 def clean_load_counts(staging: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
     """Row counts of one cleaning run as (metric, value) rows.
 
-    read = quarantined + superseded + repeats_removed + written.
+    read = quarantined + superseded + repeats_removed + written. Fails on a conflicting
+    sale_id, as the cleaning does. Staging is read and shuffled once.
     """
-    read = staging.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count(F.when(is_quarantined(), F.lit(1))).alias("quarantined"),
+    by_id = Window.partitionBy("_quarantined", "sale_id")
+    ranked = staging.withColumn("_quarantined", is_quarantined()).withColumn(
+        "_latest", F.rank().over(by_id.orderBy(F.col("loaded_at").desc())) == 1
     )
-    versions = load_versions(without_quarantine(staging)).agg(
-        F.coalesce(F.sum(F.when(~F.col("_is_latest"), F.col("_copies"))), F.lit(0)).alias("superseded"),
-        F.coalesce(F.sum(F.when(F.col("_is_latest"), F.col("_copies") - 1)), F.lit(0)).alias(
-            "repeats_removed"
-        ),
-    )
-    repaired = repair_details(staging, limit).agg(
-        F.count(F.when(F.col("reason") == "outlier", F.lit(1))).alias("outliers_replaced"),
-        F.count(F.when(F.col("_after_outlier_step").isNull(), F.lit(1))).alias("amounts_imputed"),
-        F.count(F.lit(1)).alias("written"),
+    rows = ranked.groupBy("_quarantined", "_latest", *schemas.SALE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    written = ~F.col("_quarantined") & F.col("_latest")
+    rows = rows.withColumn("_written", written).withColumn("conflict", F.sum(written.cast("int")).over(by_id) > 1)
+
+    def total(condition: Column, value: Column = F.lit(1)) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+    price, copies = unit_price(), F.col("_copies")
+    kept = F.col("_written")
+    wide = (
+        rows.filter(F.when(kept, conflict_guard()).otherwise(F.lit(True)))
+        .agg(
+            total(F.lit(True), copies).alias("read"),
+            total(F.col("_quarantined"), copies).alias("quarantined"),
+            total(~F.col("_quarantined") & ~F.col("_latest"), copies).alias("superseded"),
+            total(kept, copies - 1).alias("repeats_removed"),
+            total(kept & (price > limit)).alias("outliers_replaced"),
+            total(kept & F.col("sale_amount").isNull()).alias("_missing"),
+            total(kept & (price <= limit)).alias("_inliers"),
+            total(kept).alias("written"),
+        )
+        # without inliers there is no mean price, and replaced outliers are missing too
+        .withColumn("amounts_imputed", F.col("_missing") + F.when(F.col("_inliers") == 0, F.col("outliers_replaced")).otherwise(0))
     )
-    wide = read.crossJoin(versions).crossJoin(repaired)
     names = [
         "read",
         "quarantined",

@@ -61,13 +61,9 @@ def missing_weeks(history: DataFrame, weekday: str = "Tue") -> DataFrame:
     """
     dates = history.select("insert_date").distinct()
     bounds = dates.agg(F.min("insert_date").alias("lo"), F.max("insert_date").alias("hi"))
-    calendar = bounds.select(
-        F.explode(
-            F.sequence(
-                F.next_day(F.date_sub("lo", 1), weekday), F.col("hi"), F.expr("INTERVAL 7 DAYS")
-            )
-        ).alias("run_date")
-    ).filter(F.col("run_date").isNotNull())
+    first = F.next_day(F.date_sub("lo", 1), weekday)
+    weekly = F.when(first <= F.col("hi"), F.sequence(first, F.col("hi"), F.expr("INTERVAL 7 DAYS")))
+    calendar = bounds.select(F.explode(weekly).alias("run_date"))
     marked = calendar.join(
         dates.select(F.col("insert_date").alias("run_date"), F.lit(True).alias("_published")),
         "run_date",

@@ -45,11 +45,11 @@ def generated_weekly_run(
     tables_dir: str,
     num_sales: int = 1_000_000,
     seed: int = 42,
-    run_date: dt.date = weekly.DEFAULT_RUN_DATE,
+    run_date: dt.date | None = None,
 ) -> DataFrame:
     """The weekly run on ``num_sales`` sales generated from the folder's catalog."""
     run = new_run_folder(spark, "generated_weekly_run")
     where = weekly.WeeklyLocations(
         staging=f"{run}/sales_temp", clean=f"{run}/sales", summary=f"{run}/aggr_table", history=f"{run}/sales_aggr"
     )
-    return generated_run(spark, tables.products(spark, tables_dir), num_sales, seed, run_date, where)
+    return generated_run(spark, tables.products(spark, tables_dir), num_sales, seed, run_date or dt.date.today(), where)

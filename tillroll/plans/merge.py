@@ -67,7 +67,7 @@ def upsert_in_load_order(spark: SparkSession, staging: DataFrame, current_table:
     micros = F.unix_micros("loaded_at")
     times = [r[0] for r in staging.select(micros.alias("t")).distinct().orderBy("t").collect()]
     for t in times:
-        upsert_batches(spark, staging.filter(micros == F.lit(t)), current_table)
+        upsert_batches(spark, staging.filter(F.col("loaded_at") == F.timestamp_micros(F.lit(t))), current_table)
     if not times:
         spark.createDataFrame([], schemas.STAGING).withColumn("id_bucket", F.lit(None).cast("int")).write.mode(
             "overwrite"

@@ -1,8 +1,8 @@
 """Where jobs put data they write for themselves: checkpoints and fresh run folders.
 
 A cluster names its shared checkpoint folder in ``spark.checkpoint.dir``. Jobs read that
-setting from the session. Only when it is unset (a local session, a test) do they set one,
-under the session's warehouse folder, which is shared storage by definition.
+setting from the session. Where it is unset, a local session uses a folder under its
+warehouse; on a cluster, where that may be a machine's own disk, jobs refuse to start.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
