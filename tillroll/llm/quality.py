@@ -122,7 +122,8 @@ def robust_estimates(rows: DataFrame, groups: list[str], steps: int = 3, prior_r
     estimate = stored(estimate, "estimate")
     for _ in range(steps):
         placed = rows.join(estimate, groups).withColumn("distance", squared_distance(features))
-        edge = placed.groupBy(*groups).agg(F.percentile_approx("distance", CORE, 10_000).alias("edge"))
+        # stored, so that its size is known and a hot group needs no shuffle of its rows
+        edge = stored(placed.groupBy(*groups).agg(F.percentile_approx("distance", CORE, 10_000).alias("edge")), "edge")
         core = placed.join(edge, groups).where("distance <= edge")
         pairs = [(i, j) for i in range(size) for j in range(size)]
         sums = core.groupBy(*groups, "prior").agg(
