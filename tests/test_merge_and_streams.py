@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rows import LATER, LOAD, d, staging_df
 from tillroll import schemas
 from tillroll.operators import merge
-from tillroll.plans.merge import upsert_batches, upsert_in_load_order
+from tillroll.plans.merge import current_buckets, upsert_batches, upsert_in_load_order
 from tillroll.sources import storage
 from tillroll.streaming import jobs
 
@@ -46,14 +46,25 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     table = f"{scratch}/current"
     far = [(5 * BUCKET_WIDTH + 1, 1, 1, 1, d("2024-01-01"), 10, "West", LOAD)]
     upsert_batches(spark, staging_df(spark, ROWS[:4] + far), table)
-    before = {n for n in storage._Fs(spark, f"{table}/id_bucket=5").children() if n.endswith(".parquet")}
+    before = current_buckets(spark, table)
     upsert_batches(spark, staging_df(spark, ROWS[4:]), table)
-    after = {n for n in storage._Fs(spark, f"{table}/id_bucket=5").children() if n.endswith(".parquet")}
-    assert before == after
+    after = current_buckets(spark, table)
+    assert before["id_bucket=5"] == after["id_bucket=5"] and before["id_bucket=0"] != after["id_bucket=0"]
     got = {r.sale_id: r.sale_amount for r in jobs.read_current_sales(spark, table).collect()}
     assert got == {1: 110, 2: 200, 3: None, 4: 400, 5 * BUCKET_WIDTH + 1: 10}
 
 
+def test_stopped_merge_loses_no_row(spark, scratch):
+    table = f"{scratch}/current"
+    upsert_batches(spark, staging_df(spark, ROWS[:4]), table)
+    # what a merge leaves that stops before its commit: one of its buckets, without a marker
+    staging_df(spark, ROWS[5:6]).write.parquet(f"{table}/v-9999999999999-stopped/id_bucket=0")
+    assert {r.sale_id for r in jobs.read_current_sales(spark, table).collect()} == {1, 2, 3}
+    upsert_batches(spark, staging_df(spark, ROWS[4:]), table)
+    got = {r.sale_id: r.sale_amount for r in jobs.read_current_sales(spark, table).collect()}
+    assert got == {1: 110, 2: 200, 3: None, 4: 400}
+
+
 def test_merge_fails_on_two_rows_in_one_batch(spark, scratch):
     bad = staging_df(spark, [(1, 1, 1, 1, d("2024-01-01"), 100, "North"), (1, 1, 1, 1, d("2024-01-01"), 101, "North")])
     with pytest.raises(Exception, match="two different rows"):

@@ -69,6 +69,29 @@ def test_publish_once_is_idempotent_and_keeps_other_publications(spark, scratch)
     assert storage.read_history_store(spark, history).count() == 6
 
 
+def test_rerun_after_a_stop_finds_every_other_publication(spark, scratch):
+    history, day = f"{scratch}/history", dt.date(2024, 8, 6)
+    s = _summary_rows(spark)
+    weekly.publish_job(spark, s, history, day)
+    weekly.publish_job(spark, s, history, day, mode="once", publish_id="weekly")
+    # a stop between Spark's two steps: the publication's old folder is gone, the new one isn't there
+    fs = storage._Fs(spark, f"{storage.current_version(spark, history)}/insert_date=2024-08-06/publish_id=weekly")
+    assert fs.exists()
+    fs.delete(fs.path)
+    assert storage.read_history_store(spark, history).count() == 3
+    weekly.publish_job(spark, s, history, day, mode="once", publish_id="weekly")
+    assert storage.read_history_store(spark, history).count() == 6
+
+
+def test_stopped_replacement_leaves_the_history(spark, scratch):
+    history, day = f"{scratch}/history", dt.date(2024, 8, 6)
+    weekly.publish_job(spark, _summary_rows(spark), history, day)
+    spark.range(1).write.parquet(f"{history}/v-9999999999999-stopped/insert_date=2024-08-06/publish_id=replace")
+    assert storage.read_history_store(spark, history).count() == 3
+    weekly.publish_job(spark, _summary_rows(spark), history, day, mode="replace")
+    assert storage.read_history_store(spark, history).count() == 3
+
+
 def test_publish_refuses_null_and_overflow(spark, scratch):
     history = f"{scratch}/history"
     golden = summary.sales_summary(cleaning.clean_sales(staging_df(spark, GOLDEN)))

@@ -1,9 +1,10 @@
 """Upsert of staging batches into the current-state sales table.
 
-The current-state table is a Parquet folder partitioned by ``id_bucket``: consecutive runs
-of ``bucket_width`` sale ids share a bucket, spread over ``num_buckets`` buckets. A new load
-mostly carries new, consecutive ids, and re-sends touch a few older buckets, so merging a
-batch rewrites only the buckets it touches, with Spark's dynamic partition overwrite.
+The current-state table is partitioned by ``id_bucket``: consecutive runs of ``bucket_width``
+sale ids share a bucket, spread over ``num_buckets`` buckets. A new load mostly carries new,
+consecutive ids, and re-sends touch a few older buckets, so merging a batch writes only the
+buckets it touches. They form a new version, which counts once it is committed; a bucket's rows
+are those of the newest version that has it. A stopped merge thus changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import merge
 from tillroll.sources import storage, tables
-from tillroll.workspace import checkpoint_root, new_run_folder
+from tillroll.workspace import new_run_folder
 
 BUCKET_WIDTH = 1_000_000
 NUM_BUCKETS = 256
@@ -24,38 +25,40 @@ def id_bucket(sale_id: Column, bucket_width: int = BUCKET_WIDTH, num_buckets: in
     return F.pmod(F.floor(sale_id / F.lit(bucket_width)), F.lit(num_buckets)).cast("int")
 
 
-def read_current(spark: SparkSession, current_table: str) -> DataFrame:
-    """The current-state table: one row per sale_id, eight staging columns."""
-    return schemas.conform(spark.read.parquet(current_table), schemas.STAGING)
+def current_buckets(spark: SparkSession, current_table: str) -> dict[str, str]:
+    """Partition name and newest committed folder of every bucket (``NUM_BUCKETS`` at most)."""
+    folders = {}
+    for version in storage.committed_versions(spark, current_table):
+        path = f"{current_table.rstrip('/')}/{version}"
+        folders |= {n: f"{path}/{n}" for n in storage._Fs(spark, path).children() if n.startswith("id_bucket=")}
+    return folders
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schemas.STAGING).parquet(*folders) if folders else spark.createDataFrame([], schemas.STAGING)
 
 
-def _write_buckets(rows: DataFrame, current_table: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_bucket")
-        .parquet(current_table)
-    )
+def read_current(spark: SparkSession, current_table: str) -> DataFrame:
+    """The current-state table: one row per sale_id, eight staging columns."""
+    return _read_folders(spark, list(current_buckets(spark, current_table).values()))
 
 
 def upsert_batches(spark: SparkSession, staging: DataFrame, current_table: str) -> DataFrame:
     """Merge ``staging`` rows into the current-state table at ``current_table``.
 
-    Only the buckets the rows fall in are read (the semi-join with the small list of
-    touched buckets prunes partitions at run time) and rewritten. The merged buckets are
-    checkpointed first, because Spark cannot overwrite files it is reading. Merging the
-    same rows again rewrites the same buckets with the same rows.
+    Only the buckets the rows fall in are read and written again. Merging the same rows again
+    gives the same buckets.
     """
-    checkpoint_root(spark)
     incoming = staging.select(merge.CURRENT_COLUMNS)
-    if not any(n.startswith("id_bucket=") for n in storage._Fs(spark, current_table).children()):
-        merged = merge.merge_all(incoming)
+    folders = current_buckets(spark, current_table)
+    if folders:
+        touched = incoming.select(id_bucket(F.col("sale_id")).alias("id_bucket")).distinct().collect()
+        names = [f"id_bucket={r.id_bucket}" for r in touched]
+        merged = merge.merge_batch(_read_folders(spark, [folders[n] for n in names if n in folders]), incoming)
     else:
-        touched = incoming.select(id_bucket(F.col("sale_id")).alias("id_bucket")).distinct()
-        existing = spark.read.parquet(current_table).join(F.broadcast(touched), "id_bucket", "left_semi")
-        merged = merge.merge_batch(schemas.conform(existing, schemas.STAGING), incoming)
-    rows = merged.withColumn("id_bucket", id_bucket(F.col("sale_id"))).checkpoint()
-    _write_buckets(rows, current_table)
+        merged = merge.merge_all(incoming)
+    rows = merged.withColumn("id_bucket", id_bucket(F.col("sale_id")))
+    storage.replace_table(rows, current_table, partition_by=["id_bucket"])
     return read_current(spark, current_table)
 
 
@@ -68,10 +71,6 @@ def upsert_in_load_order(spark: SparkSession, staging: DataFrame, current_table:
     times = [r[0] for r in staging.select(micros.alias("t")).distinct().orderBy("t").collect()]
     for t in times:
         upsert_batches(spark, staging.filter(F.col("loaded_at") == F.timestamp_micros(F.lit(t))), current_table)
-    if not times:
-        spark.createDataFrame([], schemas.STAGING).withColumn("id_bucket", F.lit(None).cast("int")).write.mode(
-            "overwrite"
-        ).partitionBy("id_bucket").parquet(current_table)
     return read_current(spark, current_table)
 
 

@@ -7,10 +7,11 @@ Readers take the newest committed version, so they see the previous complete tab
 a write runs or after one fails, and never a mix. Old versions stay until an operator
 removes them.
 
-The history is a Parquet folder partitioned by ``insert_date``. Snapshots are appended, or
-written with Spark's dynamic partition overwrite when a date must be replaced. Each row
-carries a ``publish_id`` naming the publication that wrote it, so a rerun of the same
-publication replaces its own rows and leaves the others.
+The history is such a table too, partitioned by ``insert_date`` and ``publish_id``, the name of
+the publication that wrote a row. Appending adds files to the current version, and repeating a
+publication replaces only its own folder. Whatever removes other rows writes a new version, so
+a stop at any point leaves every row of other publications in place. The history is small (one
+row per product, region and week), so a new version costs little. One job writes it at a time.
 """
 
 from __future__ import annotations
@@ -147,94 +148,79 @@ def _stored_columns(df: DataFrame, publish_id) -> DataFrame:
     )
 
 
-def ensure_history(spark: SparkSession, history: str) -> None:
-    """Create an empty date-partitioned history at ``history`` if nothing is there yet."""
-    if _Fs(spark, history).exists():
-        return
-    spark.createDataFrame([], HISTORY_STORED).write.partitionBy("insert_date").parquet(history)
+HISTORY_PARTITIONS = ["insert_date", "publish_id"]
+
+
+def ensure_history(spark: SparkSession, history: str) -> str:
+    """The current version of the history at ``history``, an empty one if nothing is there yet."""
+    return current_version(spark, history) or replace_table(
+        spark.createDataFrame([], HISTORY_STORED), history, partition_by=HISTORY_PARTITIONS
+    )
 
 
 def read_history_store(spark: SparkSession, history: str, with_publish_id: bool = False) -> DataFrame:
     """All stored history rows. A filter on ``insert_date`` prunes partitions."""
-    df = spark.read.schema(HISTORY_STORED).parquet(history)
+    path = current_version(spark, history)
+    if path is None:
+        raise FileNotFoundError(f"no history at {history}")
+    df = spark.read.schema(HISTORY_STORED).parquet(path)
     cols = schemas.HISTORY_COLUMNS + (["publish_id"] if with_publish_id else [])
     return df.select(cols)
 
 
-def import_history(spark: SparkSession, source: DataFrame, history: str, publish_id: str = "imported") -> None:
-    """Append existing history rows (any layout) into the partitioned history."""
-    ensure_history(spark, history)
-    _stored_columns(source, F.lit(publish_id)).write.mode("append").partitionBy("insert_date").parquet(history)
-
-
 def append_history(snapshot: DataFrame, history: str, publish_id: str | None = None) -> str:
     """Append a snapshot; every earlier row stays, earlier snapshots of the same date too."""
-    spark = snapshot.sparkSession
-    ensure_history(spark, history)
+    path = ensure_history(snapshot.sparkSession, history)
     publish_id = publish_id or f"publish-{uuid.uuid4().hex}"
-    _stored_columns(snapshot, F.lit(publish_id)).write.mode("append").partitionBy("insert_date").parquet(history)
+    _stored_columns(snapshot, F.lit(publish_id)).write.mode("append").partitionBy(*HISTORY_PARTITIONS).parquet(path)
     return publish_id
 
 
-def _overwrite_dates(rows: DataFrame, history: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("insert_date")
-        .parquet(history)
-    )
+def import_history(spark: SparkSession, source: DataFrame, history: str, publish_id: str = "imported") -> None:
+    """Append existing history rows (any layout) into the partitioned history."""
+    append_history(source, history, publish_id)
 
 
 def replace_history_dates(snapshot: DataFrame, history: str, publish_id: str = "replace") -> None:
-    """Make the snapshot's dates hold exactly the snapshot's rows; other dates are untouched."""
+    """Make the snapshot's dates hold exactly the snapshot's rows; other dates keep theirs."""
     spark = snapshot.sparkSession
     ensure_history(spark, history)
-    _overwrite_dates(_stored_columns(snapshot, F.lit(publish_id)), history)
+    rows = _stored_columns(snapshot, F.lit(publish_id))
+    dates = rows.select("insert_date").distinct()
+    others = read_history_store(spark, history, with_publish_id=True).join(dates, "insert_date", "left_anti")
+    replace_table(others.unionByName(rows), history, partition_by=HISTORY_PARTITIONS)
 
 
 def publish_once(snapshot: DataFrame, history: str, run_date: dt.date, publish_id: str) -> None:
     """Store the snapshot for ``run_date`` exactly once per ``publish_id``.
 
-    Rows of that date written under other publish ids stay; rows this publication wrote in
-    an earlier (perhaps stopped) attempt are replaced. The date's other rows are first
-    saved as a checkpoint, because Spark cannot overwrite a folder it is reading from.
+    Only rows that this publication wrote in an earlier (perhaps stopped) attempt are replaced.
+    Spark deletes their folder before it moves the new one into place; after a stop between
+    the two, a rerun writes it again.
     """
-    spark = snapshot.sparkSession
-    ensure_history(spark, history)
-    from tillroll.workspace import checkpoint_root
-
-    checkpoint_root(spark)
-    others = (
-        read_history_store(spark, history, with_publish_id=True)
-        .filter(F.col("insert_date") == F.lit(run_date))
-        .filter(~F.coalesce(F.col("publish_id") == F.lit(publish_id), F.lit(False)))
-        .checkpoint()
+    path = ensure_history(snapshot.sparkSession, history)
+    rows = _stored_columns(snapshot.withColumn("insert_date", F.lit(run_date)), F.lit(publish_id))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*HISTORY_PARTITIONS)
+        .parquet(path)
     )
-    rows = others.unionByName(_stored_columns(snapshot, F.lit(publish_id)))
-    _overwrite_dates(rows, history)
 
 
 def dedup_history_store(spark: SparkSession, history: str) -> list:
-    """Store each date's exact repeated rows once; returns the dates rewritten.
+    """Store each date's exact repeated rows once; returns the dates that had any.
 
-    Only dates holding repeats are rewritten (dynamic partition overwrite); rows that differ
-    in any column, such as differing reruns, all stay. Each kept row keeps the smallest
-    publish_id among its copies. The rows of the affected dates are checkpointed before the
-    overwrite, because Spark cannot overwrite files it is reading. Running it again finds
-    nothing to do.
+    Rows that differ in any column, such as differing reruns, all stay. Each kept row keeps the
+    smallest publish_id among its copies. Running it again finds nothing to do.
     """
-    from tillroll.workspace import checkpoint_root
-
     stored = read_history_store(spark, history, with_publish_id=True)
     copies = stored.groupBy(*schemas.HISTORY_COLUMNS).agg(
         F.count(F.lit(1)).alias("_copies"), F.min("publish_id").alias("publish_id")
     )
     dates = [r[0] for r in copies.filter(F.col("_copies") > 1).select("insert_date").distinct().collect()]
-    if not dates:
-        return []
-    checkpoint_root(spark)
-    rows = copies.filter(F.col("insert_date").isin(dates)).drop("_copies").checkpoint()
-    _overwrite_dates(rows.select(HISTORY_STORED.fieldNames()), history)
+    if dates:
+        replace_table(copies.select(HISTORY_STORED.fieldNames()), history, partition_by=HISTORY_PARTITIONS)
     return sorted(dates)
 
 
