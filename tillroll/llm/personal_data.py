@@ -79,11 +79,13 @@ def disclosing_words(
     with one value, a share of at least ``generalise_at`` of the texts it occurs in, and
     ``min_bits`` of information about the value.
     """
+    near = F.transform(
+        "spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("value"), F.array_distinct(_words_beside(F.col("text"), s, reach)).alias("words"))
+    )
     beside = (
         found.where(F.size("spans") > 0)
-        .select("text", F.explode("spans").alias("span"))
-        .select(F.xxhash64("span.value").alias("value"), _words_beside(F.col("text"), F.col("span"), reach).alias("words"))
-        .select("value", F.xxhash64("words").alias("passage"), F.explode(F.array_distinct("words")).alias("word"))
+        .select(F.explode(near).alias("near"))
+        .select("near.value", F.xxhash64("near.words").alias("passage"), F.explode("near.words").alias("word"))
         .groupBy("value", "passage", "word")
         .agg(F.lit(1).alias("seen"))
     )
@@ -91,27 +93,31 @@ def disclosing_words(
         beside.groupBy("word", "value").agg(F.count(F.lit(1)).alias("passages")).where(F.col("passages") >= min_passages),
         "disclosure",
     )
+    none = together.select(F.lit(0).cast("long").alias("text_hash"), "word", F.lit(0.0).alias("share")).limit(0)
     if together.isEmpty():
-        return together.select(F.lit(0).cast("long").alias("text_hash"), "word", F.lit(0.0).alias("share")).limit(0)
-    candidates = together.select("word").distinct()
+        return none
     words = found.select(
-        F.xxhash64("text").alias("text_hash"), F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("word")
+        F.xxhash64("text").alias("text_hash"),
+        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"),
+    )
+    # distinct texts are estimated, which combines before the shuffle: common words are in most
+    texts = words.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(
+        F.approx_count_distinct("text_hash", 0.02).alias("texts")
     )
-    holding = stored(words.join(candidates, "word", "left_semi").distinct(), "disclosure")
-    texts = holding.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     total = found.agg(F.approx_count_distinct(F.xxhash64("text")).alias("total"))
     by_value = together.groupBy("value").agg(F.max("passages").alias("value_texts"))
     share = F.least(F.col("passages") / F.col("texts"), F.lit(1.0))
     bits = F.log2(share / (F.col("value_texts") / F.col("total")))
-    telling = (
+    telling = stored(
         together.join(texts, "word")
         .join(by_value, "value")
         .crossJoin(F.broadcast(total))
         .where((share >= generalise_at) & (bits >= min_bits))
         .groupBy("word")
-        .agg(F.max(share).alias("share"))
+        .agg(F.max(share).alias("share")),
+        "disclosure",
     )
-    return holding.join(telling, "word").select("text_hash", "word", "share")
+    return none if telling.isEmpty() else stored(words.join(telling, "word").distinct().select("text_hash", "word", "share"), "disclosure")
 
 
 def _word_spans(rows: DataFrame, words: str, kind: str, rank: int, into: str) -> DataFrame:
