@@ -4,12 +4,15 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. R
 is not enough when a word beside them (a name, a nickname, an account number) stands for the
 same person elsewhere. The corpus tells which words do: for a word and a protected value, the
 share of the word's texts in which it stands beside that value estimates P(value | word), and
-``log2(P(value | word) / P(value))`` is what the word discloses, in bits. Words over the
-thresholds are generalised or removed wherever they occur.
+``log2(P(value | word) / P(value))`` is what the word discloses, in bits. Few texts say little,
+so the lower confidence bound of that share is what counts. Words over the thresholds are
+generalised or removed wherever they occur.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,42 +60,57 @@ _INSIDE_WORD = "[\\p{L}\\p{N}_'-]"
 
 
 def _words_beside(text: Column, span: Column, reach: int) -> Column:
-    """Lower-case words on the span's line within ``reach`` characters before and after it."""
+    """Lower-case words within ``reach`` characters before and after the span, on any line."""
     begin = F.greatest(span["start"] - reach, F.lit(0))
     before = F.substring(text, begin + 1, span["start"] - begin)
     after = F.substring(text, span["end"] + 1, F.lit(reach))
     # a word cut by the window's edge is dropped
     before = F.when(begin > 0, F.regexp_replace(before, f"^{_INSIDE_WORD}+", "")).otherwise(before)
     after = F.when(F.length(after) >= reach, F.regexp_replace(after, f"{_INSIDE_WORD}{{1,{reach}}}$", "")).otherwise(after)
-    near = F.concat(F.regexp_extract(before, "[^\n]*$", 0), F.lit(" "), F.regexp_extract(after, "^[^\n]*", 0))
+    near = F.concat(before, F.lit(" "), after)
     return F.filter(F.regexp_extract_all(F.lower(near), F.lit(_WORD), F.lit(0)), lambda w: F.rlike(w, F.lit("\\p{L}")))
 
 
+def _lower_bound(hits: Column, trials: Column, z: float) -> Column:
+    """Lower end of the Wilson interval of a share, ``z`` standard errors below its centre."""
+    share = hits / trials
+    margin = z * F.sqrt(share * (1 - share) / trials + z * z / (4 * trials * trials))
+    return (share + z * z / (2 * trials) - margin) / (1 + z * z / trials)
+
+
 def disclosing_words(
-    found: DataFrame, reach: int = 60, min_passages: int = 5, generalise_at: float = 0.5, min_bits: float = 4.0
+    found: DataFrame, reach: int = 60, confidence: float = 0.9, generalise_at: float = 0.5, min_bits: float = 4.0
 ) -> DataFrame:
     """Rows of ``text_hash``, ``word`` and ``share``: words that disclose a protected value, in
     each text that holds them.
 
     ``found`` has ``text`` and ``spans``. A passage is the words beside a value; equal passages
-    count once, so copies of a document add no evidence. A word needs ``min_passages`` of them
-    with one value, a share of at least ``generalise_at`` of the texts it occurs in, and
-    ``min_bits`` of information about the value.
+    count once, so copies of a document add no evidence. ``share`` is the least P(value | word)
+    that the word's texts and passages support with ``confidence``. A word needs a share of at
+    least ``generalise_at`` and ``min_bits`` of information about the value. By the defaults a
+    word seen only beside one value discloses it from two texts on.
     """
+    z = NormalDist().inv_cdf(confidence)
     near = F.transform(
         "spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("value"), F.array_distinct(_words_beside(F.col("text"), s, reach)).alias("words"))
     )
+    # the empty word stands in every passage and so counts those of each value
     beside = (
         found.where(F.size("spans") > 0)
         .select(F.explode(near).alias("near"))
-        .select("near.value", F.xxhash64("near.words").alias("passage"), F.explode("near.words").alias("word"))
+        .select("near.value", F.xxhash64("near.words").alias("passage"), F.explode(F.array_append("near.words", F.lit(""))).alias("word"))
         .groupBy("value", "passage", "word")
         .agg(F.lit(1).alias("seen"))
     )
-    together = stored(
-        beside.groupBy("word", "value").agg(F.count(F.lit(1)).alias("passages")).where(F.col("passages") >= min_passages),
+    # pairs that would not reach the share even if the word stood nowhere else are left out
+    passages = F.col("passages")
+    counted = stored(
+        beside.groupBy("word", "value")
+        .agg(F.count(F.lit(1)).alias("passages"))
+        .where((F.col("word") == "") | (_lower_bound(passages, passages, z) >= generalise_at)),
         "disclosure",
     )
+    together = counted.where("word != ''")
     none = together.select(F.lit(0).cast("long").alias("text_hash"), "word", F.lit(0.0).alias("share")).limit(0)
     if together.isEmpty():
         return none
@@ -105,9 +123,9 @@ def disclosing_words(
         F.approx_count_distinct("text_hash", 0.02).alias("texts")
     )
     total = found.agg(F.approx_count_distinct(F.xxhash64("text")).alias("total"))
-    by_value = together.groupBy("value").agg(F.max("passages").alias("value_texts"))
-    share = F.least(F.col("passages") / F.col("texts"), F.lit(1.0))
-    bits = F.log2(share / (F.col("value_texts") / F.col("total")))
+    by_value = counted.where("word = ''").select("value", F.col("passages").alias("value_passages"))
+    share = _lower_bound(F.least("passages", "texts"), F.col("texts"), z)
+    bits = F.log2(share / (F.col("value_passages") / F.col("total")))
     telling = stored(
         together.join(texts, "word")
         .join(by_value, "value")
