@@ -78,6 +78,11 @@ def _lower_bound(hits: Column, trials: Column, z: float) -> Column:
     return (share + z * z / (2 * trials) - margin) / (1 + z * z / trials)
 
 
+def _count_texts(words: DataFrame) -> DataFrame:
+    """In how many distinct texts each word stands."""
+    return words.groupBy("word", "text_hash").agg(F.lit(1).alias("seen")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+
+
 def disclosing_words(
     found: DataFrame, reach: int = 60, confidence: float = 0.9, generalise_at: float = 0.5, min_bits: float = 4.0
 ) -> DataFrame:
@@ -118,11 +123,15 @@ def disclosing_words(
         F.xxhash64("text").alias("text_hash"),
         F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"),
     )
-    # distinct texts are estimated, which combines before the shuffle: common words are in most
-    texts = words.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(
-        F.approx_count_distinct("text_hash", 0.02).alias("texts")
+    # a word in too many texts of a sixteenth is in too many of all: common words, which are in
+    # most texts, leave before the exact count moves a row for each word and text
+    most = together.groupBy("word").agg(F.max("passages").alias("most"))
+    sixteenth = _count_texts(words.where(F.pmod("text_hash", F.lit(16)) == 0).join(most.select("word"), "word", "left_semi"))
+    rare = stored(
+        most.join(sixteenth, "word", "left").where(F.coalesce("texts", F.lit(0)) * generalise_at <= F.col("most")).select("word"), "disclosure"
     )
-    total = found.agg(F.approx_count_distinct(F.xxhash64("text")).alias("total"))
+    texts = _count_texts(words.join(rare, "word", "left_semi"))
+    total = found.agg(F.count_distinct(F.xxhash64("text")).alias("total"))
     by_value = counted.where("word = ''").select("value", F.col("passages").alias("value_passages"))
     share = _lower_bound(F.least("passages", "texts"), F.col("texts"), z)
     bits = F.log2(share / (F.col("value_passages") / F.col("total")))
