@@ -5,7 +5,8 @@ reads them, so a lost executor costs no finished stage:
 
 1. languages: documents whose language can't be told are left out.
 2. near duplicates: one document of each group stays.
-3. benchmark passages: documents that hold any are left out.
+3. benchmark passages: documents that hold any are left out, also with words reordered or a
+   few changed, since an edited question still gives its answer away.
 4. secrets: credentials that look live are masked in the texts.
 5. tokens: the texts become token ids.
 """
@@ -47,7 +48,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = stored(found.where("n_hit > 0").select(F.col("document.key").alias("hit_key"), F.col("document.text").alias("hit_text")), "contaminated")
+    hit = stored(found.where("n_hit > 0 OR size(near_items) > 0").select(F.col("document.key").alias("hit_key"), F.col("document.text").alias("hit_text")), "contaminated")
     same = F.col("row.doc_id").eqNullSafe(F.col("hit_key")) & (F.xxhash64("row.text") == F.col("hit_text"))
     return docs.select(_whole_row(docs)).join(hit, same, "left_anti").select("row.*")
 

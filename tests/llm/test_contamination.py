@@ -48,7 +48,7 @@ def test_matches_every_window(spark):
         texts.append(draw.choice([" ", "\n"]).join(parts))
     texts.append(texts[-1])
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = {r[0]: tuple(r)[1:] for r in contamination.contamination_report(documents(spark, texts), benchmark).collect()}
+    found = {r[0]: tuple(r)[1:6] for r in contamination.contamination_report(documents(spark, texts), benchmark).collect()}
     assert found == {i: expected(t, items) for i, t in enumerate(texts)}
     turns = contamination.find_contamination(documents(spark, texts), benchmark, broadcast_bytes=20_000)
     assert {r["document"]["key"]: (r["n_words"], r["n_hit"], len(r["items"])) for r in turns.collect()} == {k: v[:3] for k, v in found.items()}
@@ -65,6 +65,18 @@ def test_near_matches_ignore_order(spark):
     assert sorted(r[0] for r in near) == [0, 2]
 
 
+def test_edited_passages_are_returned(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    edited = ["two one three four five six seven eight ten nine twelve eleven", "one two three four five OTHER seven eight nine ten eleven twelve"]
+    # no document has the word "absent"
+    benchmark = spark.createDataFrame([(1, item), (2, "red green blue absent pink grey black white brown gold")], "item_id long, text string")
+    texts = [*edited, "red green blue changed pink grey black white brown gold", "one of many two", item]
+    rows = contamination.find_contamination(documents(spark, texts), benchmark).collect()
+    assert {r["document"]["key"]: (r["items"], r["near_items"]) for r in rows} == {
+        0: ([], ["1"]), 1: ([], ["1"]), 2: ([], ["2"]), 3: ([], []), 4: (["1"], ["1"])
+    }
+
+
 def test_odd_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b"), (None, "a b"), (2, None)], "item_id long, text string")
     clash = documents(spark, ["x a b", "x a b", None]).selectExpr("1L doc_id", "text", "'t' term", "'w' words", "'d' document")

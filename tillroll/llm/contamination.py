@@ -3,7 +3,8 @@
 The index holds postings of training tokens: term, document, position, and the words on both
 sides. Only terms that some passage needs are stored. A passage of ``window`` words can occur
 only where its rarest term does, so every window of every benchmark item names that term, and
-frequent words are hardly ever looked up. At each posting of such a term the item's words,
+frequent words are hardly ever looked up. It also names the next rarest, by which an edited
+passage is found when the rarest was changed. At each posting of such a term the item's words,
 moved to the posting's position, are intersected with the document's: an unbroken run of
 ``window`` words is an exact match; the same words near each other are a proximity match.
 
@@ -23,6 +24,9 @@ from tillroll.llm.stored import stored
 
 WINDOW = 10
 
+#: Share of an item's words around a term that a proximity match must have around it.
+NEAR_SHARE = 0.8
+
 #: Terms and their item contexts sent to all executors at once; more are looked up in turns.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -56,32 +60,40 @@ def term_frequencies(documents: DataFrame, items: DataFrame, text: str) -> DataF
     return documents.select(F.explode(words_of(F.col(text))).alias("term")).join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def rarest_terms(items: DataFrame, frequencies: DataFrame, window: int = WINDOW) -> DataFrame:
-    """For every window of every item the position of its rarest term, with the words around it.
+def rarest_terms(items: DataFrame, frequencies: DataFrame, window: int = WINDOW, share: float = NEAR_SHARE) -> DataFrame:
+    """For every window of every item the positions of its two rarest terms that documents have,
+    with the words around them.
 
-    Windows with a term that no document has are left out: they can't occur. Rows: ``term``,
-    ``before`` (nearest word first), ``after``, ``need`` (words a match must have) and ``items``.
+    Positions are left out where neither match can occur: documents lack a word of each of their
+    windows, and more than 1 - ``share`` of the words around. Rows: ``term``, ``before`` (nearest
+    word first), ``after``, ``need`` (words an exact match must have) and ``items``.
     """
     numbered = items.withColumn("number", F.xxhash64("item_words"))
     placed = numbered.select("number", F.size("item_words").alias("size"), F.posexplode("item_words").alias("at", "term"))
-    ranked = placed.join(frequencies, "term", "left").withColumn("rank", F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("at").alias("at")))
+    ranked = placed.join(frequencies, "term", "left").withColumn("rank", F.when(F.col("n") > 0, F.struct("n", "at")))
     ahead = Window.partitionBy("number").orderBy("at").rowsBetween(0, window - 1)
     anchors = (
-        ranked.withColumn("rarest", F.min("rank").over(ahead))
+        ranked.withColumns({"ranks": F.array_sort(F.collect_list("rank").over(ahead)), "words": F.count(F.lit(1)).over(ahead)})
         .where((F.col("at") == 0) | (F.col("at") + window <= F.col("size")))
-        .where(F.col("rarest.n") > 0)
-        .select("number", F.col("rarest.at").alias("at"))
-        .distinct()
+        .select("number", (F.size("ranks") == F.col("words")).alias("whole"), F.explode(F.slice("ranks", 1, 2)).alias("rank"))
+        .groupBy("number", F.col("rank.at").alias("at"))
+        .agg(F.max("whole").alias("whole"))
     )
+    absent = ranked.groupBy("number").agg(F.collect_set(F.when(F.col("rank").isNull(), F.col("term"))).alias("absent"))
     reach = window - 1
     words, at = F.col("item_words"), F.col("at")
-    return anchors.join(numbered, "number").select(
+    around = anchors.join(numbered, "number").join(absent, "number").select(
         F.element_at(words, at + 1).alias("term"),
         F.reverse(F.slice(words, F.greatest(at - reach + 1, F.lit(1)), F.least(at, F.lit(reach)))).alias("before"),
         F.slice(words, at + 2, F.lit(reach)).alias("after"),
         F.least(F.size(words), F.lit(window)).alias("need"),
         "items",
+        "whole",
+        "absent",
     )
+    theirs = F.array_distinct(F.concat("before", "after"))
+    possible = F.col("whole") | (F.size(F.array_except(theirs, F.col("absent"))) >= share * F.size(theirs))
+    return around.where(possible).drop("whole", "absent")
 
 
 def positional_index(documents: DataFrame, terms: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:
@@ -132,12 +144,14 @@ def exact_matches(index: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def near_matches(index: DataFrame, anchors: DataFrame, share: float = 0.8) -> DataFrame:
-    """Rows of ``document``, ``at`` and ``items``: the rarest term of an item stands there among
-    at least ``share`` of the words that surround it in the item, in any order."""
+def near_matches(index: DataFrame, anchors: DataFrame, share: float = NEAR_SHARE) -> DataFrame:
+    """Rows of ``document``, ``at`` and ``items``: a rare term of an item stands there among at
+    least ``share`` of the words that surround it in the item, in any order. Words count up to a
+    window away, or the length of a shorter item."""
     met = index.where(F.col("term").isNotNull()).join(anchors.toDF("term", "item_before", "item_after", "need", "items"), "term")
     theirs = F.array_distinct(F.concat("item_before", "item_after"))
-    common = F.size(F.array_intersect(theirs, F.concat("before", "after")))
+    ours = F.concat(F.slice(F.reverse("before"), F.lit(1), F.col("need") - 1), F.slice("after", F.lit(1), F.col("need") - 1))
+    common = F.size(F.array_intersect(theirs, ours))
     return met.where(common >= share * F.size(theirs)).select("document", "at", "items")
 
 
@@ -163,7 +177,8 @@ def find_contamination(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document: ``document``, ``copies``, ``n_words``, ``n_hit`` (words inside an
-    occurrence of any benchmark window) and ``items`` (ids whose windows occur, sorted).
+    occurrence of any benchmark window), ``items`` (ids whose windows occur, sorted) and
+    ``near_items`` (ids with a proximity match: words reordered or a few changed, or none).
 
     An item of fewer words than ``window`` is one window; items and documents without words (or
     with a NULL text) match nothing. ``document`` is the key with the hash of the text; equal
@@ -180,14 +195,17 @@ def find_contamination(
         index = stored(positional_index(documents, part, key, text, window), "index")
         hits = exact_matches(index, F.broadcast(part)).withColumn("n_words", F.lit(None).cast("int"))
         found = hits if turn else hits.unionByName(index.where(F.col("term").isNull()).select("document", "n_words"), allowMissingColumns=True)
+        near = near_matches(index, F.broadcast(part)).select("document", F.col("items").alias("near_items"))
+        found = found.unionByName(near, allowMissingColumns=True)
         matches = found if matches is None else matches.unionByName(found)
     per_document = matches.groupBy("document").agg(
         F.count("n_words").alias("copies"),
         F.coalesce(F.max("n_words"), F.lit(0)).cast("long").alias("n_words"),
         F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("near_items")))).alias("near_items"),
     )
-    return per_document.select("document", "copies", "n_words", _covered(F.col("spans")).cast("long").alias("n_hit"), "items")
+    return per_document.select("document", "copies", "n_words", _covered(F.col("spans")).cast("long").alias("n_hit"), "items", "near_items")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -200,5 +218,6 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
     ).drop("copy")
