@@ -16,7 +16,20 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.spans import SPANS, SpanKind, count_kind, find_spans, in_order, listed, no_spans, placed, replaced
+from tillroll.llm.spans import (
+    INSIDE_WORD,
+    SPANS,
+    WORD,
+    SpanKind,
+    count_kind,
+    find_spans,
+    in_order,
+    listed,
+    no_spans,
+    placed,
+    replaced,
+    words_beside,
+)
 from tillroll.llm.stored import stored
 
 
@@ -54,23 +67,6 @@ PATTERNS = (
     ),
 )
 
-#: A word that can stand for a person: three or more letters, digits and joiners, one a letter.
-_WORD = "[\\p{L}\\p{N}_'-]{3,}+"
-_INSIDE_WORD = "[\\p{L}\\p{N}_'-]"
-
-
-def _words_beside(text: Column, span: Column, reach: int) -> Column:
-    """Lower-case words within ``reach`` characters before and after the span, on any line."""
-    begin = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.substring(text, begin + 1, span["start"] - begin)
-    after = F.substring(text, span["end"] + 1, F.lit(reach))
-    # a word cut by the window's edge is dropped
-    before = F.when(begin > 0, F.regexp_replace(before, f"^{_INSIDE_WORD}+", "")).otherwise(before)
-    after = F.when(F.length(after) >= reach, F.regexp_replace(after, f"{_INSIDE_WORD}{{1,{reach}}}$", "")).otherwise(after)
-    near = F.concat(before, F.lit(" "), after)
-    return F.filter(F.regexp_extract_all(F.lower(near), F.lit(_WORD), F.lit(0)), lambda w: F.rlike(w, F.lit("\\p{L}")))
-
-
 def _lower_bound(hits: Column, trials: Column, z: float) -> Column:
     """Lower end of the Wilson interval of a share, ``z`` standard errors below its centre."""
     share = hits / trials
@@ -97,7 +93,7 @@ def disclosing_words(
     """
     z = NormalDist().inv_cdf(confidence)
     near = F.transform(
-        "spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("value"), F.array_distinct(_words_beside(F.col("text"), s, reach)).alias("words"))
+        "spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("value"), F.array_distinct(words_beside(F.col("text"), s, reach)).alias("words"))
     )
     # the empty word stands in every passage and so counts those of each value
     beside = (
@@ -121,7 +117,7 @@ def disclosing_words(
         return none
     words = found.select(
         F.xxhash64("text").alias("text_hash"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"),
+        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"),
     )
     # a word in too many texts of a sixteenth is in too many of all: common words, which are in
     # most texts, leave before the exact count moves a row for each word and text
@@ -150,7 +146,7 @@ def disclosing_words(
 def _word_spans(rows: DataFrame, words: str, kind: str, rank: int, into: str) -> DataFrame:
     """The places of whole words of the array column ``words``, in either case."""
     quoted = F.array_join(F.transform(words, lambda w: F.concat(F.lit("\\Q"), w, F.lit("\\E"))), "|")
-    pattern = F.concat(F.lit(f"(?iu)(?<!{_INSIDE_WORD})(?:"), quoted, F.lit(f")(?!{_INSIDE_WORD})"))
+    pattern = F.concat(F.lit(f"(?iu)(?<!{INSIDE_WORD})(?:"), quoted, F.lit(f")(?!{INSIDE_WORD})"))
     some = F.size(words) > 0
     rows = rows.withColumn("_pattern", F.when(some, pattern))
     rows = rows.withColumns(

@@ -2,8 +2,9 @@
 
 Pattern matches say what looks like a credential, not whether it is one. Every candidate
 value is hashed and counted over the whole corpus by distinct repositories and owners. A
-value that several owners hold is a copied example (documentation, a licence hash, a test
-key); a value that stays with one owner looks live.
+value that several owners use in texts of their own is an example (documentation, a licence
+hash, a test key); a value that stays with one owner looks live, also when others hold copies
+of that owner's text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.spans import SpanKind, count_kind, find_spans, listed, replaced
+from tillroll.llm.spans import SpanKind, count_kind, find_spans, listed, replaced, words_beside
 from tillroll.llm.stored import stored
 
 #: An assignment's name and signs before the value; letters of the name in either case.
@@ -46,16 +47,19 @@ def find_secrets(
     owner: str = "source",
     repository: str = "doc_id",
     example_owners: int = 3,
+    reach: int = 60,
     keep_rows: bool = False,
 ) -> DataFrame:
     """One row per document: ``key``, ``spans`` (all that count, in order), ``n_live`` and
     ``n_examples`` (candidates by verdict); with ``keep_rows`` also ``row``, the whole input
     row, and ``live``, the spans that look live.
 
-    A candidate is an example when at least ``example_owners`` owners hold its value, or as
-    many repositories of unknown owner. Spans of ``PATTERNS`` always count, those of ``ISSUED``
+    A candidate is an example when at least ``example_owners`` owners hold its value, each in a
+    repository and a passage of its own; repositories of unknown owner count as owners. A
+    passage is the words within ``reach`` characters of the value. One that several owners hold
+    is a copy and counts for one of them, so doubtful values look live. Spans of ``PATTERNS`` always count, those of ``ISSUED``
     only when live. A NULL or empty text has no spans. Repeated rows stay, each with its own
-    result; copies within one owner don't make an example.
+    result.
 
     The texts are scanned once: candidates are stored with a row number, and the corpus-wide
     counts combine before each shuffle, so a value in a third of all documents is no burden.
@@ -67,18 +71,30 @@ def find_secrets(
         F.col(owner).cast("string").alias("owner"),
         F.col(repository).cast("string").alias("repository"),
     )
-    found = find_spans(rows, "text", (*PATTERNS, *ISSUED), "spans").drop("text")
+    found = find_spans(rows, "text", (*PATTERNS, *ISSUED), "spans")
+    passages = F.transform("spans", lambda s: F.xxhash64(words_beside(F.col("text"), s, reach)))
+    found = found.withColumn("passages", passages).drop("text")
     found = stored(found.withColumn("number", F.monotonically_increasing_id()), "secrets")
     candidates = found.select(
-        "number", F.coalesce("owner", F.concat(F.lit("repository "), "repository")).alias("owner"), "repository", F.explode("spans").alias("span")
-    ).withColumn("hash", F.sha2("span.value", 256))
+        "number",
+        F.coalesce("owner", F.concat(F.lit("repository "), "repository")).alias("owner"),
+        F.coalesce("repository", "owner").alias("repository"),
+        F.explode(F.zip_with("spans", "passages", lambda s, p: F.struct(s.alias("span"), p.alias("passage")))).alias("at"),
+    ).select("number", "owner", "repository", "at.*")
+    candidates = candidates.withColumn("hash", F.sha2("span.value", 256))
+    # a passage's first and last holder are two ways to choose one; the better choice counts
+    holder = F.struct("owner", "repository")
     examples = (
-        candidates.groupBy("hash", "owner", "repository")
+        candidates.where(F.col("owner").isNotNull())
+        .groupBy("hash", "passage")
+        .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
+        .select("hash", F.posexplode(F.array("first", "last")).alias("choice", "holder"))
+        .groupBy("hash", "choice", "holder.owner")
+        .agg(F.min("holder.repository").alias("repository"))
+        .groupBy("hash", "choice", "repository")
         .agg(F.lit(1).alias("seen"))
-        .groupBy("hash", "owner")
-        .agg(F.count(F.lit(1)).alias("repositories"))
-        .groupBy("hash")
-        .agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
+        .groupBy("hash", "choice")
+        .agg(F.count(F.lit(1)).alias("owners"))
         .where(F.col("owners") >= example_owners)
         .select("hash")
     )

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 SPANS = f"array<{SPAN}>"
 
+#: A word that tells something: three or more letters, digits and joiners, one a letter.
+WORD = "[\\p{L}\\p{N}_'-]{3,}+"
+INSIDE_WORD = "[\\p{L}\\p{N}_'-]"
+
 
 @dataclass(frozen=True)
 class SpanKind:
@@ -95,6 +99,18 @@ def find_spans(rows: DataFrame, text: str, kinds: Sequence[SpanKind], into: str)
     return found.select(*keep, in_order(F.concat(*parts)).alias(into))
 
 
+def words_beside(text: Column, span: Column, reach: int) -> Column:
+    """Lower-case words within ``reach`` characters before and after the span, on any line."""
+    begin = F.greatest(span["start"] - reach, F.lit(0))
+    before = F.substring(text, begin + 1, span["start"] - begin)
+    after = F.substring(text, span["end"] + 1, F.lit(reach))
+    # a word cut by the window's edge is dropped
+    before = F.when(begin > 0, F.regexp_replace(before, f"^{INSIDE_WORD}+", "")).otherwise(before)
+    after = F.when(F.length(after) >= reach, F.regexp_replace(after, f"{INSIDE_WORD}{{1,{reach}}}$", "")).otherwise(after)
+    near = F.concat(before, F.lit(" "), after)
+    return F.filter(F.regexp_extract_all(F.lower(near), F.lit(WORD), F.lit(0)), lambda w: F.rlike(w, F.lit("\\p{L}")))
+
+
 def listed(spans: Column) -> Column:
     """The spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(
