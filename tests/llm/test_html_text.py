@@ -21,6 +21,16 @@ def test_short_blocks_follow_their_neighbours_without_an_article():
     assert main_text(page).split("\n") == ["Heading", LONG, "Yes.", LONG]
 
 
+def test_names_of_wrappers_dont_hide_the_text():
+    comments = f"<div class='comment-list'><p>{LONG} No!</p></div>"
+    notice = f"<div class='cookie-notice'>{LONG}</div>"
+    for name in ("class='layout has-sidebar'", "id='no-comments'", "class=widget"):
+        assert main_text(f"{MENU}<div {name}><h1>Title</h1><p>{LONG} Yes.</p><p>{LONG}</p>{comments}</div>{notice}") == f"Title\n{LONG} Yes.\n{LONG}"
+        assert main_text(f"<div {name}><article><p>{LONG} Yes.</p></article></div><p>{LONG}</p>") == f"{LONG} Yes."
+        assert main_text(f"<div {name}><article>Short.</article></div>") == "Short."
+    assert main_text(f"<p>{LONG}</p><div id=comments><p>{LONG}</p><p>{LONG}</p></div><div class=site-footer>Imprint</div>") == LONG
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<article></article>") == main_text(MENU) == ""
     assert main_text("<article>Only this") == "Only this"

@@ -2,7 +2,8 @@
 
 A page is cut into blocks at the tags that break lines. The first pass decides the clear ones:
 what stands in menus, footers, forms and other furniture is out, and so are blocks of links; a
-long block with the stop words of running text is in. Short blocks say too little by
+long block with the stop words of running text is in. A class or id that names furniture is only
+a hint: an element around most of the running text is no furniture. Short blocks say too little by
 themselves: in the second pass each takes the label of the nearest decided neighbour in its
 part of the page.
 """
@@ -75,17 +76,34 @@ class Block:
     links: int  # characters inside links
     furniture: bool
     main: int  # number of the article or main element it stands in; 0 outside
+    named: int  # number of the innermost element that only a name makes furniture; 0 outside
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
+#: What makes an element furniture: nothing, a part of a name, a whole name, or its tag.
+NOTHING, PART, NAME, TAG = range(4)
+
+
+def _label(name: str, attributes: str) -> int:
     if name in FURNITURE:
-        return True
+        return TAG
     if "=" not in attributes or name in ("html", "body", *MAIN):
-        return False
-    for value in _NAMES.findall(attributes):
-        if not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", "".join(value).lower())):
-            return True
-    return False
+        return NOTHING
+    names = " ".join("".join(value) for value in _NAMES.findall(attributes)).lower()
+    if not FURNITURE_NAMES.isdisjoint(names.split()):
+        return NAME
+    return NOTHING if FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", names)) else PART
+
+
+@dataclass
+class Named:
+    """An element that only its name makes furniture."""
+
+    inside: int  # number of the next such element around it
+    label: int
+    has_main: bool = False  # whether an article or main element begins in it
+    own: int = 0  # characters of running text outside further named elements
+    all: int = 0  # characters of all running text
+    furniture: bool = False
 
 
 class _Page:
@@ -93,7 +111,8 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []  # name, whether furniture, number of main element
+        self.open: list[tuple[str, bool, int, int]] = []  # name, whether furniture, numbers of main and named element
+        self.named = [Named(0, NOTHING)]  # the first is the page
         self.parts: list[str] = []
         self.mains = self.linked = 0
         self.in_link = False
@@ -108,21 +127,27 @@ class _Page:
     def end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            _, furniture, main = self.open[-1] if self.open else ("", False, 0)
-            self.blocks.append(Block(text, self.linked, furniture, main))
+            _, furniture, main, named = self.open[-1] if self.open else ("", False, 0, 0)
+            self.blocks.append(Block(text, self.linked, furniture, main, named))
         self.parts, self.linked = [], 0
 
-    def start(self, name: str, furniture: bool) -> None:
+    def start(self, name: str, label: int) -> None:
         """A tag that begins a block, or any tag of page furniture."""
         self.end_block()
         if self.open and (self.open[-1][0] == "p" and name in BLOCKS or self.open[-1][0] == name and name in UNCLOSED):
             self.open.pop()
         if name not in VOID:
-            _, inside, main = self.open[-1] if self.open else ("", False, 0)
+            _, furniture, main, named = self.open[-1] if self.open else ("", False, 0, 0)
+            if label == TAG or label == NAME and main:
+                furniture = True
+            elif label:
+                self.named.append(Named(named, label))
+                named = len(self.named) - 1
             if name in MAIN and not main:
                 self.mains += 1
                 main = self.mains
-            self.open.append((name, inside or furniture, main))
+                self.named[named].has_main = True
+            self.open.append((name, furniture, main, named))
 
     def end(self, name: str) -> None:
         self.end_block()
@@ -132,7 +157,36 @@ class _Page:
                 break
 
 
-def blocks(page: str) -> list[Block]:
+def _judge_names(found: list[Block], named: list[Named], rules: Rules) -> None:
+    """Mark the blocks of named elements as furniture, except where the name must be wrong.
+
+    Of the named elements that stand in one place, that with the most running text can be a
+    wrapper of the page's text. It is one if no running text stands beside it; if it holds a
+    main element or only a part of its name says furniture, less than its own is enough.
+    """
+    for block in found:
+        if not block.furniture and is_running(block, rules):
+            named[block.named].own += len(block.text)
+    most = [0] * len(named)
+    for element in reversed(named[1:]):
+        element.all += element.own
+        around = named[element.inside]
+        around.all += element.all
+        around.has_main |= element.has_main
+        most[element.inside] = max(most[element.inside], element.all)
+    for element in named[1:]:
+        around = named[element.inside]
+        if most[element.inside] or around.own:
+            beside = around.own if element.label == PART or element.has_main else around.own and element.all
+            wrapper = element.all == most[element.inside] and element.all > beside
+        else:
+            wrapper = element.has_main
+        element.furniture = around.furniture or not wrapper
+    for block in found:
+        block.furniture |= named[block.named].furniture
+
+
+def blocks(page: str, rules: Rules = Rules()) -> list[Block]:
     """The page's blocks in order, without empty ones."""
     read, at, inline = _Page(), 0, set()
     while found := _TOKENS.search(page, at):
@@ -151,27 +205,33 @@ def blocks(page: str) -> list[Block]:
             if name in BLOCKS or name in inline:
                 read.end(name)
         elif name:
-            furniture = _is_furniture(name, found["attributes"])
-            if furniture and name not in BLOCKS and name not in VOID:
+            label = _label(name, found["attributes"])
+            if label and name not in BLOCKS and name not in VOID:
                 inline.add(name)
             if name in BLOCKS or name in inline:
-                read.start(name, furniture)
+                read.start(name, label)
     read.add(page[at:])
     read.end_block()
+    if len(read.named) > 1:
+        _judge_names(read.blocks, read.named, rules)
     return read.blocks
 
 
+def is_running(block: Block, rules: Rules) -> bool:
+    """Whether the block is long, has the stop words of running text and is no list of links."""
+    if len(block.text) < rules.long_text or not block.main and block.links > rules.links * len(block.text):
+        return False
+    words = _WORD.findall(block.text.lower())
+    return bool(words) and sum(w in STOP_WORDS for w in words) >= rules.stop_words * len(words)
+
+
 def first_pass(block: Block, has_main: bool, rules: Rules) -> bool | None:
     """True for main text, False for the rest, None where the block doesn't say."""
     if block.furniture or has_main and not block.main:
         return False
     if not block.main and block.links > rules.links * len(block.text):
         return False
-    if len(block.text) >= rules.long_text:
-        words = _WORD.findall(block.text.lower())
-        if words and sum(w in STOP_WORDS for w in words) >= rules.stop_words * len(words):
-            return True
-    return None
+    return True if is_running(block, rules) else None
 
 
 def second_pass(found: list[Block], labels: list[bool | None]) -> list[bool]:
@@ -200,7 +260,7 @@ def second_pass(found: list[Block], labels: list[bool | None]) -> list[bool]:
 
 def main_text(page: str, rules: Rules = Rules()) -> str:
     """The page's main text: its blocks joined by line ends, white space inside them one space."""
-    found = blocks(page)
+    found = blocks(page, rules)
     has_main = any(b.main and not b.furniture for b in found)
     labels = second_pass(found, [first_pass(b, has_main, rules) for b in found])
     return "\n".join(b.text for b, label in zip(found, labels) if label)
