@@ -47,3 +47,9 @@ def test_odd_texts_and_tables(spark, model_file):
     unlabelled = documents(spark, ["some text"], langs=[None])
     assert language.language_report(unlabelled, model_file).collect()[0]["lang_pred"] == "und"
     assert language.language_report(docs.limit(0), model_file).count() == 0
+
+
+def test_learns_from_all_of_1200_texts(spark):
+    letters = [chr(0x4E00 + i) for i in range(1200)]
+    model = language.learn_languages(documents(spark, letters), ["▁", *letters])
+    assert model.probabilities[1:].min() > 0.5 * model.probabilities[1:].max()
