@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 import sentencepiece
@@ -43,7 +44,7 @@ def test_every_prefix_count(model_file, pieces):
         counter = token_counts.PrefixCounter(f.read())
     for text in ["unbelievable", "      x", "Übermenschlichkeit", " ........."]:
         counts = counter.prefix_counts("▁" + text.replace(" ", "▁"))
-        assert counts[2:] == [len(pieces.encode(text[:n])) for n in range(1, len(text) + 1)]
+        assert list(counts[2:]) == [len(pieces.encode(text[:n])) for n in range(1, len(text) + 1)]
 
 
 def test_longest_fitting_prefix(spark, model_file, pieces):
@@ -98,3 +99,14 @@ def test_empty_and_clashing_tables(spark, model_file, rank_file):
     assert [r["n_tokens"] for r in token_counts.token_report(clash, model_file).collect()] == [2, 2]
     assert [r["n_tokens"] for r in byte_bpe.round_trip(clash, rank_file).collect()] == [2, 2]
     assert token_counts.token_report(clash.limit(0), model_file).count() == 0
+
+
+def test_one_very_long_word_keeps_few_states(rank_file, monkeypatch):
+    with open(rank_file, "rb") as f:
+        coder = byte_bpe.ByteBpe(f.read())
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=coder.ranks, special_tokens={})
+    monkeypatch.setattr(byte_bpe, "KEPT_STATES", 1000)
+    draw = random.Random(3)
+    word = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60_000))
+    assert coder.encode(word) == library.encode_ordinary(word)
+    assert len(coder.transducer.states) <= 1000 + byte_bpe.STEPS_AHEAD + 2

@@ -1,10 +1,10 @@
 """Byte-level BPE encoding by a finite-state transducer, and its streaming decoder.
 
 The merges are compiled into a transducer that reads a text byte by byte and writes tokens. A
-state holds every way the bytes read so far can go on: the tokens that are not settled yet and
-the beginning of the next one. Tokens on which all ways agree are written at once, so the
-lookahead never exceeds the longest token. States are made when a text first leads to them
-(lazy determinisation), and each is made once.
+state holds every way the bytes read so far can go on: the last complete token and the beginning
+of the next one. Tokens are settled once all ways have them, a few tokens back, and are written
+at the end of a word, or earlier if it is long. States are made when a text first leads to them
+(lazy determinisation).
 
 Decoding is the inverse: a state machine over tokens that keeps the bytes of an unfinished
 UTF-8 character between tokens, so a stream of ids gives text as soon as it is complete.
@@ -16,6 +16,8 @@ import base64
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,9 +31,13 @@ from tillroll.llm.worker import keep_one
 #: Where texts are split before merging: the public rank files' own pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States and words that a worker keeps before it starts over; results don't depend on them.
-KEPT_STATES = 200_000
-KEPT_WORDS = 200_000
+#: States that a worker keeps before it starts over, and words it keeps, the latest used; results
+#: don't depend on them.
+KEPT_STATES = 300_000
+KEPT_WORDS = 150_000
+
+#: Bytes of one word read before settled tokens are written.
+STEPS_AHEAD = 4096
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -46,64 +52,98 @@ def _bytes_of(token: bytes) -> list[bytes]:
 class Transducer:
     """Encodes one word of a split text.
 
-    A state is a tuple of ways. A way is ``(pending, last, begun)``: tokens read but not written,
-    the last complete token, and the bytes of the next one so far.
+    A way is the last complete token and the beginning of the next one; a state is the set of
+    ways that are still open. Every beginning of a word has one encoding, so a state also tells
+    the last token of the bytes read so far, and going back gives the tokens before it. Ways and
+    beginnings are numbers, which keeps states small.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.tokens = {i: t for t, i in ranks.items()}
         self.compatible = Compatible(ranks, _bytes_of)
-        self.whole = self.compatible.whole
-        self.beginnings = {t[:n] for t in self.whole for n in range(1, len(t) + 1)}
+        self.nothing = max(self.tokens) + 1  # the token before the first
+        # beginnings of tokens: the next one for each byte, its length and the token it completes
+        self.following: dict[int, int] = {}
+        self.lengths, self.completes, self.goes_on = [0], [None], {0}
+        for token in self.compatible.whole:
+            node = 0
+            for n, byte in enumerate(token, 1):
+                self.goes_on.add(node)
+                node = self.following.setdefault(node << 8 | byte, len(self.lengths))
+                if node == len(self.lengths):
+                    self.lengths.append(n)
+                    self.completes.append(None)
+            self.completes[node] = ranks[token]
         self.restart()
 
-    def restart(self) -> None:
-        self.states: list[tuple] = [(((), None, b""),)]
-        self.numbers = {self.states[0]: 0}
-        self.ways: dict[tuple, tuple] = {}  # states have most ways in common; each is kept once
-        self.steps: dict[int, tuple[int, tuple[bytes, ...]]] = {}
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
-        """The next state and the tokens written on the way there."""
-        ways, read = [], bytes((byte,))
-        for pending, last, begun in self.states[state]:
-            begun += read
-            if begun in self.beginnings:
-                ways.append((pending, last, begun))
-                if begun in self.whole and (last is None or self.compatible[last, begun]):
-                    ways.append(((*pending, begun), begun, b""))
-        settled, first = 0, ways[0][0]
-        for token in first:
-            if not all(len(p) > settled and p[settled] == token for p, _, _ in ways):
-                break
-            settled += 1
-        if settled:
-            ways = [(p[settled:], last, begun) for p, last, begun in ways]
-        following = tuple([self.ways.setdefault(w, w) for w in ways])
-        number = self.numbers.get(following)
-        if number is None:
-            number = self.numbers[following] = len(self.states)
-            self.states.append(following)
-        step = self.steps[state << 8 | byte] = (number, first[:settled])
-        return step
+    def restart(self, ways: tuple[int, ...] = ()) -> int:
+        """Forget all states but the first and the one with these ways; returns the latter."""
+        self.states: list[tuple[int, ...]] = []
+        self.lasts: list[int] = []
+        self.numbers: dict[tuple[int, ...], int] = {}
+        self.steps: dict[int, int] = {}
+        first = self._number((self.nothing * len(self.lengths),))
+        return self._number(ways) if ways else first
+
+    def _number(self, ways: tuple[int, ...]) -> int:
+        number = self.numbers.setdefault(ways, len(self.states))
+        if number == len(self.states):
+            self.states.append(ways)
+            self.lasts.append(ways[-1] // len(self.lengths))
+        return number
+
+    def _step(self, state: int, byte: int) -> int:
+        """The next state, made now and kept."""
+        ways, last, size = [], None, len(self.lengths)
+        for way in self.states[state]:
+            before, node = divmod(way, size)
+            node = self.following.get(node << 8 | byte)
+            if node is None:
+                continue
+            if node in self.goes_on:
+                ways.append(before * size + node)
+            token = self.completes[node]
+            if last is None and token is not None:
+                if before == self.nothing or self.compatible.follows(self.tokens[before], self.tokens[token]):
+                    last = token
+        ways.append(last * size)
+        number = self.steps[state << 8 | byte] = self._number(tuple(ways))
+        return number
+
+    def _settled(self, state: int, lasts: list[int]) -> int:
+        """The last place that the tokens of all open ways go through."""
+        ends = {len(lasts) - self.lengths[way % len(self.lengths)] for way in self.states[state]}
+        while len(ends) > 1:
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - len(self.tokens[lasts[end - 1]]))
+        return ends.pop()
+
+    def _back(self, lasts: list[int], end: int) -> list[int]:
+        """The tokens up to ``end``, given the last token at every place."""
+        ids = []
+        while end:
+            ids.append(lasts[end - 1])
+            end -= len(self.tokens[ids[-1]])
+        ids.reverse()
+        return ids
 
-    def encode(self, word: bytes) -> list[bytes]:
-        """The tokens of a word; a word that is a token stays whole."""
-        if word in self.ranks:
-            return [word]
-        if len(self.states) > KEPT_STATES:
-            self.restart()
-        state, tokens, steps = 0, [], self.steps
-        for byte in word:
-            step = steps.get(state << 8 | byte) or self._step(state, byte)
-            state, written = step
-            if written:
-                tokens += written
-        for pending, _, begun in self.states[state]:
-            if not begun:
-                tokens += pending
-                break
-        return tokens
+    def encode(self, word: bytes) -> list[int]:
+        """Ids of a word's tokens. Those of a long word are written as soon as they are settled."""
+        ids, lasts = [], []
+        state = 0 if len(self.states) <= KEPT_STATES else self.restart()
+        for at in range(0, len(word), STEPS_AHEAD):
+            if at:
+                settled = self._settled(state, lasts)
+                ids += self._back(lasts, settled)
+                del lasts[:settled]
+                if len(self.states) > KEPT_STATES:
+                    state = self.restart(self.states[state])
+            steps, last_of = self.steps, self.lasts
+            for byte in word[at : at + STEPS_AHEAD]:
+                state = steps.get(state << 8 | byte) or self._step(state, byte)
+                lasts.append(last_of[state])
+        return ids + self._back(lasts, len(lasts))
 
 
 class StreamingDecoder:
@@ -154,19 +194,16 @@ class ByteBpe:
         self.ranks = read_ranks(content)
         self.transducer = Transducer(self.ranks)
         self.words = regex.compile(SPLIT).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.word_ids = lru_cache(KEPT_WORDS)(self._word_ids)
         self.decoder = StreamingDecoder({i: t for t, i in self.ranks.items()})
 
+    def _word_ids(self, word: str) -> tuple[int, ...]:
+        data = word.encode()
+        known = self.ranks.get(data)  # a word that is a token stays whole
+        return (known,) if known is not None else tuple(self.transducer.encode(data))
+
     def encode(self, text: str) -> list[int]:
-        ids, known = [], self.known
-        for word in self.words(text):
-            tokens = known.get(word)
-            if tokens is None:
-                if len(known) >= KEPT_WORDS:
-                    known.clear()
-                tokens = known[word] = tuple([self.ranks[t] for t in self.transducer.encode(word.encode())])
-            ids += tokens
-        return ids
+        return list(chain.from_iterable(map(self.word_ids, self.words(text))))
 
     def decode(self, ids: Iterable[int]) -> str:
         return self.decoder.feed(ids) + self.decoder.finish()

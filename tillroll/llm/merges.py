@@ -3,13 +3,16 @@
 Merging always joins the neighbours whose union has the lowest rank, the leftmost first. Two
 facts make it fast on long inputs. Pieces a and b are *compatible* when merging their union
 gives back exactly a and b, and a split of a string is its encoding exactly when all its
-neighbours are compatible. So an encoder needs only a table of compatible pairs, which fills
-itself from very short strings.
+neighbours are compatible. So an encoder needs only to know which pairs are, which very short strings tell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
+
+#: Answers about pairs of pieces that a worker keeps, the latest used; results don't depend on it.
+KEPT_PAIRS = 100_000
 
 _NEVER = float("inf")
 
@@ -30,15 +33,14 @@ def merge(symbols: Sequence, ranks: dict, down_to: int = 1) -> list:
     return parts
 
 
-class Compatible(dict):
-    """Maps ``(a, b)`` to whether b may follow a; answers are worked out once and kept.
+class Compatible:
+    """Tells whether piece b may follow piece a; recent answers are kept.
 
     The last merges of a and b are undone in turn, the later one first. If at any point the
     pieces then side by side would have merged before that, b can't follow a.
     """
 
     def __init__(self, ranks: dict, symbols):
-        super().__init__()
         self.ranks = ranks
         self.halves = {}
         for piece in ranks:
@@ -47,20 +49,18 @@ class Compatible(dict):
                 self.halves[piece] = parts
         #: Pieces that merging can make; the others of a vocabulary are never used.
         self.whole = {p for p in ranks if p in self.halves or len(symbols(p)) == 1}
+        self.follows = lru_cache(KEPT_PAIRS)(self._follows)
 
-    def __missing__(self, pair):
-        a, b = pair
+    def _follows(self, a, b) -> bool:
         ranks, halves = self.ranks, self.halves
-        before, possible = _NEVER, True
-        while possible:
-            possible = ranks.get(a + b, _NEVER) >= before
+        before = _NEVER
+        while ranks.get(a + b, _NEVER) >= before:
             a_rank = ranks[a] if a in halves else -_NEVER
             b_rank = ranks[b] if b in halves else -_NEVER
             if a_rank == b_rank == -_NEVER:
-                break
+                return True
             if a_rank > b_rank:
                 before, a = a_rank, halves[a][1]
             else:  # of equal ranks the left one merges first
                 before, b = b_rank + 0.5, halves[b][0]
-        self[pair] = possible
-        return possible
+        return False

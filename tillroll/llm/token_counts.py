@@ -6,7 +6,8 @@ compatible last piece (see ``merges``). One pass over a text thus answers how ma
 has, how many any prefix has and where to cut it for a budget, without encoding again.
 
 No piece of the vocabulary has a space after another character or letters beside other
-characters, so the words of a text encode independently. Their prefix counts are kept, and repeated words cost one lookup.
+characters, so the words of a text encode independently. Their prefix counts are kept: a repeated
+word costs one lookup, whether its tokens are wanted or the place to cut it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 
 import pandas as pd
@@ -25,8 +28,8 @@ from tillroll.llm.worker import keep_one
 
 _SPACE = "▁"
 
-#: Words whose counts a worker keeps before it starts over.
-KEPT_WORDS = 300_000
+#: Words whose prefix counts a worker keeps, the latest used; results don't depend on it.
+KEPT_WORDS = 150_000
 
 
 def word_pattern(pieces) -> re.Pattern:
@@ -55,38 +58,30 @@ class PrefixCounter:
         self.compatible = Compatible(ranks, tuple)
         self.pieces = self.compatible.whole
         self.longest = max(map(len, self.pieces))
-        self.totals: dict[str, int] = {}
+        self.prefix_counts = lru_cache(KEPT_WORDS)(self._prefix_counts)
 
-    def prefix_counts(self, word: str) -> list[int]:
+    def _prefix_counts(self, word: str) -> tuple[int, ...]:
         """Tokens of each prefix of one word; element i is the count of i characters."""
         counts, last = [0], [None]
-        pieces, compatible, longest = self.pieces, self.compatible, self.longest
+        pieces, follows, longest = self.pieces, self.compatible.follows, self.longest
         for end in range(1, len(word) + 1):
             for start in range(max(0, end - longest), end):
                 piece = word[start:end]
-                if piece in pieces and (last[start] is None or compatible[last[start], piece]):
+                if piece in pieces and (last[start] is None or follows(last[start], piece)):
                     counts.append(counts[start] + 1)
                     last.append(piece)
                     break
             else:  # a character outside the vocabulary stands as its UTF-8 bytes
                 counts.append(counts[end - 1] + len(word[end - 1].encode()))
                 last.append(None)
-        return counts
+        return tuple(counts)
 
     def split(self, text: str) -> list[str]:
         return self.words.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
 
     def count(self, text: str) -> int:
         """Tokens of the whole text."""
-        total, known = 0, self.totals
-        for word in self.split(text):
-            n = known.get(word)
-            if n is None:
-                if len(known) >= KEPT_WORDS:
-                    known.clear()
-                n = known[word] = self.prefix_counts(word)[-1]
-            total += n
-        return total
+        return sum(map(itemgetter(-1), map(self.prefix_counts, self.split(text))))
 
     def fit(self, text: str, budget: int) -> int:
         """Characters of the longest prefix of ``text`` that has at most ``budget`` tokens."""
