@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections import defaultdict
+from array import array
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -31,12 +31,15 @@ from tillroll.llm.worker import keep_one
 #: Where texts are split before merging: the public rank files' own pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States that a worker keeps before it starts over, and words it keeps, the latest used; results
-#: don't depend on them.
-KEPT_STATES = 300_000
+#: States and words that a worker keeps at most; results don't depend on them.
+KEPT_STATES = 250_000
 KEPT_WORDS = 150_000
 
-#: Bytes of one word read before settled tokens are written.
+#: Texts whose words are encoded together.
+TEXTS_AT_ONCE = 250
+
+#: Bytes from which a word is read by itself, and how many are read before tokens are written.
+LONG_WORD = 64
 STEPS_AHEAD = 4096
 
 
@@ -49,8 +52,49 @@ def _bytes_of(token: bytes) -> list[bytes]:
     return [token[i : i + 1] for i in range(len(token))]
 
 
+class Steps:
+    """Where each state goes for each byte, for many of them at once.
+
+    An open hash table in two flat arrays, at most half full.
+    """
+
+    def __init__(self, bits: int = 12):
+        self.keys = np.full(1 << bits, -1, np.int64)
+        self.states = np.zeros(1 << bits, np.int32)
+        self.bits, self.used = bits, 0
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def add(self, keys: np.ndarray, states: np.ndarray) -> None:
+        """Store new steps."""
+        if 2 * (self.used + len(keys)) > len(self.keys):
+            old = self.keys >= 0
+            keys, states = np.concatenate([self.keys[old], keys]), np.concatenate([self.states[old], states])
+            self.__init__((2 * len(keys)).bit_length() + 1)
+        self.used += len(keys)
+        places = self._place(keys)
+        while len(keys):  # of several keys for one place the last stays, the others go on
+            free = self.keys[places] == -1
+            self.keys[places[free]], self.states[places[free]] = keys[free], states[free]
+            on = self.keys[places] != keys
+            keys, states, places = keys[on], states[on], (places[on] + 1) % len(self.keys)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The states behind ``keys`` (state and byte), -1 where there is none yet."""
+        found = np.full(len(keys), -1, np.int32)
+        places, asked = self._place(keys), np.arange(len(keys))
+        while len(asked):
+            there = self.keys[places]
+            hit = there == keys
+            found[asked[hit]] = self.states[places[hit]]
+            on = ~hit & (there != -1)
+            asked, keys, places = asked[on], keys[on], (places[on] + 1) % len(self.keys)
+        return found
+
+
 class Transducer:
-    """Encodes one word of a split text.
+    """Encodes the words of split texts.
 
     A way is the last complete token and the beginning of the next one; a state is the set of
     ways that are still open. Every beginning of a word has one encoding, so a state also tells
@@ -62,6 +106,7 @@ class Transducer:
         self.tokens = {i: t for t, i in ranks.items()}
         self.compatible = Compatible(ranks, _bytes_of)
         self.nothing = max(self.tokens) + 1  # the token before the first
+        self.sizes = np.array([len(self.tokens.get(i, b"")) for i in range(self.nothing + 1)], np.int32)
         # beginnings of tokens: the next one for each byte, its length and the token it completes
         self.following: dict[int, int] = {}
         self.lengths, self.completes, self.goes_on = [0], [None], {0}
@@ -79,9 +124,9 @@ class Transducer:
     def restart(self, ways: tuple[int, ...] = ()) -> int:
         """Forget all states but the first and the one with these ways; returns the latter."""
         self.states: list[tuple[int, ...]] = []
-        self.lasts: list[int] = []
+        self.lasts = array("i")
         self.numbers: dict[tuple[int, ...], int] = {}
-        self.steps: dict[int, int] = {}
+        self.steps = Steps()
         first = self._number((self.nothing * len(self.lengths),))
         return self._number(ways) if ways else first
 
@@ -92,8 +137,8 @@ class Transducer:
             self.lasts.append(ways[-1] // len(self.lengths))
         return number
 
-    def _step(self, state: int, byte: int) -> int:
-        """The next state, made now and kept."""
+    def step(self, state: int, byte: int) -> int:
+        """The state after one more byte; made now if it is new."""
         ways, last, size = [], None, len(self.lengths)
         for way in self.states[state]:
             before, node = divmod(way, size)
@@ -107,8 +152,41 @@ class Transducer:
                 if before == self.nothing or self.compatible.follows(self.tokens[before], self.tokens[token]):
                     last = token
         ways.append(last * size)
-        number = self.steps[state << 8 | byte] = self._number(tuple(ways))
-        return number
+        return self._number(tuple(ways))
+
+    def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Ids of the tokens of each word. All words are read at once, a byte of each at a time."""
+        if len(self.states) > KEPT_STATES:
+            self.restart()
+        words = sorted(enumerate(words), key=lambda w: -len(w[1]))
+        sizes = np.array([len(w) for _, w in words], np.int64)
+        text = np.frombuffer(b"".join([w for _, w in words]), np.uint8)
+        starts = np.cumsum(sizes) - sizes
+        lasts = np.zeros(len(text), np.int32)  # the last token at every place
+        states = np.zeros(len(words), np.int64)
+        for at in range(int(sizes[0]) if len(words) else 0):
+            longer = np.searchsorted(-sizes, -at)  # words are in order of length
+            places = starts[:longer] + at
+            keys = states[:longer] << 8 | text[places]
+            found = self.steps.find(keys)
+            if (found < 0).any():
+                fresh = np.unique(keys[found < 0])
+                self.steps.add(fresh, np.array([self.step(key >> 8, key & 255) for key in fresh.tolist()], np.int32))
+                found = self.steps.find(keys)
+            states = found.astype(np.int64)
+            lasts[places] = np.array(self.lasts, np.int32)[found]
+        ends, written = starts + sizes, np.zeros(len(text) + 1, np.int64)
+        while (on := ends > starts).any():
+            ends, starts = ends[on], starts[on]
+            written[ends] = 1
+            ends = ends - self.sizes[lasts[ends - 1]]
+        ids = lasts[written[1:] > 0].tolist()
+        encoded: list[tuple[int, ...]] = [()] * len(words)
+        begin = 0
+        for (number, _), end in zip(words, np.cumsum(written)[np.cumsum(sizes)].tolist()):
+            encoded[number] = tuple(ids[begin:end])
+            begin = end
+        return encoded
 
     def _settled(self, state: int, lasts: list[int]) -> int:
         """The last place that the tokens of all open ways go through."""
@@ -128,22 +206,21 @@ class Transducer:
         ids.reverse()
         return ids
 
-    def encode(self, word: bytes) -> list[int]:
-        """Ids of a word's tokens. Those of a long word are written as soon as they are settled."""
-        ids, lasts = [], []
-        state = 0 if len(self.states) <= KEPT_STATES else self.restart()
+    def encode_long(self, word: bytes) -> tuple[int, ...]:
+        """Ids of a long word's tokens, which are written as soon as they are settled."""
+        ids, lasts, steps, state = [], [], {}, 0
         for at in range(0, len(word), STEPS_AHEAD):
             if at:
                 settled = self._settled(state, lasts)
                 ids += self._back(lasts, settled)
                 del lasts[:settled]
-                if len(self.states) > KEPT_STATES:
-                    state = self.restart(self.states[state])
-            steps, last_of = self.steps, self.lasts
+            if len(self.states) > KEPT_STATES:
+                state, steps = self.restart(self.states[state]), {}
             for byte in word[at : at + STEPS_AHEAD]:
-                state = steps.get(state << 8 | byte) or self._step(state, byte)
-                lasts.append(last_of[state])
-        return ids + self._back(lasts, len(lasts))
+                key = state << 8 | byte
+                state = steps.get(key) or steps.setdefault(key, self.step(state, byte))
+                lasts.append(self.lasts[state])
+        return (*ids, *self._back(lasts, len(lasts)))
 
 
 class StreamingDecoder:
@@ -194,16 +271,36 @@ class ByteBpe:
         self.ranks = read_ranks(content)
         self.transducer = Transducer(self.ranks)
         self.words = regex.compile(SPLIT).findall
-        self.word_ids = lru_cache(KEPT_WORDS)(self._word_ids)
-        self.decoder = StreamingDecoder({i: t for t, i in self.ranks.items()})
-
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        data = word.encode()
-        known = self.ranks.get(data)  # a word that is a token stays whole
-        return (known,) if known is not None else tuple(self.transducer.encode(data))
+        # words that are tokens stay whole, and stay known; of the others the oldest go
+        self.known = {t.decode(): (i,) for t, i in self.ranks.items() if t.decode("utf-8", "ignore").encode() == t}
+        self.others: deque[str] = deque()
+        self.decoder = StreamingDecoder(self.transducer.tokens)
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the new ones of these words."""
+        fresh = [w for w in words if w not in self.known]
+        self.others.extend(fresh)
+        for _ in range(len(self.others) - len(fresh) - KEPT_WORDS):
+            old = self.others.popleft()
+            if old in words:
+                self.others.append(old)
+            else:
+                del self.known[old]
+        data = [w.encode() for w in fresh]
+        for word, ids in zip(fresh, self.transducer.encode_words([d if len(d) <= LONG_WORD else b"" for d in data])):
+            self.known[word] = ids or self.transducer.encode_long(word.encode())
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """Token ids of each text, some texts at a time."""
+        texts = iter(texts)
+        while some := list(islice(texts, TEXTS_AT_ONCE)):
+            split = [self.words(t) if t else [] for t in some]
+            self._learn(set().union(*split))
+            for words in split:
+                yield list(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.word_ids, self.words(text))))
+        return next(self.encode_all([text]))
 
     def decode(self, ids: Iterable[int]) -> str:
         return self.decoder.feed(ids) + self.decoder.finish()
@@ -229,7 +326,7 @@ def encode(spark: SparkSession, rank_file: str, text: Column) -> Column:
         for texts in batches:
             for at in range(0, len(texts), 500):  # ids take more room than their texts
                 some = texts.iloc[at : at + 500]
-                yield pd.Series([np.array(coder.encode(t) if t else [], np.int32) for t in some], dtype="object")
+                yield pd.Series([np.array(ids, np.int32) for ids in coder.encode_all(some)], dtype="object")
 
     return ids(text)
 
@@ -262,8 +359,7 @@ def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
         decimals = {i: str(i) for i in coder.ranks.values()}.__getitem__
         for texts in batches:
             rows = []
-            for t in texts:
-                ids = coder.encode(t) if t else []
+            for ids in coder.encode_all(texts):
                 listed = ",".join(map(decimals, ids)).encode()
                 decoded = coder.decode(ids).encode()
                 rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
