@@ -104,6 +104,7 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {i: t for t, i in ranks.items()}
+        self.same = {i: i for i in self.tokens}  # one object for each id, which later lookups find faster
         self.compatible = Compatible(ranks, _bytes_of)
         self.nothing = max(self.tokens) + 1  # the token before the first
         self.sizes = np.array([len(self.tokens.get(i, b"")) for i in range(self.nothing + 1)], np.int32)
@@ -180,7 +181,7 @@ class Transducer:
             ends, starts = ends[on], starts[on]
             written[ends] = 1
             ends = ends - self.sizes[lasts[ends - 1]]
-        ids = lasts[written[1:] > 0].tolist()
+        ids = list(map(self.same.__getitem__, lasts[written[1:] > 0].tolist()))
         encoded: list[tuple[int, ...]] = [()] * len(words)
         begin = 0
         for (number, _), end in zip(words, np.cumsum(written)[np.cumsum(sizes)].tolist()):
