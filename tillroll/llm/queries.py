@@ -15,6 +15,7 @@ from tillroll.llm import (
     personal_data,
     quality,
     secret_scan,
+    shards,
     token_counts,
     url_rules,
 )
@@ -88,3 +89,8 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of the benchmark in every document."""
     return contamination.contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document, of 24 that follow each other and are equally large."""
+    return shards.shard_report(read_table(spark, tables_dir, "documents"), 24)
