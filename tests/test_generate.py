@@ -63,15 +63,37 @@ def test_load_stores_every_row_and_resume(spark, scratch, catalog):
     assert full.count() == 1501 and full.select("sale_id").distinct().count() == 1501
     # A stopped attempt: batches 0 and 1 committed, half of batch 2 written.
     stopped = f"{scratch}/stopped"
-    generate.load_staging_batches(spark, catalog, stopped, 1501, seed=3, batch_size=500, batches=[0, 1])
+    generate.load_staging_batches(spark, catalog, stopped, 1501, seed=3, batch_size=500, batches=range(2))
     (generate.generate_sales(spark, catalog, 1501, seed=3, first_id=1001, last_id=1250)
      .withColumn("loaded_at", F.current_timestamp())
      .withColumn("load_batch", generate.batch_of(F.col("sale_id"), 500))
      .write.mode("append").partitionBy("load_batch").parquet(stopped))
     before = {r.sale_id: r for r in generate.read_generated_staging(spark, stopped).collect()}
-    assert generate.resume_staging_load(spark, catalog, stopped, 1501, seed=3, batch_size=500) == [2, 3]
-    assert generate.resume_staging_load(spark, catalog, stopped, 1501, seed=3, batch_size=500) == []
+    assert sorted(r[0] for r in generate.missing_batches(spark, stopped, 1501, 500).collect()) == [2, 3]
+    generate.resume_staging_load(spark, catalog, stopped, 1501, seed=3, batch_size=500)
+    assert generate.missing_batches(spark, stopped, 1501, 500).isEmpty()
+    generate.resume_staging_load(spark, catalog, stopped, 1501, seed=3, batch_size=500)
     after = generate.read_generated_staging(spark, stopped)
     assert sorted(after.drop("loaded_at").collect()) == sorted(full.collect())
     kept = {r.sale_id: r for r in after.filter(F.col("sale_id") <= 1000).collect()}
     assert all(kept[i] == before[i] for i in range(1, 1001))
+
+
+def test_a_stopped_load_keeps_its_finished_batches(spark, scratch):
+    # The load is made to stop in its last batch.
+    staging = f"{scratch}/staging"
+    catalog = generate.generate_products(spark, 10, seed=42)
+    full = generate.generate_sales(spark, catalog, 4000, seed=5)
+    last = full.agg(F.max("sale_id")).first()[0]
+    batch = 200
+    ids = spark.range(0, last // batch, numPartitions=last // batch).withColumnRenamed("id", "load_batch")
+    rows = generate._batch_sales(ids, catalog, last, 5, batch)
+    stop = F.when(F.col("sale_id") == 3_900, F.raise_error(F.lit("made-up stop"))).otherwise(F.col("sale_id"))
+    writer = generate._appended(rows.withColumn("sale_id", stop))
+    with pytest.raises(Exception, match="made-up stop"):
+        writer.parquet(staging)
+    missing = {r[0] for r in generate.missing_batches(spark, staging, last, batch).collect()}
+    assert 19 in missing and len(missing) < 20
+    generate.resume_staging_load(spark, catalog, staging, last, seed=5, batch_size=batch)
+    assert generate.read_generated_staging(spark, staging).drop("loaded_at").exceptAll(full).isEmpty()
+    assert generate.read_generated_staging(spark, staging).count() == last

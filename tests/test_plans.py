@@ -10,16 +10,33 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_clean_summary_is_jvm_only_and_reuses_the_dedup_shuffle(spark, sf0001):
+def _staging_steps(plan: str) -> tuple[int, int, int]:
+    """Scans, shuffles and sorts of the plan that ran."""
+    final = plan.split("== Initial Plan ==")[0]
+    return final.count("FileScan parquet"), final.count("Exchange hashpartitioning("), final.count(" Sort [")
+
+
+def test_cleaning_moves_and_sorts_staging_once(spark, sf0001):
+    assert _staging_steps(_plan(cleaning.repair_input(tables.staging(spark, sf0001)))) == (1, 1, 1)
+
+
+def test_clean_summary_is_jvm_only_and_finds_its_rows_once(spark, sf0001):
     plan = _plan(weekly.clean_summary_lazy(spark, sf0001))
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
-        assert python_node not in plan
-    assert "ReusedExchange" in plan
+    assert "Python" not in plan and "MapInPandas" not in plan
     assert "BroadcastExchange" in plan
-    # The staging rows are shuffled once, on sale_id; the mean-price branch reuses it.
-    final = plan.split("== Initial Plan ==")[0]
-    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning(" in line and "Reused" not in line]
-    assert sum("hashpartitioning(sale_id" in line for line in shuffles) == 1
+    # the mean price and the repair both read the stored rows, which need no sale_id any more
+    assert "sales_temp" not in plan and "hashpartitioning(sale_id" not in plan and " Sort [" not in plan
+
+
+def test_key_check_shuffles_only_hashes(spark, sf0001):
+    plan = _plan(checks.unique_key_violations(tables.staging(spark, sf0001)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_load_profile_shuffles_staging_once(spark, sf0001):
+    plan = _plan(checks.load_batch_profile(tables.staging(spark, sf0001))).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning(") == 2
+    assert plan.count("Exchange hashpartitioning(loaded_at") == 1  # a few counts per batch
 
 
 def test_narrow_check_reads_only_its_columns(spark, sf0001):

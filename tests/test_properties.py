@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -11,7 +11,10 @@ from rows import LATER, LOAD, staging_df
 from tillroll.functions import average_one_decimal
 from tillroll.operators import cleaning, summary
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+# each example is a Spark job, so failing ones aren't made smaller
+SETTINGS = settings(
+    max_examples=12, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.reuse, Phase.generate]
+)
 
 sale = st.tuples(
     st.integers(1, 30),
@@ -59,7 +62,7 @@ def test_later_load_wins_and_totals_add_up(spark, rows, data):
         assert (got.customer_id, got.product_id, got.quantity, got.sale_date, got.region) == (r[1], r[2], r[3], r[4], r[6])
     out = summary.sales_summary(clean)
     totals = out.agg(F.sum("count_sales"), F.sum("sum_sales")).collect()[0]
-    assert totals[0] == len(latest)
+    assert (totals[0] or 0) == len(latest)
     assert totals[1] == clean.agg(F.sum(F.col("sale_amount").cast("long"))).collect()[0][0]
 
 

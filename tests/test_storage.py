@@ -189,3 +189,54 @@ def test_catalog_table_follows_committed_versions(spark, scratch):
     storage.publish_to_catalog(spark, table, "weekly_summary_test")
     assert tables.read_catalog_table(spark, "weekly_summary_test", schemas.SUMMARY).count() == 2
     spark.sql("DROP TABLE weekly_summary_test")
+
+
+def test_conformed_week_publishes_what_the_history_can_hold(spark, sf0001, scratch):
+    from tillroll.sources import tables
+
+    history, checked = f"{scratch}/history", f"{scratch}/checked"
+    storage.import_history(spark, tables.history(spark, sf0001), history)
+    before = storage.read_history_store(spark, history)
+    staging = tables.staging(spark, sf0001)
+    rejected, accepted = weekly.conformed_job(spark, staging, checked)
+    clean = cleaning.clean_sales(staging)
+    assert rejected.exceptAll(clean).isEmpty() and rejected.count() + accepted.count() == clean.count()
+    assert {r[0] for r in accepted.select("region").distinct().collect()} == {"North", "South", "East", "West"}
+    earlier = before.selectExpr("product_id", "region", "bigint(count_sales)", "bigint(sum_sales)", "average_sale_amount", "insert_date").collect()
+    weekly.publish_conformed(spark, staging, f"{scratch}/again", history, dt.date(2024, 8, 6))
+    stored = storage.read_history_store(spark, history)
+    assert dict(stored.dtypes)["count_sales"] == dict(stored.dtypes)["sum_sales"] == "bigint"
+    assert sorted(stored.where("insert_date < '2024-08-06'").collect()) == sorted(earlier)
+    new = stored.where("insert_date = '2024-08-06'")
+    assert new.agg(F.sum("count_sales")).first()[0] == accepted.count()
+
+
+def test_regions_are_told_by_their_letters(spark):
+    names = ["North", " north ", "SOUTH", "eAsT", "West", "wеst", "Nort", "", None, "\tEast", "North South"]  # one has a Cyrillic letter
+    rows = spark.createDataFrame([(n,) for n in names], "region string")
+    found = [r[0] for r in rows.select(summary.standard_region()).collect()]
+    assert found == ["North", "North", "South", "East", "West", None, None, None, None, None, None]
+
+
+def test_wide_history_holds_large_weeks(spark, scratch):
+    history = f"{scratch}/history"
+    weekly.publish_job(spark, _summary_rows(spark), history, dt.date(2024, 8, 6))
+    storage.widen_history(spark, history)
+    version = storage.current_version(spark, history)
+    storage.widen_history(spark, history)
+    assert storage.current_version(spark, history) == version
+    large = _summary_rows(spark).withColumn("sum_sales", F.lit(1 << 40))
+    storage.append_history(weekly.snapshot_of(large, dt.date(2024, 8, 13)), history)
+    sums = storage.read_history_store(spark, history).groupBy("insert_date").agg(F.max("sum_sales")).collect()
+    assert sorted(map(tuple, sums)) == [(dt.date(2024, 8, 6), 30), (dt.date(2024, 8, 13), 1 << 40)]
+
+
+def test_only_versions_in_use_are_needed(spark, scratch):
+    table = f"{scratch}/t"
+    rows = spark.range(10).withColumn("part", F.col("id") % 2)
+    storage.replace_partitions(rows, table, "part")
+    storage.replace_partitions(rows.where("part = 1"), table, "part")
+    assert storage.unused_versions(spark, table) == []
+    storage.replace_partitions(rows.where("part = 1"), table, "part")
+    assert [v.split("/")[-1] for v in storage.unused_versions(spark, table)] == storage.committed_versions(spark, table)[1:2]
+    assert set(storage.current_folders(spark, table)) == {"part=0", "part=1"}

@@ -10,6 +10,7 @@ from tillroll.functions.columns import (
     region_length,
     round_half_away,
     round_half_even,
+    row_hash,
     saturating_int,
     store_int,
     unit_price,
@@ -26,6 +27,7 @@ __all__ = [
     "region_length",
     "round_half_away",
     "round_half_even",
+    "row_hash",
     "saturating_int",
     "store_int",
     "unit_price",

@@ -91,6 +91,12 @@ def utc_date(ts="loaded_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
 
 
+def row_hash(columns) -> Column:
+    """A 64-bit hash of a row's columns. Hashing skips NULLs, so where they stand is hashed too."""
+    nulls = F.concat(*[F.when(_col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.xxhash64(*[_col(c) for c in columns], nulls)
+
+
 def null_safe_key(*cols) -> Column:
     """A struct of the given columns; equal structs mean the rows are equal with NULLs equal."""
     return F.struct(*[_col(c) for c in cols])

@@ -10,13 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll import schemas
-from tillroll.functions import in_int32, region_length, unit_price, utc_date
+from tillroll.functions import in_int32, region_length, row_hash, unit_price, utc_date
 from tillroll.operators.cleaning import PRICE_LIMIT, REGION_MAX_LENGTH
+from tillroll.operators.summary import REGIONS
+from tillroll.workspace import stored
 
-# The four regions a sale may be booked in, spelled exactly.
-REGIONS = ["North", "South", "East", "West"]
 PERIOD_START = dt.date(2023, 1, 1)
 PERIOD_END = dt.date(2024, 7, 31)
 
@@ -24,14 +25,16 @@ PERIOD_END = dt.date(2024, 7, 31)
 def unique_key_violations(staging: DataFrame, key: str = "sale_id") -> DataFrame:
     """Keys naming two or more different seven-column rows (loaded_at ignored).
 
-    Two aggregates: distinct versions per key, which combines map-side, then one row per key.
+    A key has different rows if its least and greatest row hash differ. Those two combine before
+    they are shuffled, and only the rows of the few keys found are then counted in full.
     """
-    versions = staging.groupBy(*schemas.SALE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        versions.groupBy(key)
-        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .filter(F.col("n_versions") > 1)
-    )
+    columns = schemas.SALE_COLUMNS
+    hashes = staging.select(key, row_hash(columns).alias("_hash"))
+    different = hashes.groupBy(key).agg(F.min("_hash").alias("_low"), F.max("_hash").alias("_high")).where("_low < _high")
+    keys = stored(different.select(F.col(key).alias("_key")), "conflicting_keys")
+    rows = staging.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    versions = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy(key).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
 
 
 def not_null_violations(
@@ -99,6 +102,39 @@ def duplicate_sales(staging: DataFrame) -> DataFrame:
     )
 
 
+def load_batch_profile(staging: DataFrame) -> DataFrame:
+    """What each load batch (rows of one ``loaded_at``) brought: rows, sales not seen in earlier
+    batches, rows that repeat earlier ones, and sales sent again with changes.
+
+    Staging is shuffled once, by sale_id. When a sale and when a whole row was first loaded is
+    found there; only a few counts per batch move after that.
+    """
+    copies = staging.repartition("sale_id").groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    same_row = Window.partitionBy(*schemas.SALE_COLUMNS)
+    fresh = F.col("loaded_at") == F.min("loaded_at").over(same_row)
+    per_sale = (
+        copies.withColumn("fresh", fresh)
+        .groupBy("sale_id", "loaded_at")
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.sum(F.when(~F.col("fresh"), F.col("copies")).otherwise(0)).alias("repeats"),
+            F.max("fresh").alias("fresh"),
+            F.min("sale_date").alias("first_date"),
+            F.max("sale_date").alias("last_date"),
+        )
+        .withColumn("new", F.col("loaded_at") == F.min("loaded_at").over(Window.partitionBy("sale_id")))
+    )
+    known = F.col("sale_id").isNotNull()
+    return per_sale.groupBy("loaded_at").agg(
+        F.sum("rows").alias("n_rows"),
+        F.count_if(known & F.col("new")).alias("n_new_ids"),
+        F.sum("repeats").alias("n_repeats"),
+        F.count_if(known & ~F.col("new") & F.col("fresh")).alias("n_changed"),
+        F.min("first_date").alias("min_sale_date"),
+        F.max("last_date").alias("max_sale_date"),
+    )
+
+
 def orphan_product_sales(staging: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of product ids missing from the catalog, one row per unknown id.
 

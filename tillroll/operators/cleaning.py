@@ -14,8 +14,8 @@ The rules, applied to the staging rows:
    inliers ``m`` is NULL and such amounts become or stay NULL.
 6. A ``sale_id`` that still has two rows is a conflict; writing jobs refuse to write.
 
-Plan shape: steps 2, 3 and 6 share one shuffle on ``sale_id``. ``m`` is a one-row aggregate
-over the same rows (Spark reuses the exchange), joined back by broadcast.
+Plan shape: steps 2, 3 and 6 share one shuffle on ``sale_id`` and one sort. The rows they leave are
+stored once, for ``m`` (a one-row aggregate, joined back by broadcast) and for the repair.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll import schemas
-from tillroll.functions import region_length, round_half_away, saturating_int, unit_price
+from tillroll.functions import region_length, round_half_away, row_hash, saturating_int, unit_price
+from tillroll.workspace import stored
 
 PRICE_LIMIT = 1000.0
 REGION_MAX_LENGTH = 5
@@ -44,16 +45,22 @@ def latest_versions(staging: DataFrame) -> DataFrame:
     """The distinct rows of each sale_id at its latest ``loaded_at``, and ``conflict``.
 
     Rows equal in the seven sale columns are one; rows that differ all stay, and ``conflict``
-    is then true for each of them. ``rank`` keeps the latest load before anything else is
-    shuffled or collected, and the grouping and the count that follow reuse its partitioning
-    on sale_id, so staging moves once. Rows of one id can spill to disk; none are gathered
-    in an array.
+    is then true for each of them. One window over each sale's loads finds the latest and compares
+    the hashes of the rows that came with it. The grouping that follows reuses its partitioning on
+    sale_id, so staging moves and is sorted once. Rows of one id can spill to disk; none are
+    gathered in an array.
     """
     newest_first = Window.partitionBy("sale_id").orderBy(F.col("loaded_at").desc())
-    latest = staging.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1")
-    distinct = latest.groupBy(*schemas.SALE_COLUMNS).agg(F.max("loaded_at").alias("loaded_at"))
-    versions = F.count(F.lit(1)).over(Window.partitionBy("sale_id"))
-    return distinct.withColumn("conflict", versions > 1)
+    same_load = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    rows = staging.withColumn("_hash", row_hash(schemas.SALE_COLUMNS))
+    rows = rows.withColumns(
+        {
+            "_rank": F.rank().over(newest_first),
+            "_differ": F.min("_hash").over(same_load) < F.max("_hash").over(same_load),
+        }
+    )
+    latest = rows.filter("_rank = 1").groupBy(*schemas.SALE_COLUMNS)
+    return latest.agg(F.max("loaded_at").alias("loaded_at"), F.max("_differ").alias("conflict"))
 
 
 def repair_input(staging: DataFrame, max_length: int = REGION_MAX_LENGTH) -> DataFrame:
@@ -74,7 +81,11 @@ def price_stats(rows: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
 
 
 def with_mean_price(rows: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
-    """Attach the global mean inlier price as column ``_m`` (a one-row broadcast join)."""
+    """Attach the global mean inlier price as column ``_m`` (a one-row broadcast join).
+
+    The rows are stored first, so that finding them isn't done twice.
+    """
+    rows = stored(rows, "kept_sales")
     stats = price_stats(rows, limit).select(
         F.col("mean_price").alias("_m"), F.col("n_conflicts").alias("_n_conflicts")
     )
@@ -135,6 +146,15 @@ def clean_sales(
     return repair(rows, F.col("_m"), limit)
 
 
+def kept_sales(staging: DataFrame, max_length: int = REGION_MAX_LENGTH) -> DataFrame:
+    """The rows of the clean table without their amounts, for questions that don't need them.
+
+    Skips the mean price. Evaluating it fails on a conflicting sale_id, as the cleaning does.
+    """
+    rows = repair_input(staging, max_length).filter(conflict_guard())
+    return rows.select(*[c for c in schemas.SALE_COLUMNS if c != "sale_amount"])
+
+
 def repair_details(staging: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
     """Repair input rows with ``reason`` ('outlier', 'missing' or NULL), ``old_amount``,
     ``new_amount`` and ``_after_outlier_step`` (the amount before NULLs are imputed)."""

@@ -8,10 +8,13 @@ ranking, a top-k that Spark runs as per-partition top-k plus one small merge.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.operators.checks import PERIOD_END, PERIOD_START
 from tillroll.operators.summary import sales_measures
 
 
@@ -156,3 +159,76 @@ def product_revenue_share(sales: DataFrame) -> DataFrame:
 def group_totals(sales: DataFrame, keys) -> DataFrame:
     """Count, sum and count of non-NULL amounts per key; used by derived reports."""
     return sales.groupBy(*keys).agg(*sales_measures())
+
+
+def daily_product_demand(
+    sales: DataFrame, products: DataFrame, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END, days: int = 28
+) -> DataFrame:
+    """Units sold per catalog product and day of the period, without gaps, and their running total
+    over ``days`` days.
+
+    Sales are summed before they meet the calendar, so a product that carries a tenth of all sales
+    is one row a day like any other.
+    """
+    sold = sales.groupBy("product_id", "sale_date").agg(F.sum(F.col("quantity").cast("long")).alias("_sold"))
+    grid = products.select("product_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("sale_date"))
+    daily = grid.join(sold, ["product_id", "sale_date"], "left")
+    recent = Window.partitionBy("product_id").orderBy("sale_date").rowsBetween(1 - days, 0)
+    daily = daily.select("product_id", "sale_date", F.coalesce("_sold", F.lit(0)).alias("units"))
+    return daily.withColumn(f"units_{days}_days", F.sum("units").over(recent))
+
+
+def revenue_at_catalog_prices(details: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per product and region as published, and as it would be with catalog prices.
+
+    ``details`` are the clean sales with the reason of their repair (``cleaning.repair_details``).
+    A repaired sale of a known product gets the catalog price times its quantity instead of the
+    mean price.
+    """
+    priced = details.join(products, "product_id", "left")
+    restated = F.col("reason").isNotNull() & F.col("product_price").isNotNull() & (F.col("quantity") > 0)
+    at_catalog = F.round(F.col("product_price") * F.col("quantity").cast("double"), 0).cast("long")
+    amount = F.col("new_amount").cast("long")
+    return (
+        priced.groupBy("product_id", "region")
+        .agg(
+            F.count(F.lit(1)).alias("count_sales"),
+            F.count_if(restated).alias("n_restated"),
+            F.sum(amount).alias("sum_sales"),
+            F.sum(F.when(restated, at_catalog).otherwise(amount)).alias("restated_sum"),
+        )
+        .withColumn("sum_change", F.col("restated_sum") - F.col("sum_sales"))
+    )
+
+
+def recover_prices(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The unit price that most recorded sales of each product agree with.
+
+    A sale's rounded amount allows a range of prices. Going up through all range ends of a product,
+    the number of open ranges tells how many sales a price agrees with; the lowest stretch with the
+    most of them is the answer. Ends are counted before the shuffle, and a product has few
+    different ones.
+    """
+    sold = rows.where((F.col("quantity") > 0) & (F.col("sale_amount") > 0) & F.col("product_id").isNotNull())
+    amount, quantity = F.col("sale_amount").cast("double"), F.col("quantity").cast("double")
+    begin = F.struct(((amount - 0.5) / quantity).alias("price"), F.lit(1).alias("change"))
+    end = F.struct(((amount + 0.5) / quantity).alias("price"), F.lit(-1).alias("change"))
+    ends = sold.select("product_id", F.inline(F.array(begin, end)))
+    ends = ends.groupBy("product_id", "price").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
+    upwards = Window.partitionBy("product_id").orderBy("price")
+    whole = Window.partitionBy("product_id")
+    agreeing = ends.withColumn("agreeing", F.sum("change").over(upwards))
+    best = agreeing.withColumn("most", F.max("agreeing").over(whole))
+    low = F.min(F.when(F.col("agreeing") == F.col("most"), F.col("price"))).over(whole)
+    found = best.withColumn("price_low", low)
+    after = (F.col("price") > F.col("price_low")) & (F.col("agreeing") < F.col("most"))
+    return (
+        found.groupBy("product_id")
+        .agg(
+            F.sum("begun").alias("n_sales"),
+            F.max("most").alias("n_agreeing"),
+            F.min("price_low").alias("price_low"),
+            F.min(F.when(after, F.col("price"))).alias("price_high"),
+        )
+        .join(products.withColumnRenamed("product_price", "catalog_price"), "product_id", "left")
+    )

@@ -8,13 +8,26 @@ aggregate, rounded once (see ``average_one_decimal``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import average_one_decimal
 
 GROUP_KEYS = ["product_id", "region"]
 
+# The four regions a sale may be booked in.
+REGIONS = ["North", "South", "East", "West"]
+
+
+def standard_region(region="region") -> Column:
+    """The one of the four regions that is meant, whatever the case of A-Z and the spaces around it;
+    NULL for anything else."""
+    folded = F.translate(F.trim(region), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = F.lit(None).cast("string")
+    for name in REGIONS:
+        found = F.when(folded == name.lower(), name).otherwise(found)
+    return found
+
 
 def sales_measures():
     """Aggregate expressions: count of rows, 64-bit sum and count of non-NULL amounts."""

@@ -37,6 +37,10 @@ def duplicate_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.duplicate_sales(tables.staging(spark, tables_dir))
 
 
+def load_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.load_batch_profile(tables.staging(spark, tables_dir))
+
+
 def orphan_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.orphan_product_sales(tables.staging(spark, tables_dir), tables.products(spark, tables_dir))
 

@@ -3,8 +3,8 @@
 The current-state table is partitioned by ``id_bucket``: consecutive runs of ``bucket_width``
 sale ids share a bucket, spread over ``num_buckets`` buckets. A new load mostly carries new,
 consecutive ids, and re-sends touch a few older buckets, so merging a batch writes only the
-buckets it touches. They form a new version, which counts once it is committed; a bucket's rows
-are those of the newest version that has it. A stopped merge thus changes nothing.
+buckets it touches. They form a new version, whose commit names the current folder of every bucket.
+A stopped merge thus changes nothing, and the next one reads a single record.
 """
 
 from __future__ import annotations
@@ -26,12 +26,8 @@ def id_bucket(sale_id: Column, bucket_width: int = BUCKET_WIDTH, num_buckets: in
 
 
 def current_buckets(spark: SparkSession, current_table: str) -> dict[str, str]:
-    """Partition name and newest committed folder of every bucket (``NUM_BUCKETS`` at most)."""
-    folders = {}
-    for version in storage.committed_versions(spark, current_table):
-        path = f"{current_table.rstrip('/')}/{version}"
-        folders |= {n: f"{path}/{n}" for n in storage._Fs(spark, path).children() if n.startswith("id_bucket=")}
-    return folders
+    """Partition name and current folder of every bucket (``NUM_BUCKETS`` at most)."""
+    return storage.current_folders(spark, current_table)
 
 
 def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -58,7 +54,7 @@ def upsert_batches(spark: SparkSession, staging: DataFrame, current_table: str)
     else:
         merged = merge.merge_all(incoming)
     rows = merged.withColumn("id_bucket", id_bucket(F.col("sale_id")))
-    storage.replace_table(rows, current_table, partition_by=["id_bucket"])
+    storage.replace_partitions(rows, current_table, "id_bucket")
     return read_current(spark, current_table)
 
 

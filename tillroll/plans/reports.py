@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, reports, summary
+from tillroll.operators import cleaning, customers, reports, summary
 from tillroll.sources import tables
 
 
@@ -12,6 +12,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_sales(tables.staging(spark, tables_dir))
 
 
+def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.kept_sales(tables.staging(spark, tables_dir))
+
+
 def region_and_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.region_and_product_totals(_clean(spark, tables_dir))
 
@@ -62,3 +66,29 @@ def clean_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outliers_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.outliers_by_product(tables.staging(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.products_bought_together(_kept(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.cohort_retention(_kept(spark, tables_dir))
+
+
+def daily_active_customers(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Sales that conflict don't stop this one: which of them is right changes few days."""
+    return customers.daily_active_customers(cleaning.repair_input(tables.staging(spark, tables_dir)), days)
+
+
+def daily_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_product_demand(_kept(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def revenue_at_catalog_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    details = cleaning.repair_details(tables.staging(spark, tables_dir)).filter(cleaning.conflict_guard())
+    return reports.revenue_at_catalog_prices(details, tables.products(spark, tables_dir))
+
+
+def recover_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.recover_prices(cleaning.repair_input(tables.staging(spark, tables_dir)), tables.products(spark, tables_dir))

@@ -20,12 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tillroll import schemas
 from tillroll.functions import floor_at_minimum, round_half_even, store_int
+from tillroll.workspace import stored
 
 # Generator settings: customers drawn from, price and quantity rates and floors, date range.
 NUM_CUSTOMERS = 100_000
@@ -38,6 +40,9 @@ LAST_DATE = dt.date(2024, 7, 31)
 REGIONS = ["North", "South", "East", "West"]
 BATCH_SIZE = 100_000
 
+#: Tasks of one load at most; beyond that a task writes several batches.
+MAX_TASKS = 50_000
+
 
 def uniform(seed: int, tag: str, row_id: Column) -> Column:
     """A uniform double in [0, 1) fixed by seed, tag and row id."""
@@ -67,28 +72,18 @@ def _indexed_catalog(products: DataFrame) -> DataFrame:
     )
 
 
-def generate_sales(
-    spark: SparkSession,
-    products: DataFrame,
-    num_sales: int,
-    seed: int = 42,
-    first_id: int = 1,
-    last_id: int | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Sales ``first_id..last_id`` (default 1..N) priced from ``products``, seven columns.
+def draw_sales(ids: DataFrame, products: DataFrame, seed: int) -> DataFrame:
+    """``ids`` (``sale_id`` and any other columns) with the six other sale columns.
 
     The catalog is numbered once and joined on a drawn index. Spark broadcasts it when it
     is under the broadcast threshold and shuffles otherwise, so a large catalog also works.
     """
-    last_id = num_sales if last_id is None else last_id
     catalog = _indexed_catalog(products.select("product_id", "product_price"))
     n_products = catalog.agg(F.count(F.lit(1)).alias("_p"))
-    ids = spark.range(first_id, last_id + 1, numPartitions=num_partitions).withColumnRenamed("id", "sale_id")
     sid = F.col("sale_id")
     days = (LAST_DATE - FIRST_DATE).days + 1
     drawn = ids.crossJoin(F.broadcast(n_products)).select(
-        "sale_id",
+        *ids.columns,
         (F.floor(uniform(seed, "customer", sid) * NUM_CUSTOMERS) + 1).cast("long").alias("customer_id"),
         F.floor(uniform(seed, "product", sid) * F.col("_p")).cast("long").alias("_product_index"),
         floor_at_minimum(round_half_even(exponential(uniform(seed, "quantity", sid), QUANTITY_RATE)), MIN_QUANTITY)
@@ -100,16 +95,25 @@ def generate_sales(
             (F.floor(uniform(seed, "region", sid) * len(REGIONS)) + 1).cast("int"),
         ).alias("region"),
     )
-    priced = drawn.join(catalog, "_product_index")
-    return priced.select(
-        "sale_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "sale_date",
-        store_int(F.col("product_price") * F.col("quantity").cast("double")).alias("sale_amount"),
-        "region",
-    )
+    amount = store_int(F.col("product_price") * F.col("quantity").cast("double")).alias("sale_amount")
+    priced = drawn.join(catalog, "_product_index").select("*", amount)
+    others = [c for c in ids.columns if c != "sale_id"]
+    return priced.select(*schemas.SALE_COLUMNS, *others)
+
+
+def generate_sales(
+    spark: SparkSession,
+    products: DataFrame,
+    num_sales: int,
+    seed: int = 42,
+    first_id: int = 1,
+    last_id: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Sales ``first_id..last_id`` (default 1..N) priced from ``products``, seven columns."""
+    last_id = num_sales if last_id is None else last_id
+    ids = spark.range(first_id, last_id + 1, numPartitions=num_partitions).withColumnRenamed("id", "sale_id")
+    return draw_sales(ids, products, seed)
 
 
 def batch_of(sale_id: Column, batch_size: int = BATCH_SIZE) -> Column:
@@ -121,6 +125,20 @@ def _batches_needed(num_sales: int, batch_size: int) -> int:
     return (num_sales + batch_size - 1) // batch_size
 
 
+def _batch_sales(batches: DataFrame, products: DataFrame, num_sales: int, seed: int, batch_size: int) -> DataFrame:
+    """The staging rows of ``batches`` (``load_batch``), with ``loaded_at``."""
+    first = F.col("load_batch") * batch_size + 1
+    last = F.least(first + batch_size - 1, F.lit(num_sales))
+    ids = batches.select("load_batch", F.explode(F.sequence(first, last)).alias("sale_id"))
+    rows = draw_sales(ids, products, seed).withColumn("loaded_at", F.current_timestamp())
+    return rows.select(*schemas.STAGING.fieldNames(), "load_batch")
+
+
+def _appended(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds batches, each as soon as its task is done."""
+    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("load_batch")
+
+
 def load_staging_batches(
     spark: SparkSession,
     products: DataFrame,
@@ -129,51 +147,36 @@ def load_staging_batches(
     seed: int = 42,
     batch_size: int = BATCH_SIZE,
     batches=None,
-    batches_per_job: int = 1000,
 ) -> None:
     """Generate sales and store them at ``staging`` in committed load batches.
 
     Each load batch is one partition folder ``load_batch=k`` holding ids
-    ``k*batch_size+1 .. (k+1)*batch_size`` (the last batch may be shorter). Batches are
-    written with Spark's dynamic partition overwrite, up to ``batches_per_job`` per job, so
-    writing a batch again replaces it whole and a batch becomes visible only at job commit.
+    ``k*batch_size+1 .. (k+1)*batch_size`` (the last batch may be shorter). One Spark job writes all
+    batches that aren't stored yet, each by a task of its own, and a task's file appears when the
+    task commits. A load that is stopped midway therefore keeps every batch it has finished.
     Every row carries ``loaded_at``, the time its job started.
+
+    ``batches``: a range of batch numbers to load (default: all).
     """
-    total = _batches_needed(num_sales, batch_size)
-    todo = sorted(set(range(total) if batches is None else batches))
-    for start in range(0, len(todo), batches_per_job):
-        chunk = todo[start : start + batches_per_job]
-        if not chunk:
-            continue
-        # Consecutive batch numbers form one id range; others are generated per run of ids.
-        runs = []
-        run = [chunk[0], chunk[0]]
-        for b in chunk[1:]:
-            if b == run[1] + 1:
-                run[1] = b
-            else:
-                runs.append(run)
-                run = [b, b]
-        runs.append(run)
-        parts = []
-        for lo, hi in runs:
-            first_id = lo * batch_size + 1
-            last_id = min((hi + 1) * batch_size, num_sales)
-            # One range partition per batch, so each task writes about one batch folder.
-            parts.append(
-                generate_sales(spark, products, num_sales, seed, first_id, last_id, num_partitions=hi - lo + 1)
+    wanted = range(_batches_needed(num_sales, batch_size)) if batches is None else batches
+    tasks = min(max(1, len(wanted)), MAX_TASKS)
+    numbers = spark.range(wanted.start, wanted.stop, numPartitions=tasks).withColumnRenamed("id", "load_batch")
+    complete, partial = _stored_batches(spark, staging, num_sales, batch_size)
+    missing = numbers
+    if complete is not None:
+        missing = numbers.join(F.broadcast(complete), "load_batch", "left_anti")
+        # a batch with too few or too many rows was left by something else: it is replaced whole
+        broken = numbers.join(F.broadcast(partial), "load_batch", "left_semi")
+        missing = missing.join(F.broadcast(partial), "load_batch", "left_anti")
+        if not broken.isEmpty():
+            (
+                _batch_sales(broken, products, num_sales, seed, batch_size)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("load_batch")
+                .parquet(staging)
             )
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        (
-            rows.withColumn("loaded_at", F.current_timestamp())
-            .withColumn("load_batch", batch_of(F.col("sale_id"), batch_size))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_batch")
-            .parquet(staging)
-        )
+    _appended(_batch_sales(missing, products, num_sales, seed, batch_size)).parquet(staging)
 
 
 def reset_staging(spark: SparkSession, staging: str) -> None:
@@ -182,31 +185,24 @@ def reset_staging(spark: SparkSession, staging: str) -> None:
     empty.write.mode("overwrite").partitionBy("load_batch").parquet(staging)
 
 
-def stored_batch_sizes(spark: SparkSession, staging: str) -> DataFrame:
-    """Rows stored per load batch at ``staging`` (one small row per batch)."""
-    return spark.read.parquet(staging).groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_rows"))
+def _stored_batches(spark: SparkSession, staging: str, num_sales: int, batch_size: int):
+    """The batches stored at ``staging``: complete ones, and those with another number of rows than
+    they should have. Both None if nothing is stored. One small row per batch."""
+    from tillroll.sources.storage import _Fs
 
+    if not any(n.startswith("load_batch=") for n in _Fs(spark, staging).children()):
+        return None, None
+    types = T.StructType([*schemas.STAGING.fields, T.StructField("load_batch", T.LongType())])
+    sizes = stored(spark.read.schema(types).parquet(staging).groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_rows")), "batch_sizes")
+    expected = F.least(F.lit(batch_size), F.lit(num_sales) - F.col("load_batch") * batch_size)
+    return tuple(sizes.where(c).select("load_batch") for c in (F.col("n_rows") == expected, F.col("n_rows") != expected))
 
-def missing_batches(spark: SparkSession, staging: str, num_sales: int, batch_size: int = BATCH_SIZE) -> list[int]:
-    """Load batches absent from ``staging`` or holding fewer rows than they should.
 
-    Collects one row per batch (N / batch_size rows), never sales.
-    """
-    from tillroll.sources.storage import _Fs
-
-    total = _batches_needed(num_sales, batch_size)
-    stored = any(n.startswith("load_batch=") for n in _Fs(spark, staging).children())
-    sizes = (
-        {int(r["load_batch"]): int(r["n_rows"]) for r in stored_batch_sizes(spark, staging).collect()}
-        if stored
-        else {}
-    )
-    missing = []
-    for b in range(total):
-        expected = min(batch_size, num_sales - b * batch_size)
-        if sizes.get(b) != expected:
-            missing.append(b)
-    return missing
+def missing_batches(spark: SparkSession, staging: str, num_sales: int, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Load batches absent from ``staging`` or holding another number of rows than they should."""
+    numbers = spark.range(_batches_needed(num_sales, batch_size)).withColumnRenamed("id", "load_batch")
+    complete, _ = _stored_batches(spark, staging, num_sales, batch_size)
+    return numbers if complete is None else numbers.join(complete, "load_batch", "left_anti")
 
 
 def resume_staging_load(
@@ -216,16 +212,13 @@ def resume_staging_load(
     num_sales: int,
     seed: int = 42,
     batch_size: int = BATCH_SIZE,
-) -> list[int]:
-    """Finish a stopped load: regenerate only the missing or partial batches.
+) -> None:
+    """Finish a stopped load: generate only the missing and the broken batches, in one plan.
 
     Regenerated rows equal those an uninterrupted load stores, because every value is a
-    function of seed and sale id. Returns the batch numbers written.
+    function of seed and sale id. A complete load stays as it is.
     """
-    todo = missing_batches(spark, staging, num_sales, batch_size)
-    if todo:
-        load_staging_batches(spark, products, staging, num_sales, seed, batch_size, batches=todo)
-    return todo
+    load_staging_batches(spark, products, staging, num_sales, seed, batch_size)
 
 
 def read_generated_staging(spark: SparkSession, staging: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 Replaced tables (clean sales, the summary, a rewritten history) are kept as versions:
 each write goes to a new ``v-<time>-<id>`` folder under the table folder and becomes the
-current table only when a ``_COMMITTED`` marker is written after Spark's job commit.
+current table only when its ``_COMMITTED`` file is written after Spark's job commit. That file
+names the columns' types and all folders that make up the table from then on: the new one, and for
+a write that replaces only some partitions also the folders of earlier versions that hold the others.
 Readers take the newest committed version, so they see the previous complete table while
-a write runs or after one fails, and never a mix. Old versions stay until an operator
-removes them.
+a write runs or after one fails, and never a mix. Old versions stay until an operator removes
+those that ``unused_versions`` lists.
 
 The history is such a table too, partitioned by ``insert_date`` and ``publish_id``, the name of
 the publication that wrote a row. Appending adds files to the current version, and repeating a
@@ -17,6 +19,7 @@ row per product, region and week), so a new version costs little. One job writes
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 
@@ -50,8 +53,22 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path)]
 
-    def touch(self, p) -> None:
-        self.fs.create(p, True).close()
+    def write_text(self, p, text: str) -> None:
+        """Write a small file that appears whole: it gets its name only when it is complete."""
+        part = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_part-{uuid.uuid4().hex}")
+        out = self.fs.create(part, True)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+        self.fs.rename(part, p)
+
+    def read_text(self, p) -> str:
+        stream = self.fs.open(p)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def delete(self, p) -> None:
         self.fs.delete(p, True)
@@ -65,16 +82,51 @@ class TableWriteRefused(RuntimeError):
         self.rows = list(rows)
 
 
+def _version_names(spark: SparkSession, table: str) -> list[str]:
+    return sorted((n for n in _Fs(spark, table).children() if n.startswith(VERSION_PREFIX)), reverse=True)
+
+
+def _commit_record(spark: SparkSession, table: str, version: str) -> dict | None:
+    """``folders`` and ``schema`` that a version's commit names, or None if it was never committed."""
+    fs = _Fs(spark, f"{table.rstrip('/')}/{version}")
+    marker = fs.child(COMMIT_MARKER)
+    return json.loads(fs.read_text(marker)) if fs.exists(marker) else None
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Committed version folder names of a replaced table, oldest first."""
-    fs = _Fs(spark, table)
-    names = sorted(n for n in fs.children() if n.startswith(VERSION_PREFIX))
-    return [n for n in names if fs.exists(_Fs(spark, f"{table.rstrip('/')}/{n}").child(COMMIT_MARKER))]
+    return [n for n in reversed(_version_names(spark, table)) if _commit_record(spark, table, n) is not None]
+
+
+def _current_record(spark: SparkSession, table: str) -> dict | None:
+    """The newest commit. Reads one record, however many versions there are."""
+    records = (_commit_record(spark, table, v) for v in _version_names(spark, table))
+    return next((r for r in records if r is not None), None)
+
+
+def current_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The folders that make up the table now, by the partition they hold ("" for a whole table)."""
+    record = _current_record(spark, table)
+    return {part: f"{table.rstrip('/')}/{folder}" for part, folder in record["folders"].items()} if record else {}
+
+
+def current_schema(spark: SparkSession, table: str) -> T.StructType:
+    """The types that the table's columns are stored with."""
+    return T.StructType.fromJson(_current_record(spark, table)["schema"])
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
-    versions = committed_versions(spark, table)
-    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
+    """The folder of a table that is always replaced as a whole."""
+    return current_folders(spark, table).get("")
+
+
+def unused_versions(spark: SparkSession, table: str) -> list[str]:
+    """Version folders that the current table no longer needs, and those of stopped writes.
+
+    Don't remove them while a job reads or writes the table.
+    """
+    needed = {f.removeprefix(f"{table.rstrip('/')}/").split("/")[0] for f in current_folders(spark, table).values()}
+    return [f"{table.rstrip('/')}/{n}" for n in reversed(_version_names(spark, table)) if n not in needed]
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -82,25 +134,18 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType | None = No
     path = current_version(spark, table)
     if path is None:
         raise FileNotFoundError(f"no committed version of table {table}")
-    df = spark.read.parquet(path)
+    df = spark.read.schema(current_schema(spark, table)).parquet(path)
     return schemas.conform(df, schema) if schema is not None else df
 
 
-def replace_table(
-    df: DataFrame, table: str, schema: T.StructType | None = None, partition_by: list[str] | None = None
-) -> str:
-    """Write ``df`` as the new current version of ``table``; returns the version path.
-
-    ``partition_by`` lays the version out in partition folders. If the write fails, the
-    partial folder this call created is removed and the previous version stays current.
-    """
+def _write_version(df: DataFrame, table: str, partition_by: list[str] | None) -> str:
+    """Write ``df`` to a new version folder, not yet committed; returns its name."""
     spark = df.sparkSession
     name = f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     path = f"{table.rstrip('/')}/{name}"
-    out = schemas.conform(df, schema) if schema is not None else df
     fs = _Fs(spark, path)
     try:
-        writer = out.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -108,8 +153,36 @@ def replace_table(
         if fs.exists():
             fs.delete(fs.path)
         raise
-    fs.touch(fs.child(COMMIT_MARKER))
-    return path
+    return name
+
+
+def _commit(df: DataFrame, table: str, version: str, folders: dict[str, str]) -> None:
+    fs = _Fs(df.sparkSession, f"{table.rstrip('/')}/{version}")
+    fs.write_text(fs.child(COMMIT_MARKER), json.dumps({"folders": folders, "schema": df.schema.jsonValue()}))
+
+
+def replace_table(
+    df: DataFrame, table: str, schema: T.StructType | None = None, partition_by: list[str] | None = None
+) -> str:
+    """Write ``df`` as the new current version of ``table``; returns the version path.
+
+    ``partition_by`` lays the version out in partition folders. If the write fails, the
+    partial folder this call created is removed and the previous version stays current.
+    """
+    df = schemas.conform(df, schema) if schema is not None else df
+    version = _write_version(df, table, partition_by)
+    _commit(df, table, version, {"": version})
+    return f"{table.rstrip('/')}/{version}"
+
+
+def replace_partitions(df: DataFrame, table: str, partition_by: str) -> None:
+    """Make the partitions that ``df`` has rows for hold exactly these; the others keep theirs."""
+    spark = df.sparkSession
+    root = table.rstrip("/")
+    before = {part: folder.removeprefix(f"{root}/") for part, folder in current_folders(spark, table).items()}
+    version = _write_version(df, table, [partition_by])
+    written = [n for n in _Fs(spark, f"{root}/{version}").children() if n.startswith(f"{partition_by}=")]
+    _commit(df, table, version, before | {n: f"{version}/{n}" for n in written})
 
 
 def publish_to_catalog(spark: SparkSession, table: str, name: str) -> str:
@@ -141,16 +214,19 @@ def empty_table(spark: SparkSession, table: str, schema: T.StructType) -> str:
 HISTORY_STORED = T.StructType(schemas.HISTORY.fields + [T.StructField("publish_id", T.StringType())])
 
 
-def _stored_columns(df: DataFrame, publish_id) -> DataFrame:
-    return df.select(
-        *[F.col(c).cast(schemas.HISTORY[c].dataType).alias(c) for c in schemas.HISTORY_COLUMNS],
-        (publish_id if publish_id is not None else F.lit(None).cast("string")).alias("publish_id"),
-    )
-
+#: The same with 64-bit counts and sums, for histories that ``widen_history`` has been run on.
+WIDE_HISTORY_STORED = T.StructType(
+    [T.StructField(f.name, T.LongType()) if f.dataType == T.IntegerType() else f for f in HISTORY_STORED.fields]
+)
 
 HISTORY_PARTITIONS = ["insert_date", "publish_id"]
 
 
+def _stored_columns(df: DataFrame, publish_id, types: T.StructType = HISTORY_STORED) -> DataFrame:
+    rows = df.withColumn("publish_id", publish_id)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in types.fields])
+
+
 def ensure_history(spark: SparkSession, history: str) -> str:
     """The current version of the history at ``history``, an empty one if nothing is there yet."""
     return current_version(spark, history) or replace_table(
@@ -163,7 +239,7 @@ def read_history_store(spark: SparkSession, history: str, with_publish_id: bool
     path = current_version(spark, history)
     if path is None:
         raise FileNotFoundError(f"no history at {history}")
-    df = spark.read.schema(HISTORY_STORED).parquet(path)
+    df = spark.read.schema(current_schema(spark, history)).parquet(path)
     cols = schemas.HISTORY_COLUMNS + (["publish_id"] if with_publish_id else [])
     return df.select(cols)
 
@@ -172,10 +248,22 @@ def append_history(snapshot: DataFrame, history: str, publish_id: str | None = N
     """Append a snapshot; every earlier row stays, earlier snapshots of the same date too."""
     path = ensure_history(snapshot.sparkSession, history)
     publish_id = publish_id or f"publish-{uuid.uuid4().hex}"
-    _stored_columns(snapshot, F.lit(publish_id)).write.mode("append").partitionBy(*HISTORY_PARTITIONS).parquet(path)
+    types = current_schema(snapshot.sparkSession, history)
+    _stored_columns(snapshot, F.lit(publish_id), types).write.mode("append").partitionBy(*HISTORY_PARTITIONS).parquet(path)
     return publish_id
 
 
+def widen_history(spark: SparkSession, history: str) -> None:
+    """Store counts and sums in 64 bits from now on; a history that does so already stays as it is.
+
+    Rows keep their values and their publications.
+    """
+    ensure_history(spark, history)
+    if current_schema(spark, history)["count_sales"].dataType != T.LongType():
+        rows = read_history_store(spark, history, with_publish_id=True)
+        replace_table(_stored_columns(rows, F.col("publish_id"), WIDE_HISTORY_STORED), history, partition_by=HISTORY_PARTITIONS)
+
+
 def import_history(spark: SparkSession, source: DataFrame, history: str, publish_id: str = "imported") -> None:
     """Append existing history rows (any layout) into the partitioned history."""
     append_history(source, history, publish_id)
@@ -185,7 +273,8 @@ def replace_history_dates(snapshot: DataFrame, history: str, publish_id: str = "
     """Make the snapshot's dates hold exactly the snapshot's rows; other dates keep theirs."""
     spark = snapshot.sparkSession
     ensure_history(spark, history)
-    rows = _stored_columns(snapshot, F.lit(publish_id))
+    types = current_schema(spark, history)
+    rows = _stored_columns(snapshot, F.lit(publish_id), types)
     dates = rows.select("insert_date").distinct()
     others = read_history_store(spark, history, with_publish_id=True).join(dates, "insert_date", "left_anti")
     replace_table(others.unionByName(rows), history, partition_by=HISTORY_PARTITIONS)
@@ -199,7 +288,8 @@ def publish_once(snapshot: DataFrame, history: str, run_date: dt.date, publish_i
     the two, a rerun writes it again.
     """
     path = ensure_history(snapshot.sparkSession, history)
-    rows = _stored_columns(snapshot.withColumn("insert_date", F.lit(run_date)), F.lit(publish_id))
+    types = current_schema(snapshot.sparkSession, history)
+    rows = _stored_columns(snapshot.withColumn("insert_date", F.lit(run_date)), F.lit(publish_id), types)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -297,8 +387,9 @@ def write_jdbc_table_atomic(
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
+        columns = ", ".join(df.columns)
         stmt.executeUpdate(f"DELETE FROM {table}")
-        stmt.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
+        stmt.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
         stmt.executeUpdate(f"DROP TABLE {staging}")
         conn.commit()
     except BaseException:

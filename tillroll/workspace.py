@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,16 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder for one run's outputs, beside the checkpoints."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet on shared storage and read it back.
+
+    Cuts the lineage: a lost executor costs its running tasks, not the steps before. The
+    reread table also has a known size, by which Spark decides on broadcasts. With
+    ``partition_by``, reading one value of that column leaves the others' files alone.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(path)
