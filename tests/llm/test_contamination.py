@@ -77,6 +77,35 @@ def test_edited_passages_are_returned(spark):
     }
 
 
+def test_short_items_match_only_as_they_are(spark):
+    benchmark = spark.createDataFrame([(1, "the answer"), (2, "one two three four five")], "item_id long, text string")
+    texts = ["please answer the phone", "this is the answer", "one two three four six", "five four three two one"]
+    rows = contamination.find_contamination(documents(spark, texts), benchmark).collect()
+    assert {r["document"]["key"]: (r["items"], r["near_items"]) for r in rows} == {0: ([], []), 1: (["1"], []), 2: ([], []), 3: ([], [])}
+
+
+def test_most_edited_passages_are_found(spark):
+    draw = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    common = ["the", "of", "and", "in"]
+
+    def pick(n):
+        return [draw.choice(common if draw.random() < 0.4 else vocabulary) for _ in range(n)]
+
+    items = [pick(draw.randint(20, 50)) for _ in range(60)]
+    texts = []
+    for item in items:  # every tenth word is another one, and two neighbours change places
+        edited = [draw.choice(vocabulary) if i % 10 == 9 else w for i, w in enumerate(item)]
+        edited[4:6] = edited[5], edited[4]
+        texts.append(" ".join(pick(30) + edited + pick(30)))
+    clean = [" ".join(pick(120)) for _ in range(200)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    rows = contamination.find_contamination(documents(spark, texts + clean), benchmark).collect()
+    near = {r["document"]["key"]: r["near_items"] for r in rows}
+    assert sum(near[i] == [str(i)] for i in range(60)) >= 54
+    assert all(near[i] == [] for i in range(60, 260))
+
+
 def test_odd_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b"), (None, "a b"), (2, None)], "item_id long, text string")
     clash = documents(spark, ["x a b", "x a b", None]).selectExpr("1L doc_id", "text", "'t' term", "'w' words", "'d' document")

@@ -16,11 +16,13 @@ def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_word_score_sums_all_segmentations():
-    vocabulary = ["▁", "▁a", "a", "ab", "b", "ba", "é", "▁ab"]
+@pytest.mark.parametrize("at_once", [32, 3])
+def test_word_score_sums_all_segmentations(monkeypatch, at_once):
+    monkeypatch.setattr(language, "WORD_CHARS", at_once)
+    vocabulary = ["▁", "▁a", "a", "ab", "b", "ba", "é", "▁ab", "baba"]
     p = {v: (i + 1) / 40 for i, v in enumerate(vocabulary)}
     model = language.LanguageModel(["x"], vocabulary, np.array([[p[v]] for v in vocabulary]))
-    for word in ["ab", "abab", "z", "béa", "aaaa"]:
+    for word in ["ab", "abab", "z", "béa", "aaaa", "ababababa"]:
         marked, total = "▁" + word, 0.0
         for n in range(len(marked)):
             for cuts in combinations(range(1, len(marked)), n):
@@ -53,3 +55,8 @@ def test_learns_from_all_of_1200_texts(spark):
     letters = [chr(0x4E00 + i) for i in range(1200)]
     model = language.learn_languages(documents(spark, letters), ["▁", *letters])
     assert model.probabilities[1:].min() > 0.5 * model.probabilities[1:].max()
+
+
+def test_the_whole_vocabulary_counts(model_file):
+    pieces = language.read_vocabulary(model_file)
+    assert "▁international" in pieces and language.Pieces(pieces).longest == max(map(len, pieces)) > 12

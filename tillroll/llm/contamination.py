@@ -144,11 +144,12 @@ def exact_matches(index: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def near_matches(index: DataFrame, anchors: DataFrame, share: float = NEAR_SHARE) -> DataFrame:
+def near_matches(index: DataFrame, anchors: DataFrame, window: int = WINDOW, share: float = NEAR_SHARE) -> DataFrame:
     """Rows of ``document``, ``at`` and ``items``: a rare term of an item stands there among at
     least ``share`` of the words that surround it in the item, in any order. Words count up to a
-    window away, or the length of a shorter item."""
+    window away. Items shorter than a window say too little to be told by some of their words."""
     met = index.where(F.col("term").isNotNull()).join(anchors.toDF("term", "item_before", "item_after", "need", "items"), "term")
+    met = met.where(F.col("need") >= window)
     theirs = F.array_distinct(F.concat("item_before", "item_after"))
     ours = F.concat(F.slice(F.reverse("before"), F.lit(1), F.col("need") - 1), F.slice("after", F.lit(1), F.col("need") - 1))
     common = F.size(F.array_intersect(theirs, ours))
@@ -195,7 +196,7 @@ def find_contamination(
         index = stored(positional_index(documents, part, key, text, window), "index")
         hits = exact_matches(index, F.broadcast(part)).withColumn("n_words", F.lit(None).cast("int"))
         found = hits if turn else hits.unionByName(index.where(F.col("term").isNull()).select("document", "n_words"), allowMissingColumns=True)
-        near = near_matches(index, F.broadcast(part)).select("document", F.col("items").alias("near_items"))
+        near = near_matches(index, F.broadcast(part), window).select("document", F.col("items").alias("near_items"))
         found = found.unionByName(near, allowMissingColumns=True)
         matches = found if matches is None else matches.unionByName(found)
     per_document = matches.groupBy("document").agg(

@@ -25,8 +25,7 @@ from tillroll.llm.worker import keep_one
 
 UNKNOWN = "und"
 
-#: Longest piece that counts, and longest part of a word that is scored at once (for precision).
-PIECE_CHARS = 6
+#: Characters of a word that are gone through before sums are scaled up again (for precision).
 WORD_CHARS = 32
 #: Probability of a character that no piece covers, and the count every piece starts with.
 FLOOR = 1e-7
@@ -45,7 +44,7 @@ def read_vocabulary(model_file: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= PIECE_CHARS and _LETTERS.fullmatch(p.removeprefix(_START) or "a")})
+    return sorted({p for p in pieces if _LETTERS.fullmatch(p.removeprefix(_START) or "a")})
 
 
 def words_of(text: str) -> list[str]:
@@ -66,9 +65,9 @@ def in_portions(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]
 
 
 def _hashes(codes: np.ndarray) -> Iterator[np.ndarray]:
-    """For lengths 1 to ``PIECE_CHARS``: the hash of the characters that end at each column."""
+    """For every length from 1: the hash of the characters that end at each column."""
     current = np.zeros_like(codes)
-    for _ in range(PIECE_CHARS):
+    for _ in range(codes.shape[1]):
         moved = np.zeros_like(codes)
         moved[:, 1:] = current[:, :-1]
         current = moved * _BASE + codes
@@ -82,7 +81,8 @@ class Pieces:
     vocabulary: list[str]
 
     def __post_init__(self):
-        by_length = [[p for p in self.vocabulary if len(p) == n] for n in range(1, PIECE_CHARS + 1)]
+        self.longest = max(map(len, self.vocabulary), default=1)
+        by_length = [[p for p in self.vocabulary if len(p) == n] for n in range(1, self.longest + 1)]
         number = {p: i for i, p in enumerate(self.vocabulary)}
         self.tables = []
         for n, pieces in enumerate(by_length):
@@ -101,29 +101,34 @@ class Pieces:
         for hashes, (keys, numbers) in zip(_hashes(codes), self.tables):
             at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
             found.append(np.where(keys[at] == hashes, numbers[at], -1))
-        for n in range(1, PIECE_CHARS):
+        for n in range(1, len(found)):
             found[n][:, :n] = -1  # would begin before the word
         return found
 
 
 def parts(word: str) -> list[str]:
-    """The word with the sign of its start, in parts short enough for the forward sums."""
+    """The word with the sign of its start, in parts short enough to learn from."""
     word = _START + word
     return [word[i : i + WORD_CHARS] for i in range(0, len(word), WORD_CHARS)]
 
 
-def forward(found: list[np.ndarray], probabilities: np.ndarray) -> np.ndarray:
+def forward(found: list[np.ndarray], probabilities: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
     """Sums over all segmentations of each prefix: (words, characters + 1, languages).
 
-    ``probabilities`` has a row for each piece and a last row of zeros, which -1 picks.
+    ``probabilities`` has a row for each piece and a last row of zeros, which -1 picks. ``before``
+    are the sums of the first prefixes, if they are known.
     """
     n, m = found[0].shape
+    before = np.ones((n, 1, probabilities.shape[1])) if before is None else before
     sums = np.zeros((n, m + 1, probabilities.shape[1]))
-    sums[:, 0] = 1
-    for end in range(1, m + 1):
+    sums[:, : before.shape[1]] = before
+    for end in range(before.shape[1], m + 1):
         sums[:, end] = sums[:, end - 1] * np.maximum(probabilities[found[0][:, end - 1]], FLOOR)
-        for k in range(2, min(end, PIECE_CHARS) + 1):
-            sums[:, end] += sums[:, end - k] * probabilities[found[k - 1][:, end - 1]]
+        for k in range(2, min(end, len(found)) + 1):
+            piece = found[k - 1][:, end - 1]
+            at = np.flatnonzero(piece >= 0)
+            if len(at):
+                sums[at, end] += sums[at, end - k] * probabilities[piece[at]]
     return sums
 
 
@@ -133,7 +138,7 @@ def backward(found: list[np.ndarray], probabilities: np.ndarray) -> np.ndarray:
     sums = np.zeros((n, m + 1, probabilities.shape[1]))
     sums[:, m] = 1
     for at in range(m - 1, -1, -1):
-        for k in range(1, min(m - at, PIECE_CHARS) + 1):
+        for k in range(1, min(m - at, len(found)) + 1):
             p = probabilities[found[k - 1][:, at + k - 1]]
             sums[:, at] += sums[:, at + k] * (np.maximum(p, FLOOR) if k == 1 else p)
     return sums
@@ -154,17 +159,25 @@ class LanguageModel:
     def __reduce__(self):
         return LanguageModel, (self.languages, self.vocabulary, self.probabilities)
 
+    def _alike_scores(self, words: list[str]) -> np.ndarray:
+        """Log probability in each language of words of one length."""
+        codes, reach = Pieces.codes(words), self.pieces.longest
+        before, logs = None, 0.0
+        for at in range(0, codes.shape[1], WORD_CHARS):
+            # pieces may begin in the part before, whose last sums are known
+            found = self.pieces.find(codes[:, max(0, at - reach + 1) : at + WORD_CHARS])
+            sums = forward(found, self.table, before)[:, -reach:]
+            scale = sums.max(axis=1, keepdims=True)
+            before, logs = sums / scale, logs + np.log(scale[:, 0])
+        return logs + np.log(before[:, -1])
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        cut = [parts(w) for w in words]
-        owner = np.repeat(np.arange(len(words)), [len(c) for c in cut])
-        flat = [p for c in cut for p in c]
         scores = np.zeros((len(words), len(self.languages)))
-        sizes = np.array([len(p) for p in flat])
+        sizes = np.array([len(w) for w in words])
         for size in np.unique(sizes):  # words of one length need no padding
             at = np.flatnonzero(sizes == size)
-            sums = forward(self.pieces.find(Pieces.codes([flat[i] for i in at])), self.table)[:, -1]
-            np.add.at(scores, owner[at], np.log(sums))
+            scores[at] = self._alike_scores([_START + words[i] for i in at])
         return scores
 
     def text_scores(self, texts: list[str]) -> Iterator[np.ndarray | None]:
@@ -220,7 +233,7 @@ def expected_counts(words: DataFrame, languages: list[str], vocabulary: list[str
                 ahead = forward(found, own)[:, :, 0]
                 behind = backward(found, own)[:, :, 0]
                 weight = np.array([n for _, n in some]) / ahead[:, -1]
-                for k in range(1, PIECE_CHARS + 1):
+                for k in range(1, len(found) + 1):
                     for end in range(k, size + 1):
                         piece = found[k - 1][:, end - 1]
                         share = weight * ahead[:, end - k] * own[piece, 0] * behind[:, end]

@@ -24,8 +24,10 @@ from tillroll.llm.spans import (
     count_kind,
     find_spans,
     in_order,
+    let,
     listed,
     no_spans,
+    pages,
     placed,
     replaced,
     words_beside,
@@ -92,13 +94,16 @@ def disclosing_words(
     word seen only beside one value discloses it from two texts on.
     """
     z = NormalDist().inv_cdf(confidence)
-    near = F.transform(
-        "spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("value"), F.array_distinct(words_beside(F.col("text"), s, reach)).alias("words"))
-    )
+
+    def beside_spans(paged: Column) -> Column:
+        return F.transform(
+            "spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("value"), F.array_distinct(words_beside(paged, s, reach)).alias("words"))
+        )
+
     # the empty word stands in every passage and so counts those of each value
     beside = (
         found.where(F.size("spans") > 0)
-        .select(F.explode(near).alias("near"))
+        .select(F.explode(let(pages(F.col("text")), beside_spans)).alias("near"))
         .select("near.value", F.xxhash64("near.words").alias("passage"), F.explode(F.array_append("near.words", F.lit(""))).alias("word"))
         .groupBy("value", "passage", "word")
         .agg(F.lit(1).alias("seen"))

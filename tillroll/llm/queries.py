@@ -14,6 +14,7 @@ from tillroll.llm import (
     near_duplicates,
     personal_data,
     quality,
+    ranked_search,
     secret_scan,
     shards,
     token_counts,
@@ -94,3 +95,8 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document, of 24 that follow each other and are equally large."""
     return shards.shard_report(read_table(spark, tables_dir, "documents"), 24)
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that suit each benchmark item best."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

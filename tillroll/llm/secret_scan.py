@@ -3,8 +3,8 @@
 Pattern matches say what looks like a credential, not whether it is one. Every candidate
 value is hashed and counted over the whole corpus by distinct repositories and owners. A
 value that several owners use in texts of their own is an example (documentation, a licence
-hash, a test key); a value that stays with one owner looks live, also when others hold copies
-of that owner's text.
+hash, a test key), however alike the lines around it are; a value that stays with one owner looks
+live, also when others hold copies of that owner's whole text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.spans import SpanKind, count_kind, find_spans, listed, replaced, words_beside
+from tillroll.llm.spans import SpanKind, count_kind, find_spans, listed, replaced
 from tillroll.llm.stored import stored
 
 #: An assignment's name and signs before the value; letters of the name in either case.
@@ -47,7 +47,6 @@ def find_secrets(
     owner: str = "source",
     repository: str = "doc_id",
     example_owners: int = 3,
-    reach: int = 60,
     keep_rows: bool = False,
 ) -> DataFrame:
     """One row per document: ``key``, ``spans`` (all that count, in order), ``n_live`` and
@@ -55,11 +54,10 @@ def find_secrets(
     row, and ``live``, the spans that look live.
 
     A candidate is an example when at least ``example_owners`` owners hold its value, each in a
-    repository and a passage of its own; repositories of unknown owner count as owners. A
-    passage is the words within ``reach`` characters of the value. One that several owners hold
-    is a copy and counts for one of them, so doubtful values look live. Spans of ``PATTERNS`` always count, those of ``ISSUED``
-    only when live. A NULL or empty text has no spans. Repeated rows stay, each with its own
-    result.
+    repository and a text of its own; repositories of unknown owner count as owners. A text that
+    several hold, but for case and white space, counts for the first of them, so doubtful values
+    look live. Spans of ``PATTERNS`` always count, those of ``ISSUED`` only when live. A NULL or
+    empty text has no spans. Repeated rows stay, each with its own result.
 
     The texts are scanned once: candidates are stored with a row number, and the corpus-wide
     counts combine before each shuffle, so a value in a third of all documents is no burden.
@@ -72,38 +70,35 @@ def find_secrets(
         F.col(repository).cast("string").alias("repository"),
     )
     found = find_spans(rows, "text", (*PATTERNS, *ISSUED), "spans")
-    passages = F.transform("spans", lambda s: F.xxhash64(words_beside(F.col("text"), s, reach)))
-    found = found.withColumn("passages", passages).drop("text")
+    content = F.xxhash64(F.lower(F.regexp_replace(F.trim("text"), "\\s+", " ")))
+    found = found.withColumn("content", F.when(F.size("spans") > 0, content)).drop("text")
     found = stored(found.withColumn("number", F.monotonically_increasing_id()), "secrets")
-    candidates = found.select(
+    candidates = found.where(F.size("spans") > 0).select(
         "number",
+        "content",
         F.coalesce("owner", F.concat(F.lit("repository "), "repository")).alias("owner"),
         F.coalesce("repository", "owner").alias("repository"),
-        F.explode(F.zip_with("spans", "passages", lambda s, p: F.struct(s.alias("span"), p.alias("passage")))).alias("at"),
-    ).select("number", "owner", "repository", "at.*")
-    candidates = candidates.withColumn("hash", F.sha2("span.value", 256))
-    # a passage's first and last holder are two ways to choose one; the better choice counts
-    holder = F.struct("owner", "repository")
+        F.explode("spans.value").alias("value"),
+    )
+    candidates = candidates.withColumn("hash", F.sha2("value", 256))
     examples = (
         candidates.where(F.col("owner").isNotNull())
-        .groupBy("hash", "passage")
-        .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
-        .select("hash", F.posexplode(F.array("first", "last")).alias("choice", "holder"))
-        .groupBy("hash", "choice", "holder.owner")
+        .groupBy("hash", "content")
+        .agg(F.min(F.struct("owner", "repository")).alias("holder"))
+        .groupBy("hash", "holder.owner")
         .agg(F.min("holder.repository").alias("repository"))
-        .groupBy("hash", "choice", "repository")
+        .groupBy("hash", "repository")
         .agg(F.lit(1).alias("seen"))
-        .groupBy("hash", "choice")
+        .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("owners"))
         .where(F.col("owners") >= example_owners)
         .select("hash")
     )
-    copied = (
-        candidates.join(examples, "hash", "left_semi")
-        .groupBy("number")
-        .agg(F.collect_set("span.value").alias("copied"))
-    )
-    judged = found.join(copied, "number", "left").withColumn("copied", F.coalesce("copied", F.array().cast("array<string>")))
+    copied = stored(candidates.join(examples, "hash", "left_semi").groupBy("number").agg(F.collect_set("value").alias("copied")), "copied_secrets")
+    # rows without candidates, which are most, take no part in the join
+    none = F.array().cast("array<string>")
+    some = found.where(F.size("spans") > 0).join(copied, "number", "left").withColumn("copied", F.coalesce("copied", none))
+    judged = some.unionByName(found.where(F.size("spans") == 0).withColumn("copied", none))
     live = F.filter("spans", lambda s: ~F.array_contains(F.col("copied"), s["value"]))
     issued = [k.name for k in ISSUED]
     judged = judged.withColumn("live", live).withColumn(

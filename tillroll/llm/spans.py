@@ -38,28 +38,68 @@ class SpanKind:
     keep: Callable[[Column], Column] | None = None
 
 
+#: Elements that are gone through at once, and characters of a text's pages. Both keep work in
+#: proportion to a text's length and its number of spans.
+BLOCK = 256
+PAGE = 4096
+
+
 def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """All running results over an array of integers: element i combines the first i values.
+
+    Goes through blocks and then through the blocks' results, as appending to one long array would
+    copy it for every element. ``combine`` must be associative.
+    """
+    none = F.array().cast("array<int>")
+
+    def through(some: Column) -> Column:
+        def add(done: Column, value: Column) -> Column:
+            return F.array_append(done, F.coalesce(combine(F.try_element_at(done, F.lit(-1)), value), value))
+
+        return F.aggregate(some, none, add)
+
+    def joined(blocks: Column) -> Column:
+        before = through(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return let(before, lambda t: F.flatten(F.transform(blocks, lambda b, i: F.transform(b, lambda v: F.when(i > 0, combine(F.get(t, i - 1), v)).otherwise(v)))))
+
+    def blocks(all_values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_values), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: through(F.slice(all_values, first, F.lit(BLOCK))))
+
+    return F.when(F.size(values) > 0, let(values, lambda v: let(blocks(v), joined))).otherwise(none)
+
+
 def placed(matches: Column, gaps: Column, kind: str, rank: int, value: Callable[[Column], Column]) -> Column:
     """Spans of ``matches``, given the texts between them."""
-    steps = F.zip_with(
-        F.slice(gaps, F.lit(1), F.size(matches)),
-        matches,
-        lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), value(match).alias("value")),
-    )
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
+    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def add(done: Column, step: Column) -> Column:
-        begins = done["at"] + step["gap"]
-        ends = begins + step["size"]
-        span = F.struct(
-            begins.alias("start"), F.lit(rank).alias("rank"), ends.alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value")
+    def span(end: Column, match: Column) -> Column:
+        return F.struct(
+            (end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value(match).alias("value")
         )
-        return F.struct(ends.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
-    return F.aggregate(steps, start, add, lambda done: done["spans"])
+    return F.zip_with(running(steps, lambda before, step: before + step), matches, span)
+
+
+def pages(text: Column) -> Column:
+    """The text in pieces of ``PAGE`` characters, for ``part_of``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+
+def part_of(paged: Column, begin: Column, end: Column) -> Column:
+    """Characters ``begin`` up to ``end`` of a text, without going through what stands before."""
+    first = F.floor(begin / PAGE).cast("int")
+    some = F.slice(paged, first + 1, F.floor((end - 1) / PAGE).cast("int") - first + 1)
+    return F.when(end > begin, F.substring(F.array_join(some, ""), begin - first * PAGE + 1, end - begin)).otherwise("")
 
 
 def _kept(spans: Column, keep: Callable[[Column], Column]) -> Column:
@@ -99,11 +139,12 @@ def find_spans(rows: DataFrame, text: str, kinds: Sequence[SpanKind], into: str)
     return found.select(*keep, in_order(F.concat(*parts)).alias(into))
 
 
-def words_beside(text: Column, span: Column, reach: int) -> Column:
-    """Lower-case words within ``reach`` characters before and after the span, on any line."""
+def words_beside(paged: Column, span: Column, reach: int) -> Column:
+    """Lower-case words within ``reach`` characters before and after the span, on any line of the
+    text that ``pages`` has cut."""
     begin = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.substring(text, begin + 1, span["start"] - begin)
-    after = F.substring(text, span["end"] + 1, F.lit(reach))
+    before = part_of(paged, begin, span["start"])
+    after = part_of(paged, span["end"], span["end"] + reach)
     # a word cut by the window's edge is dropped
     before = F.when(begin > 0, F.regexp_replace(before, f"^{INSIDE_WORD}+", "")).otherwise(before)
     after = F.when(F.length(after) >= reach, F.regexp_replace(after, f"{INSIDE_WORD}{{1,{reach}}}$", "")).otherwise(after)
@@ -123,26 +164,24 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 
 def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
-    """``text`` with each span replaced by ``label(span)``.
+    """``text`` with each span replaced by ``label(span)``; spans are in order.
 
     Of overlapping spans the first gives the label, and the replaced part reaches to the end
     of the last.
     """
-    merged_type = "array<struct<start:int,end:int,label:string>>"
-
-    def merge(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["label"].alias("label"))
-        fresh = F.struct(span["start"].alias("start"), span["end"].alias("end"), label(span).alias("label"))
-        inside = F.coalesce(span["start"] < last["end"], F.lit(False))
-        return F.when(inside, F.array_append(F.slice(done, F.lit(1), F.size(done) - 1), joined)).otherwise(F.array_append(done, fresh))
-
-    merged = F.aggregate(spans, F.array().cast(merged_type), merge)
-    ends = F.concat(F.array(F.lit(0)), F.transform(merged, lambda m: m["end"]))
-    pieces = F.zip_with(
-        F.slice(ends, F.lit(1), F.size(merged)),
-        merged,
-        lambda before, m: F.concat(F.substring(text, before + 1, m["start"] - before), m["label"]),
-    )
-    rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
+
+    def rebuilt(paged: Column) -> Column:
+        def pieces(reach: Column) -> Column:
+            # a span that begins after all before it have ended begins a new part
+            first = F.filter(F.sequence(F.lit(0), F.size(spans) - 1), lambda i: (i == 0) | (F.get(spans, i)["start"] >= F.get(reach, i - 1)))
+
+            def piece(i: Column) -> Column:
+                before = F.when(i > 0, F.get(reach, i - 1)).otherwise(0)
+                return F.concat(part_of(paged, before, F.get(spans, i)["start"]), label(F.get(spans, i)))
+
+            rest = part_of(paged, F.element_at(reach, -1), F.length(text))
+            return F.concat(F.array_join(F.transform(first, piece), ""), rest)
+
+        return let(running(F.transform(spans, lambda s: s["end"]), F.greatest), pieces)
+
+    return F.when(F.size(spans) > 0, let(pages(text), rebuilt)).otherwise(text)

@@ -1,19 +1,5 @@
 """Intermediate tables on shared storage."""
 
-from __future__ import annotations
+from tillroll.workspace import stored
 
-from pyspark.sql import DataFrame
-
-from tillroll.workspace import new_run_folder
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet on shared storage and read it back.
-
-    Cuts the lineage: a lost executor costs its running tasks, not the steps before. The
-    reread table also has a known size, by which Spark decides on broadcasts.
-    """
-    spark = df.sparkSession
-    path = new_run_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
