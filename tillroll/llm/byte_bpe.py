@@ -13,11 +13,12 @@ UTF-8 character between tokens, so a stream of ids gives text as soon as it is c
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 from array import array
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.merges import Compatible
-from tillroll.llm.worker import keep_one
+from tillroll.llm.worker import in_portions, keep_one
 
 #: Where texts are split before merging: the public rank files' own pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,8 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KEPT_STATES = 250_000
 KEPT_WORDS = 150_000
 
-#: Texts whose words are encoded together.
-TEXTS_AT_ONCE = 250
+#: Characters of the texts whose words are encoded together.
+CHARS_AT_ONCE = 3_000_000
 
 #: Bytes from which a word is read by itself, and how many are read before tokens are written.
 LONG_WORD = 64
@@ -159,9 +160,10 @@ class Transducer:
         """Ids of the tokens of each word. All words are read at once, a byte of each at a time."""
         if len(self.states) > KEPT_STATES:
             self.restart()
-        words = sorted(enumerate(words), key=lambda w: -len(w[1]))
-        sizes = np.array([len(w) for _, w in words], np.int64)
-        text = np.frombuffer(b"".join([w for _, w in words]), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        sizes = sizes[order]
+        text = np.frombuffer(b"".join([words[i] for i in order.tolist()]), np.uint8)
         starts = np.cumsum(sizes) - sizes
         lasts = np.zeros(len(text), np.int32)  # the last token at every place
         states = np.zeros(len(words), np.int64)
@@ -184,7 +186,7 @@ class Transducer:
         ids = list(map(self.same.__getitem__, lasts[written[1:] > 0].tolist()))
         encoded: list[tuple[int, ...]] = [()] * len(words)
         begin = 0
-        for (number, _), end in zip(words, np.cumsum(written)[np.cumsum(sizes)].tolist()):
+        for number, end in zip(order.tolist(), np.cumsum(written)[np.cumsum(sizes)].tolist()):
             encoded[number] = tuple(ids[begin:end])
             begin = end
         return encoded
@@ -279,7 +281,7 @@ class ByteBpe:
 
     def _learn(self, words: set[str]) -> None:
         """Encode the new ones of these words."""
-        fresh = [w for w in words if w not in self.known]
+        fresh = list(words - self.known.keys())
         self.others.extend(fresh)
         for _ in range(len(self.others) - len(fresh) - KEPT_WORDS):
             old = self.others.popleft()
@@ -288,13 +290,16 @@ class ByteBpe:
             else:
                 del self.known[old]
         data = [w.encode() for w in fresh]
-        for word, ids in zip(fresh, self.transducer.encode_words([d if len(d) <= LONG_WORD else b"" for d in data])):
-            self.known[word] = ids or self.transducer.encode_long(word.encode())
+        long = [i for i, d in enumerate(data) if len(d) > LONG_WORD]
+        apart = {fresh[i]: self.transducer.encode_long(data[i]) for i in long}
+        for i in long:
+            data[i] = b""
+        self.known.update(zip(fresh, self.transducer.encode_words(data)))
+        self.known.update(apart)
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """Token ids of each text, some texts at a time."""
-        texts = iter(texts)
-        while some := list(islice(texts, TEXTS_AT_ONCE)):
+        for some in in_portions(texts, CHARS_AT_ONCE):
             split = [self.words(t) if t else [] for t in some]
             self._learn(set().union(*split))
             for words in split:
@@ -309,6 +314,8 @@ class ByteBpe:
 
 def _coder(name: str, content: bytes) -> ByteBpe:
     """The worker's coder for a rank file."""
+    # what it keeps of words are tuples of numbers, through which garbage collection goes in vain
+    gc.set_threshold(200_000)
     return keep_one(f"coder {name}", lambda: ByteBpe(content))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.stored import stored
-from tillroll.llm.worker import keep_one
+from tillroll.llm.worker import in_portions, keep_one
 
 UNKNOWN = "und"
 
@@ -51,19 +51,6 @@ def words_of(text: str) -> list[str]:
     return _LETTERS.findall(text.lower())
 
 
-def in_portions(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
-    """Lists of texts that have about ``chars`` characters together."""
-    some, size = [], 0
-    for text in texts:
-        some.append(text)
-        size += len(text)
-        if size >= chars:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
 def _hashes(codes: np.ndarray) -> Iterator[np.ndarray]:
     """For every length from 1: the hash of the characters that end at each column."""
     current = np.zeros_like(codes)

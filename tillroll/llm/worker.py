@@ -1,8 +1,8 @@
-"""What a Python worker keeps between tasks."""
+"""How a Python worker goes through texts, and what it keeps between tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 _kept: dict[str, object] = {}
 
@@ -17,3 +17,16 @@ def keep_one(name: str, make: Callable[[], object]):
         _kept.clear()
         _kept[name] = make()
     return _kept[name]
+
+
+def in_portions(texts: Iterable[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
+    """Lists of texts that have about ``chars`` characters together."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
