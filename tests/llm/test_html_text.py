@@ -1,5 +1,7 @@
 """Main text of small pages."""
 
+import time
+
 from tillroll.llm.html_text import blocks, main_text, page_texts
 
 LONG = "The house on the hill was sold to a man who had been there in the years before the war, and it is his now."
@@ -31,6 +33,40 @@ def test_names_of_wrappers_dont_hide_the_text():
     assert main_text(f"<p>{LONG}</p><div id=comments><p>{LONG}</p><p>{LONG}</p></div><div class=site-footer>Imprint</div>") == LONG
 
 
+SHORT = "".join(f"<p>Paragraph {i} says only a little, but it is of the page.</p>" for i in range(8))
+
+
+def test_a_form_around_the_page_hides_nothing():
+    page = f"<form action='/' method=post>{MENU}<h1>Title</h1><p>{LONG}</p><p>{LONG} Yes.</p></form>"
+    assert main_text(page) == f"Title\n{LONG}\n{LONG} Yes."
+    assert main_text(f"<p>{LONG}</p><form><p>Your mail</p><p>{LONG}</p></form>") == LONG
+
+
+def test_long_adverts_and_comments_beside_short_paragraphs():
+    expected = [f"Paragraph {i} says only a little, but it is of the page." for i in range(8)]
+    for name in ("class=advert", "id=comments", "class='comment-list'"):
+        assert main_text(f"{MENU}{SHORT}<div {name}><p>{LONG}</p><p>{LONG}</p></div>").split("\n") == expected
+
+
+def test_pages_in_other_languages():
+    polish = "Dom na wzgórzu został sprzedany człowiekowi, który mieszkał tam przed wojną i teraz znowu należy do niego."
+    japanese = "丘の上の家は戦争の前にそこに住んでいた男に売られ、今は彼のものです。" * 3
+    for text in (polish, japanese):
+        assert main_text(f"{MENU}<div><h1>A</h1><p>{text}</p></div><div><a href=x>{text}</a></div>") == f"A\n{text}"
+
+
+def test_unbalanced_quotes_leak_no_markup():
+    assert main_text(f"<article><p class=\"x>{LONG}</p><p id='y>Next</p></article>") == f"{LONG}\nNext"
+
+
+def test_broken_pages_take_linear_time():
+    begin = time.process_time()
+    for piece in ("<a ", "<a '", '<a b="', "<!-- ", "<title>", "<button ", "</"):
+        main_text(f"<p>{LONG}</p>" + piece * (1_000_000 // len(piece)))
+        main_text(f"<p>{LONG}</p>" + piece * (1_000_000 // len(piece)) + ">")
+    assert time.process_time() - begin < 30
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<article></article>") == main_text(MENU) == ""
     assert main_text("<article>Only this") == "Only this"

@@ -2,7 +2,11 @@
 
 import random
 import re
+from itertools import combinations
 
+import numpy as np
+
+from tillroll.llm import quality
 from tillroll.llm.quality import judge_quality, text_statistics
 from tests.llm.rows import documents, noisy_texts
 
@@ -34,6 +38,29 @@ def test_outliers_go_and_normal_texts_stay(spark):
     assert all(kept[i] for i in [*range(len(texts)), len(texts) + len(junk)])
 
 
+def test_finds_the_least_determinant(spark):
+    """Against every choice of three quarters of a small group."""
+    draw = random.Random(3)
+    features, size = list(quality.FEATURES), 12
+    least = np.diag([spread**2 for _, spread in quality.FEATURES.values()])
+    groups = []
+    for _ in range(12):
+        centre = [draw.gauss(0, 3) for _ in features]
+        rows = [[draw.gauss(c, 1) for c in centre] for _ in range(9)]
+        groups.append(rows + [[c + draw.gauss(6, 3) for c in centre] for _ in range(3)])
+    rows = [(str(g), *r) for g, some in enumerate(groups) for r in some]
+    table = spark.createDataFrame(rows, "g string, " + ", ".join(f"{f} double" for f in features))
+    found = {int(r["g"]): r["determinant"] for r in quality.robust_estimates(table, ["g"], prior_rows=0).collect()}
+    same = 0
+    for g, some in enumerate(groups):
+        points = np.array(some)
+        choices = [points[list(c)] for c in combinations(range(size), 9)]
+        best = min(np.linalg.det(np.cov(c.T, bias=True) * quality.CORE_FACTOR + least) for c in choices)
+        assert found[g] >= best * 0.999
+        same += found[g] <= best * 1.001
+    assert same >= 10
+
+
 def test_odd_tables(spark):
     docs = documents(spark, [None, "", "word " * 200, "word " * 200]).selectExpr("1L doc_id", "text", "lang", "source", "'x' kept", "'y' group_0")
     assert [(r["base_failed"], r["kept"]) for r in judge_quality(docs).collect()] == [(True, False)] * 4

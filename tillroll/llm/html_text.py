@@ -3,9 +3,9 @@
 A page is cut into blocks at the tags that break lines. The first pass decides the clear ones:
 what stands in menus, footers, forms and other furniture is out, and so are blocks of links; a
 long block with the stop words of running text is in. A class or id that names furniture is only
-a hint: an element around most of the running text is no furniture. Short blocks say too little by
-themselves: in the second pass each takes the label of the nearest decided neighbour in its
-part of the page.
+a hint: an element around most of the running text is no furniture. A form is one only by name too,
+as some servers put the whole page into one. Short blocks say too little by themselves: in the
+second pass each takes the label of the nearest decided neighbour in its part of the page.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Elements that never hold text of the page.
 UNSEEN = "head script style noscript template svg math iframe object canvas select button textarea title".split()
 #: Elements around the text of the page.
-FURNITURE = "nav header footer aside form menu dialog".split()
+FURNITURE = "nav header footer aside menu dialog".split()
 #: Words in a class, id or role that name furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header login menu "
@@ -41,7 +41,8 @@ UNCLOSED = frozenset("p li tr td th dd dt".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: The most frequent words of the languages that pages are written in.
+#: The most frequent words of four languages. Pages that hardly have any are in another one, and
+#: their blocks are judged by length and links only.
 STOP_WORDS = frozenset(
     "a an and are as at be been but by for from had has have he her his i if in is it its more not of on or our she so than that the their "
     "there they this to was we were what when which who will with would you your "
@@ -54,7 +55,7 @@ STOP_WORDS = frozenset(
 )
 
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S
+    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)>|<[!?][^>]*>", re.S
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
@@ -68,6 +69,7 @@ class Rules:
     long_text: int = 70  # characters from which a block can decide by itself
     stop_words: float = 0.2  # share of stop words in running text
     links: float = 0.5  # share of characters in links from which a block is a list of links
+    known_language: float = 0.1  # share of stop words below which a page is in no language they are of
 
 
 @dataclass
@@ -79,6 +81,9 @@ class Block:
     named: int  # number of the innermost element that only a name makes furniture; 0 outside
 
 
+#: A wrapper has this many times the text that stands beside it in short blocks.
+WRAPPED = 4
+
 #: What makes an element furniture: nothing, a part of a name, a whole name, or its tag.
 NOTHING, PART, NAME, TAG = range(4)
 
@@ -86,6 +91,8 @@ NOTHING, PART, NAME, TAG = range(4)
 def _label(name: str, attributes: str) -> int:
     if name in FURNITURE:
         return TAG
+    if name == "form":
+        return NAME
     if "=" not in attributes or name in ("html", "body", *MAIN):
         return NOTHING
     names = " ".join("".join(value) for value in _NAMES.findall(attributes)).lower()
@@ -102,6 +109,7 @@ class Named:
     label: int
     has_main: bool = False  # whether an article or main element begins in it
     own: int = 0  # characters of running text outside further named elements
+    plain: int = 0  # characters of any text but links there
     all: int = 0  # characters of all running text
     furniture: bool = False
 
@@ -161,12 +169,15 @@ def _judge_names(found: list[Block], named: list[Named], rules: Rules) -> None:
     """Mark the blocks of named elements as furniture, except where the name must be wrong.
 
     Of the named elements that stand in one place, that with the most running text can be a
-    wrapper of the page's text. It is one if no running text stands beside it; if it holds a
-    main element or only a part of its name says furniture, less than its own is enough.
+    wrapper of the page's text. It is one if no running text stands beside it, and hardly any short
+    text; if it holds a main element or only a part of its name says furniture, less than its own
+    is enough.
     """
     for block in found:
         if not block.furniture and is_running(block, rules):
             named[block.named].own += len(block.text)
+        if not block.furniture:
+            named[block.named].plain += len(block.text) - block.links
     most = [0] * len(named)
     for element in reversed(named[1:]):
         element.all += element.own
@@ -178,7 +189,8 @@ def _judge_names(found: list[Block], named: list[Named], rules: Rules) -> None:
         around = named[element.inside]
         if most[element.inside] or around.own:
             beside = around.own if element.label == PART or element.has_main else around.own and element.all
-            wrapper = element.all == most[element.inside] and element.all > beside
+            short = 0 if element.has_main else (around.plain - around.own) * WRAPPED
+            wrapper = element.all == most[element.inside] and element.all > max(beside, short)
         else:
             wrapper = element.has_main
         element.furniture = around.furniture or not wrapper
@@ -188,15 +200,18 @@ def _judge_names(found: list[Block], named: list[Named], rules: Rules) -> None:
 
 def blocks(page: str, rules: Rules = Rules()) -> list[Block]:
     """The page's blocks in order, without empty ones."""
-    read, at, inline = _Page(), 0, set()
-    while found := _TOKENS.search(page, at):
+    read, at, inline, unended = _Page(), 0, set(), set()
+    last = page.rfind(">") + 1  # no tag ends later
+    while found := _TOKENS.search(page, at, last):
         read.add(page[at : found.start()])
         at = found.end()
         name = (found["name"] or "").lower()
         if name in UNSEEN:
-            if not found["end"]:
+            if not found["end"] and name not in unended:
                 ending = re.compile(f"</{name}\\s*>", re.I).search(page, at)
                 at = ending.end() if ending else len(page) if name in ("script", "style") else at
+                if not ending:
+                    unended.add(name)
         elif name == "a":
             read.in_link = not found["end"]
         elif name == "br":
@@ -210,13 +225,22 @@ def blocks(page: str, rules: Rules = Rules()) -> list[Block]:
                 inline.add(name)
             if name in BLOCKS or name in inline:
                 read.start(name, label)
-    read.add(page[at:])
+        elif found[0].startswith("<!--") and not found[0].endswith("-->"):
+            at = len(page)
+    read.add(page[at:].partition("<!--")[0])
     read.end_block()
     if len(read.named) > 1:
-        _judge_names(read.blocks, read.named, rules)
+        _judge_names(read.blocks, read.named, for_language(read.blocks, rules))
     return read.blocks
 
 
+def for_language(found: list[Block], rules: Rules) -> Rules:
+    """The rules for a page's language: without stop words if none of theirs are in its long blocks."""
+    words = _WORD.findall(" ".join([b.text for b in found if len(b.text) >= rules.long_text and b.links <= rules.links * len(b.text)]).lower())
+    known = sum(w in STOP_WORDS for w in words) >= rules.known_language * len(words)
+    return rules if known else replace(rules, stop_words=0.0)
+
+
 def is_running(block: Block, rules: Rules) -> bool:
     """Whether the block is long, has the stop words of running text and is no list of links."""
     if len(block.text) < rules.long_text or not block.main and block.links > rules.links * len(block.text):
@@ -261,8 +285,13 @@ def second_pass(found: list[Block], labels: list[bool | None]) -> list[bool]:
 def main_text(page: str, rules: Rules = Rules()) -> str:
     """The page's main text: its blocks joined by line ends, white space inside them one space."""
     found = blocks(page, rules)
+    rules = for_language(found, rules)
     has_main = any(b.main and not b.furniture for b in found)
-    labels = second_pass(found, [first_pass(b, has_main, rules) for b in found])
+    labels = [first_pass(b, has_main, rules) for b in found]
+    short = sum(len(b.text) for b, label in zip(found, labels) if label is None)
+    if True not in labels and not has_main and short >= 2 * rules.long_text:
+        labels = [label is None for label in labels]  # a page of short blocks only
+    labels = second_pass(found, labels)
     return "\n".join(b.text for b, label in zip(found, labels) if label)
 
 

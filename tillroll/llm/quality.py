@@ -3,8 +3,9 @@
 Fixed rules reject texts that are too short or repeat themselves. The others become a vector of
 transformed statistics, and each language and source gets a robust centre and spread of those:
 the minimum covariance determinant, the estimate from the three quarters of the texts that
-lie closest together. What lies far outside by Mahalanobis distance is rejected. A few odd
-texts can't shift the estimate that judges them.
+lie closest together. The search for it has several starts, and the one that ends with the lowest
+determinant wins. What lies far outside by Mahalanobis distance is rejected. A few odd texts can't
+shift the estimate that judges them.
 
 Statistics are computed once and stored. Every step of the estimate is an aggregate that
 combines before its shuffle, so one source may hold any share of the rows.
@@ -38,6 +39,12 @@ FEATURES = {
 CORE = 0.75
 CORE_FACTOR = 1.485
 
+#: Starts of the search for a group's core, and about how many texts each but the first is made
+#: from. A search ends when no determinant falls by more than the tolerance.
+STARTS = 4
+START_TEXTS = 12
+TOLERANCE = 1e-3
+
 
 def text_statistics(text: str) -> tuple[int, int, int, int, int]:
     """Words, their characters, symbols, repeated lines, and words in repeated windows.
@@ -85,14 +92,15 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def inverse(matrix: Column, size: int) -> Column:
-    """The inverse of a square matrix, both as one array."""
+def inverted(matrix: Column, size: int) -> Column:
+    """The ``inverse`` of a square matrix, both as one array, and the matrix's ``determinant``."""
 
-    @F.pandas_udf("array<double>")
-    def inverted(matrices: pd.Series) -> pd.Series:
-        return pd.Series([np.linalg.inv(np.reshape(m, (size, size))).ravel() for m in matrices], dtype="object")
+    @F.pandas_udf("inverse array<double>, determinant double")
+    def found(matrices: pd.Series) -> pd.DataFrame:
+        square = [np.reshape(m, (size, size)) for m in matrices]
+        return pd.DataFrame({"inverse": [np.linalg.inv(m).ravel() for m in square], "determinant": [np.linalg.det(m) for m in square]})
 
-    return inverted(matrix)
+    return found(matrix)
 
 
 def squared_distance(features: list[str]) -> Column:
@@ -103,39 +111,64 @@ def squared_distance(features: list[str]) -> Column:
     return sum(terms[1:], terms[0])
 
 
-def robust_estimates(rows: DataFrame, groups: list[str], steps: int = 3, prior_rows: int = 50) -> DataFrame:
-    """For each group ``centre`` and ``inverse`` (of the covariance) by minimum determinant.
-
-    Every step keeps the ``CORE`` of each group that lies closest under the estimate before and
-    estimates anew from it, which never raises the determinant. The first one starts from the
-    medians of all rows. Small groups lean on those: they count as ``prior_rows`` more rows.
-    """
+def _estimate(core: DataFrame, groups: list[str], prior_rows: int) -> DataFrame:
+    """Centre, inverse covariance and its determinant for each group and start, from these rows."""
     features = list(FEATURES)
     size = len(features)
     least = [spread**2 for _, spread in FEATURES.values()]
-    middle = F.array(*[F.coalesce(F.percentile_approx(f, 0.5, 10_000), F.lit(0.0)) for f in features])
-    start = rows.agg(middle.alias("prior"))
     diagonal = [F.lit(least[i] if i == j else 0.0) for i in range(size) for j in range(size)]
-    estimate = rows.select(*groups).distinct().crossJoin(F.broadcast(start)).select(
-        *groups, "prior", F.col("prior").alias("centre"), F.array(*[F.lit(1 / least[i] if i == j else 0.0) for i in range(size) for j in range(size)]).alias("inverse")
+    sums = core.groupBy(*groups, "start", "prior").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.avg(f) for f in features]).alias("mean"),
+        F.array(*[F.covar_pop(a, b) for a in features for b in features]).alias("spread"),
     )
-    estimate = stored(estimate, "estimate")
-    for _ in range(steps):
-        placed = rows.join(estimate, groups).withColumn("distance", squared_distance(features))
-        # stored, so that its size is known and a hot group needs no shuffle of its rows
-        edge = stored(placed.groupBy(*groups).agg(F.percentile_approx("distance", CORE, 10_000).alias("edge")), "edge")
-        core = placed.join(edge, groups).where("distance <= edge")
-        pairs = [(i, j) for i in range(size) for j in range(size)]
-        sums = core.groupBy(*groups, "prior").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array(*[F.avg(f) for f in features]).alias("mean"),
-            F.array(*[F.covar_pop(features[i], features[j]) for i, j in pairs]).alias("spread"),
-        )
-        weight = F.col("n") / (F.col("n") + prior_rows)
-        centre = F.zip_with("mean", "prior", lambda m, p: m * weight + p * (1 - weight))
-        covariance = F.zip_with("spread", F.array(*diagonal), lambda s, d: s * CORE_FACTOR * weight + d)
-        estimate = stored(sums.select(*groups, "prior", centre.alias("centre"), inverse(covariance, size).alias("inverse")), "estimate")
-    return estimate.drop("prior")
+    weight = F.col("n") / (F.col("n") + prior_rows)
+    centre = F.zip_with("mean", "prior", lambda m, p: m * weight + p * (1 - weight))
+    covariance = F.zip_with("spread", F.array(*diagonal), lambda s, d: s * CORE_FACTOR * weight + d)
+    found = sums.select(*groups, "start", "prior", centre.alias("centre"), inverted(covariance, size).alias("found"))
+    return stored(found.select(*groups, "start", "prior", "centre", "found.*"), "estimate")
+
+
+def _closer(rows: DataFrame, estimate: DataFrame, groups: list[str], prior_rows: int) -> DataFrame:
+    """The estimate from the ``CORE`` of each group that lies closest under the one before."""
+    placed = rows.join(estimate, groups).withColumn("distance", squared_distance(list(FEATURES)))
+    # stored, so that its size is known and a hot group needs no shuffle of its rows
+    edge = stored(placed.groupBy(*groups, "start").agg(F.percentile_approx("distance", CORE, 10_000).alias("edge")), "edge")
+    return _estimate(placed.join(edge, [*groups, "start"]).where("distance <= edge"), groups, prior_rows)
+
+
+def robust_estimates(rows: DataFrame, groups: list[str], prior_rows: int = 50) -> DataFrame:
+    """For each group ``centre``, ``inverse`` (of the covariance) and ``determinant``, the least found.
+
+    The first start is the medians of all rows, the others are a few rows of the group each, chosen
+    by their hash. Every step keeps the ``CORE`` of each group that lies closest under the estimate
+    before and estimates anew from it, which never raises the determinant. After two steps only the
+    best start of each group goes on, until nothing changes. Small groups lean on the medians of
+    all rows: they count as ``prior_rows`` more rows.
+    """
+    features = list(FEATURES)
+    size = len(features)
+    middle = F.array(*[F.coalesce(F.percentile_approx(f, 0.5, 10_000), F.lit(0.0)) for f in features])
+    sizes = stored(rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("size")).crossJoin(F.broadcast(rows.agg(middle.alias("prior")))), "groups")
+
+    least = [spread**2 for _, spread in FEATURES.values()]
+    apart = F.array(*[F.lit(1 / least[i] if i == j else 0.0) for i in range(size) for j in range(size)])
+    middles = sizes.select(*groups, F.lit(0).alias("start"), "prior", F.col("prior").alias("centre"), apart.alias("inverse"), F.lit(float("inf")).alias("determinant"))
+    starts = rows.join(sizes, groups).withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS - 1))))
+    chosen = F.pmod(F.xxhash64("start", *features), F.lit(1_000_000)) * F.col("size") < START_TEXTS * 1_000_000
+    estimate = middles.unionByName(_estimate(starts.where(chosen), groups, prior_rows))
+    for _ in range(2):
+        estimate = _closer(rows, estimate, groups, prior_rows)
+    names = [c for c in estimate.columns if c not in groups]
+    best = estimate.groupBy(*groups).agg(F.min_by(F.struct(*names), F.struct("determinant", "start")).alias("best"))
+    estimate = stored(best.select(*groups, "best.*"), "estimate")
+    while True:
+        following = _closer(rows, estimate, groups, prior_rows)
+        before = estimate.select(*groups, F.col("determinant").alias("before"))
+        fallen = following.join(before, groups).where(F.col("determinant") < (1 - TOLERANCE) * F.col("before"))
+        if fallen.isEmpty():
+            return estimate.drop("prior", "start")
+        estimate = following
 
 
 def judge_quality(
@@ -153,7 +186,7 @@ def judge_quality(
     found = documents.select(F.col(key).alias("key"), *grouped, statistics(F.col(text)).alias("found")).select("key", *names, "found.*")
     rows = stored(found.withColumn("base_failed", base_failed()), "statistics")
     vectors = rows.withColumns({name: F.when(~F.col("base_failed"), make()) for name, (make, _) in FEATURES.items()})
-    estimates = robust_estimates(vectors.where(~F.col("base_failed")), names)
+    estimates = robust_estimates(vectors.where(~F.col("base_failed")), names).drop("determinant")
     judged = vectors.join(estimates, names, "left").withColumn("distance", squared_distance(list(FEATURES)))
     return judged.select(
         F.col("key").alias(key),
