@@ -37,8 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group the first document stays. Rows are numbered in the order of their ids, so
-    repeated ids don't matter."""
+    """Of each group the document that is stored first stays. Rows are numbered in the order they are
+    stored in, so repeated ids don't matter."""
     numbered = stored(docs.select(_whole_row(docs), F.monotonically_increasing_id().alias("number")), "numbered")
     texts = numbered.select("number", F.col("row.text").alias("text"))
     groups = near_duplicates.near_duplicate_groups(texts, key="number", shingle=3)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, customers, reports, summary
+from tillroll.operators import cleaning, customers, load_history, reports, summary
 from tillroll.sources import tables
 
 
@@ -92,3 +92,7 @@ def revenue_at_catalog_prices(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def recover_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.recover_prices(cleaning.repair_input(tables.staging(spark, tables_dir)), tables.products(spark, tables_dir))
+
+
+def figures_by_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_history.figures_by_load(tables.staging(spark, tables_dir))
