@@ -23,6 +23,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: States and words that a worker keeps at most; results don't depend on them.
 KEPT_STATES = 250_000
-KEPT_WORDS = 150_000
+KEPT_WORDS = 80_000
 
 #: Characters of the texts whose words are encoded together.
-CHARS_AT_ONCE = 3_000_000
+CHARS_AT_ONCE = 1_000_000
 
 #: Bytes from which a word is read by itself, and how many are read before tokens are written.
 LONG_WORD = 64
@@ -56,7 +57,7 @@ def _bytes_of(token: bytes) -> list[bytes]:
 class Steps:
     """Where each state goes for each byte, for many of them at once.
 
-    An open hash table in two flat arrays, at most half full.
+    An open hash table in two flat arrays, at most two thirds full.
     """
 
     def __init__(self, bits: int = 12):
@@ -69,10 +70,10 @@ class Steps:
 
     def add(self, keys: np.ndarray, states: np.ndarray) -> None:
         """Store new steps."""
-        if 2 * (self.used + len(keys)) > len(self.keys):
+        if 3 * (self.used + len(keys)) > 2 * len(self.keys):
             old = self.keys >= 0
             keys, states = np.concatenate([self.keys[old], keys]), np.concatenate([self.states[old], states])
-            self.__init__((2 * len(keys)).bit_length() + 1)
+            self.__init__((2 * len(keys)).bit_length())
         self.used += len(keys)
         places = self._place(keys)
         while len(keys):  # of several keys for one place the last stays, the others go on
@@ -123,26 +124,29 @@ class Transducer:
             self.completes[node] = ranks[token]
         self.restart()
 
-    def restart(self, ways: tuple[int, ...] = ()) -> int:
+    def restart(self, ways: bytes = b"") -> int:
         """Forget all states but the first and the one with these ways; returns the latter."""
-        self.states: list[tuple[int, ...]] = []
+        self.states: list[bytes] = []  # the ways of each, 8 bytes a way
         self.lasts = array("i")
-        self.numbers: dict[tuple[int, ...], int] = {}
+        self.numbers: dict[bytes, int] = {}
         self.steps = Steps()
-        first = self._number((self.nothing * len(self.lengths),))
+        first = self._number(array("q", [self.nothing * len(self.lengths)]).tobytes())
         return self._number(ways) if ways else first
 
-    def _number(self, ways: tuple[int, ...]) -> int:
+    def _number(self, ways: bytes) -> int:
         number = self.numbers.setdefault(ways, len(self.states))
         if number == len(self.states):
             self.states.append(ways)
-            self.lasts.append(ways[-1] // len(self.lengths))
+            self.lasts.append(self._ways(number)[-1] // len(self.lengths))
         return number
 
+    def _ways(self, state: int) -> memoryview:
+        return memoryview(self.states[state]).cast("q")
+
     def step(self, state: int, byte: int) -> int:
         """The state after one more byte; made now if it is new."""
-        ways, last, size = [], None, len(self.lengths)
-        for way in self.states[state]:
+        ways, last, size = array("q"), None, len(self.lengths)
+        for way in self._ways(state):
             before, node = divmod(way, size)
             node = self.following.get(node << 8 | byte)
             if node is None:
@@ -154,7 +158,7 @@ class Transducer:
                 if before == self.nothing or self.compatible.follows(self.tokens[before], self.tokens[token]):
                     last = token
         ways.append(last * size)
-        return self._number(tuple(ways))
+        return self._number(ways.tobytes())
 
     def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Ids of the tokens of each word. All words are read at once, a byte of each at a time."""
@@ -193,7 +197,7 @@ class Transducer:
 
     def _settled(self, state: int, lasts: list[int]) -> int:
         """The last place that the tokens of all open ways go through."""
-        ends = {len(lasts) - self.lengths[way % len(self.lengths)] for way in self.states[state]}
+        ends = {len(lasts) - self.lengths[way % len(self.lengths)] for way in self._ways(state)}
         while len(ends) > 1:
             end = max(ends)
             ends.remove(end)
@@ -324,17 +328,24 @@ def _shipped(spark: SparkSession, rank_file: str):
     return hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content)
 
 
+def _slices(texts: pa.Array, size: int = 500) -> Iterator[list[str | None]]:
+    """A batch's texts, a few at a time: as Python strings and as ids they take far more room."""
+    for at in range(0, len(texts), size):
+        yield texts.slice(at, size).to_pylist()
+
+
 def encode(spark: SparkSession, rank_file: str, text: Column) -> Column:
     """Token ids of ``text``; NULL and empty texts have none. Nothing in a text is special."""
     name, content = _shipped(spark, rank_file)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(name, content.value)
         for texts in batches:
-            for at in range(0, len(texts), 500):  # ids take more room than their texts
-                some = texts.iloc[at : at + 500]
-                yield pd.Series([np.array(ids, np.int32) for ids in coder.encode_all(some)], dtype="object")
+            for some in _slices(texts):
+                found = [np.array(x, np.int32) for x in coder.encode_all(some)]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(ends, np.concatenate(found))
 
     return ids(text)
 
@@ -361,16 +372,17 @@ def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
     """
     name, content = _shipped(documents.sparkSession, rank_file)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(name, content.value)
         decimals = {i: str(i) for i in coder.ranks.values()}.__getitem__
         for texts in batches:
-            rows = []
-            for ids in coder.encode_all(texts):
-                listed = ",".join(map(decimals, ids)).encode()
-                decoded = coder.decode(ids).encode()
-                rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            for some in _slices(texts):
+                rows = []
+                for ids in coder.encode_all(some):
+                    listed = ",".join(map(decimals, ids)).encode()
+                    decoded = coder.decode(ids).encode()
+                    rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+                yield pa.StructArray.from_arrays([pa.array(c) for c in zip(*rows)], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return documents.select("doc_id", digests(F.col("text")).alias("coded")).select("doc_id", "coded.*")

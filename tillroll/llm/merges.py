@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 #: Answers about pairs of pieces that a worker keeps, the latest used; results don't depend on it.
-KEPT_PAIRS = 100_000
+KEPT_PAIRS = 30_000
 
 _NEVER = float("inf")
 
