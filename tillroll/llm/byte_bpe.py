@@ -22,7 +22,6 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -328,10 +327,10 @@ def _shipped(spark: SparkSession, rank_file: str):
     return hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content)
 
 
-def _slices(texts: pa.Array, size: int = 500) -> Iterator[list[str | None]]:
-    """A batch's texts, a few at a time: as Python strings and as ids they take far more room."""
-    for at in range(0, len(texts), size):
-        yield texts.slice(at, size).to_pylist()
+def _slices(batch: pa.Array, size: int = 500) -> Iterator[list]:
+    """A batch's values, a few at a time: as Python objects they take far more room."""
+    for at in range(0, len(batch), size):
+        yield batch.slice(at, size).to_pylist()
 
 
 def encode(spark: SparkSession, rank_file: str, text: Column) -> Column:
@@ -354,11 +353,12 @@ def decode(spark: SparkSession, rank_file: str, ids: Column) -> Column:
     """The text of token ids; NULL stays NULL."""
     name, content = _shipped(spark, rank_file)
 
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(name, content.value)
         for lists in batches:
-            yield pd.Series([None if x is None else coder.decode(x.tolist()) for x in lists], dtype="object")
+            for some in _slices(lists):
+                yield pa.array([None if x is None else coder.decode(x) for x in some], pa.string())
 
     return text(ids)
 
