@@ -14,6 +14,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -80,6 +81,12 @@ class Block:
     main: int  # number of the article or main element it stands in; 0 outside
     named: int  # number of the innermost element that only a name makes furniture; 0 outside
 
+    @cached_property
+    def words(self) -> tuple[int, int]:
+        """How many stop words and how many words the block has."""
+        words = _WORD.findall(self.text.lower())
+        return sum(map(STOP_WORDS.__contains__, words)), len(words)
+
 
 #: A wrapper has this many times the text that stands beside it in short blocks.
 WRAPPED = 4
@@ -236,8 +243,8 @@ def blocks(page: str, rules: Rules = Rules()) -> list[Block]:
 
 def for_language(found: list[Block], rules: Rules) -> Rules:
     """The rules for a page's language: without stop words if none of theirs are in its long blocks."""
-    words = _WORD.findall(" ".join([b.text for b in found if len(b.text) >= rules.long_text and b.links <= rules.links * len(b.text)]).lower())
-    known = sum(w in STOP_WORDS for w in words) >= rules.known_language * len(words)
+    counts = [b.words for b in found if len(b.text) >= rules.long_text and b.links <= rules.links * len(b.text)]
+    known = sum(s for s, _ in counts) >= rules.known_language * sum(n for _, n in counts)
     return rules if known else replace(rules, stop_words=0.0)
 
 
@@ -245,8 +252,8 @@ def is_running(block: Block, rules: Rules) -> bool:
     """Whether the block is long, has the stop words of running text and is no list of links."""
     if len(block.text) < rules.long_text or not block.main and block.links > rules.links * len(block.text):
         return False
-    words = _WORD.findall(block.text.lower())
-    return bool(words) and sum(w in STOP_WORDS for w in words) >= rules.stop_words * len(words)
+    stop_words, words = block.words
+    return words > 0 and stop_words >= rules.stop_words * words
 
 
 def first_pass(block: Block, has_main: bool, rules: Rules) -> bool | None:
