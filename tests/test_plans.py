@@ -77,6 +77,9 @@ def test_quality_report_reads_staging_once(spark, sf0001):
     staging_scans = [line for line in final.splitlines() if "FileScan parquet" in line and "sales_temp" in line]
     assert len(staging_scans) == 1
     assert "ReusedExchange" in final
+    # besides staging itself, only totals per product move by key
+    shuffles = [line.split("hashpartitioning(")[1].split("#")[0] for line in final.splitlines() if "- Exchange hashpartitioning(" in line]
+    assert set(shuffles) <= {"sale_id", "product_id"} and shuffles.count("sale_id") == 1
 
 
 def test_load_counts_read_and_shuffle_staging_once(spark, sf0001):

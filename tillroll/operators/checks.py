@@ -164,13 +164,13 @@ def staging_quality_report(
 ) -> DataFrame:
     """Defect counts of staging as (metric, value) rows, from one pass over staging.
 
-    Staging is read once, into an aggregate of its distinct eight-column rows with their
-    copy counts (combined map-side). Every metric is derived from that aggregate: row-level
-    defects are copy-weighted sums over it, repeats and conflicts come from aggregating it
-    further, and unknown products from its per-product totals anti-matched with the
-    catalog. Spark reuses the aggregate's shuffle in every branch.
+    Staging is read and shuffled once, by sale_id, and grouped there into its distinct
+    eight-column rows with their copy counts. Every metric is derived from those: row-level
+    defects are copy-weighted sums, repeats and conflicts come from grouping further within
+    the same partitions, and unknown products from per-product totals anti-matched with the
+    catalog. Spark reuses the shuffle in every branch.
     """
-    eight = staging.groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_c"))
+    eight = staging.repartition("sale_id").groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_c"))
     price = unit_price()
 
     def rows_where(cond):
