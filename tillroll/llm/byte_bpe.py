@@ -32,7 +32,9 @@ from tillroll.llm.worker import in_portions, keep_one
 #: Where texts are split before merging: the public rank files' own pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States and words that a worker keeps at most; results don't depend on them.
+#: States, words and answers about pairs of tokens that a worker keeps at most; results don't depend
+#: on them.
+KEPT_PAIRS = 30_000
 KEPT_STATES = 250_000
 KEPT_WORDS = 80_000
 
@@ -106,7 +108,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {i: t for t, i in ranks.items()}
         self.same = {i: i for i in self.tokens}  # one object for each id, which later lookups find faster
-        self.compatible = Compatible(ranks, _bytes_of)
+        self.compatible = Compatible(ranks, _bytes_of, KEPT_PAIRS)
         self.nothing = max(self.tokens) + 1  # the token before the first
         self.sizes = np.array([len(self.tokens.get(i, b"")) for i in range(self.nothing + 1)], np.int32)
         # beginnings of tokens: the next one for each byte, its length and the token it completes

@@ -11,9 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import lru_cache
 
-#: Answers about pairs of pieces that a worker keeps, the latest used; results don't depend on it.
-KEPT_PAIRS = 30_000
-
 _NEVER = float("inf")
 
 
@@ -34,13 +31,13 @@ def merge(symbols: Sequence, ranks: dict, down_to: int = 1) -> list:
 
 
 class Compatible:
-    """Tells whether piece b may follow piece a; recent answers are kept.
+    """Tells whether piece b may follow piece a; the latest ``kept`` answers are kept.
 
     The last merges of a and b are undone in turn, the later one first. If at any point the
     pieces then side by side would have merged before that, b can't follow a.
     """
 
-    def __init__(self, ranks: dict, symbols):
+    def __init__(self, ranks: dict, symbols, kept: int):
         self.ranks = ranks
         self.halves = {}
         for piece in ranks:
@@ -49,7 +46,7 @@ class Compatible:
                 self.halves[piece] = parts
         #: Pieces that merging can make; the others of a vocabulary are never used.
         self.whole = {p for p in ranks if p in self.halves or len(symbols(p)) == 1}
-        self.follows = lru_cache(KEPT_PAIRS)(self._follows)
+        self.follows = lru_cache(kept)(self._follows)
 
     def _follows(self, a, b) -> bool:
         ranks, halves = self.ranks, self.halves

@@ -28,8 +28,10 @@ from tillroll.llm.worker import keep_one
 
 _SPACE = "▁"
 
-#: Words whose prefix counts a worker keeps, the latest used; results don't depend on it.
-KEPT_WORDS = 150_000
+#: Words whose prefix counts a worker keeps, and answers about pairs of pieces, the latest used;
+#: results don't depend on them.
+KEPT_WORDS = 300_000
+KEPT_PAIRS = 400_000
 
 
 def word_pattern(pieces) -> re.Pattern:
@@ -55,7 +57,7 @@ class PrefixCounter:
         self.words = word_pattern(ranks)
         if not all(self.words.fullmatch(p) for p in ranks):
             raise ValueError("a piece of this model spans words")
-        self.compatible = Compatible(ranks, tuple)
+        self.compatible = Compatible(ranks, tuple, KEPT_PAIRS)
         self.pieces = self.compatible.whole
         self.longest = max(map(len, self.pieces))
         self.prefix_counts = lru_cache(KEPT_WORDS)(self._prefix_counts)
