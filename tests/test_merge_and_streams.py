@@ -71,6 +71,24 @@ def test_merge_fails_on_two_rows_in_one_batch(spark, scratch):
         upsert_batches(spark, bad, f"{scratch}/current")
 
 
+def test_merge_of_several_batches_fails_on_two_rows_in_an_earlier_one(spark, scratch):
+    first = [(1, 1, 1, 1, d("2024-01-01"), amount, "North", LOAD) for amount in (100, 101)]
+    later = [(1, 1, 1, 1, d("2024-01-01"), 102, "North", LATER)]
+    with pytest.raises(Exception, match="two different rows"):
+        upsert_batches(spark, staging_df(spark, first + later), f"{scratch}/current")
+
+
+def test_merging_in_order_takes_few_merges_and_one_file_a_bucket(spark, scratch):
+    loads = [LOAD + dt.timedelta(minutes=i) for i in range(9)]
+    rows = [(i, i, 1, 1, d("2024-01-01"), n, "North", t) for n, t in enumerate(loads) for i in range(n, 40)]
+    table = f"{scratch}/current"
+    got = {r.sale_id: r.sale_amount for r in upsert_in_load_order(spark, staging_df(spark, rows), table).collect()}
+    assert got == {i: min(i, 8) for i in range(40)}
+    assert len(storage.committed_versions(spark, table)) <= 4
+    (bucket,) = current_buckets(spark, table).values()
+    assert len([n for n in storage._Fs(spark, bucket).children() if n.endswith(".parquet")]) == 1
+
+
 def _landing(spark, scratch, rows):
     """Write each loaded_at of ``rows`` as one file, in loaded_at order, into a new folder."""
     landing = f"{scratch}/landing"

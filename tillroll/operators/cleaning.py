@@ -41,25 +41,30 @@ def without_quarantine(staging: DataFrame, max_length: int = REGION_MAX_LENGTH)
     return staging.filter(~is_quarantined(max_length))
 
 
-def latest_versions(staging: DataFrame) -> DataFrame:
-    """The distinct rows of each sale_id at its latest ``loaded_at``, and ``conflict``.
-
-    Rows equal in the seven sale columns are one; rows that differ all stay, and ``conflict``
-    is then true for each of them. One window over each sale's loads finds the latest and compares
-    the hashes of the rows that came with it. The grouping that follows reuses its partitioning on
-    sale_id, so staging moves and is sorted once. Rows of one id can spill to disk; none are
-    gathered in an array.
-    """
-    newest_first = Window.partitionBy("sale_id").orderBy(F.col("loaded_at").desc())
+def ranked_loads(staging: DataFrame, keys=("sale_id",)) -> DataFrame:
+    """Staging with ``_rank``, 1 in each sale's latest load, and ``_differ``, true where the load
+    that brought a row has different rows for its sale. ``keys`` tell sales apart."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("loaded_at").desc())
     same_load = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
     rows = staging.withColumn("_hash", row_hash(schemas.SALE_COLUMNS))
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "_rank": F.rank().over(newest_first),
             "_differ": F.min("_hash").over(same_load) < F.max("_hash").over(same_load),
         }
     )
-    latest = rows.filter("_rank = 1").groupBy(*schemas.SALE_COLUMNS)
+
+
+def latest_versions(staging: DataFrame) -> DataFrame:
+    """The distinct rows of each sale_id at its latest ``loaded_at``, and ``conflict``.
+
+    Rows equal in the seven sale columns are one; rows that differ all stay, and ``conflict``
+    is then true for each of them. One window over each sale's loads finds the latest and compares
+    the hashes of the rows that came with it. The grouping that follows reuses its partitioning on
+    sale_id, so staging moves and is sorted once. It moves before the hashes are made, which hardly
+    compress. Rows of one id can spill to disk; none are gathered in an array.
+    """
+    latest = ranked_loads(staging.repartition("sale_id")).filter("_rank = 1").groupBy(*schemas.SALE_COLUMNS)
     return latest.agg(F.max("loaded_at").alias("loaded_at"), F.max("_differ").alias("conflict"))
 
 

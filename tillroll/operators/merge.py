@@ -13,24 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.cleaning import latest_versions
+from tillroll.operators.cleaning import ranked_loads
 
 CURRENT_COLUMNS = schemas.SALE_COLUMNS + ["loaded_at"]
 
 
-def _guard(rows: DataFrame) -> DataFrame:
+def merge_all(staging: DataFrame, within=()) -> DataFrame:
+    """The current-state table from all of staging at once.
+
+    Two different rows in one batch are an error even where a later batch replaces them.
+    ``within`` names columns that depend on the sale_id alone; if staging is partitioned by
+    them already, it isn't moved again.
+    """
     fail = F.raise_error(
         F.concat(F.lit("two different rows for sale_id "), F.col("sale_id").cast("string"), F.lit(" in one batch"))
     )
-    return rows.filter(F.when(F.col("conflict"), fail).otherwise(F.lit(True)))
-
-
-def merge_all(staging: DataFrame) -> DataFrame:
-    """The current-state table from all of staging at once."""
-    return _guard(latest_versions(staging)).select(CURRENT_COLUMNS)
-
-
-def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """``current`` after merging ``batch`` (staging rows) into it by sale_id."""
-    both = current.select(CURRENT_COLUMNS).unionByName(batch.select(CURRENT_COLUMNS))
-    return merge_all(both)
+    rows = ranked_loads(staging, [*within, "sale_id"])
+    latest = rows.filter(F.when(F.col("_differ"), fail).otherwise(F.col("_rank") == 1))
+    return latest.groupBy(*within, *schemas.SALE_COLUMNS).agg(F.max("loaded_at").alias("loaded_at")).select(*within, *CURRENT_COLUMNS)

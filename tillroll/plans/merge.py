@@ -9,6 +9,8 @@ A stopped merge thus changes nothing, and the next one reads a single record.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tillroll.workspace import new_run_folder
 
 BUCKET_WIDTH = 1_000_000
 NUM_BUCKETS = 256
+MERGES = 4
 
 
 def id_bucket(sale_id: Column, bucket_width: int = BUCKET_WIDTH, num_buckets: int = NUM_BUCKETS) -> Column:
@@ -43,30 +46,34 @@ def upsert_batches(spark: SparkSession, staging: DataFrame, current_table: str)
     """Merge ``staging`` rows into the current-state table at ``current_table``.
 
     Only the buckets the rows fall in are read and written again. Merging the same rows again
-    gives the same buckets.
+    gives the same buckets. Rows move once, to the task that merges and writes their bucket, so
+    each bucket is one file.
     """
     incoming = staging.select(merge.CURRENT_COLUMNS)
     folders = current_buckets(spark, current_table)
+    rows = incoming
     if folders:
         touched = incoming.select(id_bucket(F.col("sale_id")).alias("id_bucket")).distinct().collect()
         names = [f"id_bucket={r.id_bucket}" for r in touched]
-        merged = merge.merge_batch(_read_folders(spark, [folders[n] for n in names if n in folders]), incoming)
-    else:
-        merged = merge.merge_all(incoming)
-    rows = merged.withColumn("id_bucket", id_bucket(F.col("sale_id")))
-    storage.replace_partitions(rows, current_table, "id_bucket")
+        rows = incoming.unionByName(_read_folders(spark, [folders[n] for n in names if n in folders]))
+    rows = rows.withColumn("id_bucket", id_bucket(F.col("sale_id"))).repartition("id_bucket")
+    storage.replace_partitions(merge.merge_all(rows, ["id_bucket"]), current_table, "id_bucket")
     return read_current(spark, current_table)
 
 
 def upsert_in_load_order(spark: SparkSession, staging: DataFrame, current_table: str) -> DataFrame:
-    """Merge each load batch of ``staging`` in turn, in ``loaded_at`` order.
+    """Merge the load batches of ``staging`` in ``loaded_at`` order, in ``MERGES`` runs of them.
 
-    The list of batch times is one row per load batch.
+    Each run reads staging, so their number is fixed, however many batches there are. Within
+    a run later batches win too. The list of batch times is one row per load batch.
     """
     micros = F.unix_micros("loaded_at")
     times = [r[0] for r in staging.select(micros.alias("t")).distinct().orderBy("t").collect()]
-    for t in times:
-        upsert_batches(spark, staging.filter(F.col("loaded_at") == F.timestamp_micros(F.lit(t))), current_table)
+    size = max(1, math.ceil(len(times) / MERGES))
+    for i in range(0, len(times), size):
+        run = times[i : i + size]
+        first, last = (F.timestamp_micros(F.lit(t)) for t in (run[0], run[-1]))
+        upsert_batches(spark, staging.filter(F.col("loaded_at").between(first, last)), current_table)
     return read_current(spark, current_table)
 
 
