@@ -151,3 +151,27 @@ def test_state_partitions_leave_session_setting_unchanged(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = storage._Fs(spark, f"{scratch}/ck/state/0")
     assert sorted(n for n in state.children() if n.isdigit()) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize("files", [1, 2, 500])
+def test_first_arrivals_do_not_depend_on_micro_batches(spark, scratch, files):
+    landing = _landing(spark, scratch, ROWS)
+    _finish(jobs.dedup_stream(spark, landing, f"{scratch}/records", f"{scratch}/ck1", max_files_per_trigger=files, state_partitions=2))
+    records = jobs.read_dedup_output(spark, f"{scratch}/records").withColumn("t", F.unix_seconds("first_loaded_at")).collect()
+    load, mid, later = (int(t.timestamp()) for t in (LOAD, MID, LATER))
+    assert sorted((r.sale_id, r.sale_amount or 0, r.t) for r in records) == [
+        (1, 100, load), (1, 110, later), (2, 200, load), (3, 0, load), (4, 400, mid)
+    ]
+    _finish(jobs.daily_revenue_stream(spark, landing, f"{scratch}/daily", f"{scratch}/ck2", max_files_per_trigger=files, state_partitions=2))
+    daily = jobs.read_current(spark, f"{scratch}/daily").withColumn("t", F.unix_seconds("last_loaded_at")).collect()
+    assert {r.sale_date: (r.n_sales, r.revenue, r.t) for r in daily} == {
+        d("2024-01-01"): (2, 210, later), d("2024-01-02"): (1, 200, load), None: (1, None, load), d("2023-12-31"): (1, 400, mid)
+    }
+
+
+def test_a_backlog_of_loads_takes_one_micro_batch(spark, scratch):
+    landing = _landing(spark, scratch, ROWS)
+    query = jobs.load_monitor_stream(spark, landing, f"{scratch}/monitor", f"{scratch}/ck", state_partitions=2)
+    _finish(query)
+    assert jobs.read_current(spark, f"{scratch}/monitor").count() == 3
+    assert len(storage.committed_versions(spark, f"{scratch}/monitor")) == 1

@@ -2,25 +2,26 @@
 
 Staging load batches land as Parquet files in a *landing folder*, one or more files per
 load, in arrival (``loaded_at``) order. ``read_staging_stream`` reads that folder with the
-staging schema; ``max_files_per_trigger=1`` makes each micro-batch one landed file, so a
-micro-batch never mixes two loads when each load is one file.
+staging schema. A micro-batch takes all files that wait, up to ``max_files_per_trigger``, so a
+backlog of many loads costs few micro-batches. No result depends on how loads fall into them.
 
 Progress is kept in each query's checkpoint folder. Restarting a query with the same
 checkpoint resumes after the last committed micro-batch: a batch that was running when the
 query stopped is processed again, and every sink here is idempotent under that replay
-(complete-mode results replace a table version; the file sink is exactly-once; merges and
-per-batch writes give the same table when repeated).
+(complete-mode results replace a table version; merges and per-batch writes give the same
+table when repeated).
 
 Deduplication of repeated deliveries keeps one state entry per distinct sale record, with
-no watermark, because a repeat may arrive at any later time. Use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) for large state, and ``state_partitions``
-to size the state to the cluster when a query first starts.
+no watermark, because a repeat may arrive at any later time. That state is as large as the
+sales themselves, so it is kept in RocksDB, on the executors' disks, and not in their memory.
+``state_partitions`` sizes it to the cluster when a query first starts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
@@ -28,7 +29,17 @@ from tillroll.operators import checks
 from tillroll.operators.summary import finish_measures, sales_measures
 from tillroll.sources import storage
 
-def read_staging_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Files that one micro-batch takes at most.
+FILES_AT_ONCE = 500
+
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # counting the state's rows would read each key again before it is written
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def read_staging_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """Staging rows as they land in ``landing``, with the declared staging schema."""
     raw = (
         spark.readStream.schema(schemas.STAGING)
@@ -41,23 +52,47 @@ def read_staging_stream(spark: SparkSession, landing: str, max_files_per_trigger
 def _start(
     spark: SparkSession, writer, checkpoint: str, available_now: bool, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Start a query. ``state_partitions`` sets how many partitions its state has.
+    """Start a query with its state in RocksDB, in ``state_partitions`` partitions if given.
 
-    A stateful query takes that number from the session's shuffle partitions when it first
-    starts and keeps it in its checkpoint, so the setting is applied only while the query
-    starts and then restored; a restart reads it back from the checkpoint.
+    A stateful query takes both from the session's settings when it first starts and keeps
+    them in its checkpoint, so they are set only while the query starts and then restored; a
+    restart reads them back from the checkpoint.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = dict(STATE_STORE)
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Distinct sale records with their earliest ``loaded_at``, for output in update mode.
+
+    A micro-batch puts out every record that it holds a copy of. Within one, the current time
+    is constant, also when it is processed again, so ``_first`` tells from ``_last`` whether
+    an earlier micro-batch had the record already (see ``_new_records``).
+    """
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*schemas.SALE_COLUMNS)
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    )
+
+
+def _new_records(batch: DataFrame) -> DataFrame:
+    return batch.filter("_first = _last").drop("_first", "_last")
 
 
 def _replace_each_batch(table: str, finish=None, schema=None):
@@ -74,7 +109,7 @@ def summary_stream(
     summary_table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_AT_ONCE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the per product and region summary of distinct sale records current.
@@ -97,17 +132,19 @@ def dedup_stream(
     output: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_AT_ONCE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append each distinct sale record once, on its first arrival, to a Parquet folder.
+    """Append each distinct sale record once, on its first arrival, to the table ``output``.
 
-    The file sink records committed micro-batches in its own log, so a replayed batch is
-    not appended twice.
+    Each micro-batch's records are a partition of the table, which a replay replaces.
     """
-    stream = read_staging_stream(spark, landing, max_files_per_trigger).dropDuplicates(schemas.SALE_COLUMNS)
-    records = stream.select(*schemas.SALE_COLUMNS, F.col("loaded_at").alias("first_loaded_at"))
-    writer = records.writeStream.format("parquet").outputMode("append").option("path", output)
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        storage.replace_partitions(_new_records(batch).withColumn("batch", F.lit(epoch_id)), output, "batch")
+
+    records = _first_arrivals(read_staging_stream(spark, landing, max_files_per_trigger))
+    writer = records.writeStream.outputMode("update").foreachBatch(append)
     return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
@@ -117,17 +154,33 @@ def daily_revenue_stream(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_AT_ONCE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Revenue per sale date of distinct records, updated in place when late rows arrive."""
-    stream = read_staging_stream(spark, landing, max_files_per_trigger).dropDuplicates(schemas.SALE_COLUMNS)
-    grouped = stream.groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.sum(F.col("sale_amount").cast("long")).alias("revenue"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    writer = grouped.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
+    """Revenue per sale date of distinct records, updated in place when late rows arrive.
+
+    A micro-batch adds its new records to the figures that the one before it left. Two tables
+    beside ``table`` hold these in turn, so a replay finds them unchanged.
+    """
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        figures = _new_records(batch).select(
+            "sale_date",
+            F.lit(1).cast("long").alias("n_sales"),
+            F.col("sale_amount").cast("long").alias("revenue"),
+            F.col("first_loaded_at").alias("last_loaded_at"),
+        )
+        if epoch_id > 0:
+            figures = figures.unionByName(storage.read_table(batch.sparkSession, f"{table}_turns/{(epoch_id - 1) % 2}"))
+        totals = figures.groupBy("sale_date").agg(
+            F.sum("n_sales").alias("n_sales"), F.sum("revenue").alias("revenue"), F.max("last_loaded_at").alias("last_loaded_at")
+        )
+        turn = f"{table}_turns/{epoch_id % 2}"
+        storage.replace_table(totals, turn)
+        storage.replace_table(storage.read_table(batch.sparkSession, turn), table)
+
+    records = _first_arrivals(read_staging_stream(spark, landing, max_files_per_trigger))
+    writer = records.writeStream.outputMode("update").foreachBatch(add)
     return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
@@ -137,7 +190,7 @@ def load_monitor_stream(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_AT_ONCE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Defect counts per load batch (rows sharing one ``loaded_at``), emitted as batches land.
@@ -157,10 +210,10 @@ def upsert_stream(
     current_table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_AT_ONCE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Merge each arriving load into the current-state sales table by sale_id.
+    """Merge arriving loads into the current-state sales table by sale_id, later ones winning.
 
     Each micro-batch rewrites only the sale-id buckets it touches (see
     ``tillroll.plans.merge``). Two different rows for one sale_id in one load fail the
@@ -191,4 +244,6 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
     """Records appended by ``dedup_stream`` (committed micro-batches only)."""
-    return spark.read.parquet(output).select(*schemas.SALE_COLUMNS, "first_loaded_at")
+    first_loaded_at = T.StructField("first_loaded_at", T.TimestampType())
+    folders = storage.current_folders(spark, output).values()
+    return spark.read.schema(T.StructType(schemas.SALES.fields + [first_loaded_at])).parquet(*folders)
