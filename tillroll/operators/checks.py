@@ -7,6 +7,7 @@ that must not write bad data run a check as its own action and refuse to write o
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,20 @@ PERIOD_START = dt.date(2023, 1, 1)
 PERIOD_END = dt.date(2024, 7, 31)
 
 
+#: Rows that one task groups at most, unless more of them share their key.
+ROWS_A_TASK = 500_000
+
+
+def _dealt_out(staging: DataFrame, *columns: str) -> DataFrame:
+    """``staging`` partitioned by ``columns``, in as many partitions as its number of rows asks for.
+
+    Grouping by these columns then keeps a bounded number of groups in a task's memory, however
+    large staging is. Counting the rows of a Parquet table reads only the files' footers.
+    """
+    parts = max(staging.sparkSession.sparkContext.defaultParallelism, math.ceil(staging.count() / ROWS_A_TASK))
+    return staging.repartition(parts, *columns)
+
+
 def unique_key_violations(staging: DataFrame, key: str = "sale_id") -> DataFrame:
     """Keys naming two or more different seven-column rows (loaded_at ignored).
 
@@ -90,9 +105,12 @@ def region_spelling_variants(staging: DataFrame) -> DataFrame:
 
 
 def duplicate_sales(staging: DataFrame) -> DataFrame:
-    """Seven-column records stored two or more times, with copies and first/last load time."""
+    """Seven-column records stored two or more times, with copies and first/last load time.
+
+    Most records are stored once, so combining copies before the shuffle would only fill memory.
+    """
     return (
-        staging.groupBy(*schemas.SALE_COLUMNS)
+        _dealt_out(staging, *schemas.SALE_COLUMNS).groupBy(*schemas.SALE_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("loaded_at").alias("first_loaded_at"),
@@ -109,7 +127,7 @@ def load_batch_profile(staging: DataFrame) -> DataFrame:
     Staging is shuffled once, by sale_id. When a sale and when a whole row was first loaded is
     found there; only a few counts per batch move after that.
     """
-    copies = staging.repartition("sale_id").groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    copies = _dealt_out(staging, "sale_id").groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
     same_row = Window.partitionBy(*schemas.SALE_COLUMNS)
     fresh = F.col("loaded_at") == F.min("loaded_at").over(same_row)
     per_sale = (
