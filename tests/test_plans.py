@@ -39,6 +39,16 @@ def test_load_profile_shuffles_staging_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning(loaded_at") == 1  # a few counts per batch
 
 
+def test_more_rows_are_grouped_in_more_tasks(spark, sf0001, monkeypatch):
+    staging = tables.staging(spark, sf0001)
+    monkeypatch.setattr(checks, "ROWS_A_TASK", 100)
+    tasks = f", {-(-staging.count() // 100)})"
+    for df in (checks.duplicate_sales(staging), checks.staging_quality_report(staging, tables.products(spark, sf0001))):
+        final = _plan(df).split("== Initial Plan ==")[0]
+        moved = [line for line in final.splitlines() if "- Exchange hashpartitioning(sale_id" in line]
+        assert len(moved) == 1 and tasks in moved[0]
+
+
 def test_narrow_check_reads_only_its_columns(spark, sf0001):
     plan = _plan(checks.region_length_violations(tables.staging(spark, sf0001)))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

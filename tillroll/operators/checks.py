@@ -188,7 +188,7 @@ def staging_quality_report(
     the same partitions, and unknown products from per-product totals anti-matched with the
     catalog. Spark reuses the shuffle in every branch.
     """
-    eight = staging.repartition("sale_id").groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_c"))
+    eight = _dealt_out(staging, "sale_id").groupBy(*schemas.SALE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_c"))
     price = unit_price()
 
     def rows_where(cond):
