@@ -49,6 +49,12 @@ def test_more_rows_are_grouped_in_more_tasks(spark, sf0001, monkeypatch):
         assert len(moved) == 1 and tasks in moved[0]
 
 
+def test_cleaning_moves_no_hashes(spark, sf0001):
+    cleaned = cleaning.repair_input(tables.staging(spark, sf0001))
+    below = _plan(cleaned).split("== Initial Plan ==")[0].split("Exchange hashpartitioning(sale_id")[1]
+    assert "xxhash64" not in below
+
+
 def test_narrow_check_reads_only_its_columns(spark, sf0001):
     plan = _plan(checks.region_length_violations(tables.staging(spark, sf0001)))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
