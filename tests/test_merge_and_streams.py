@@ -175,3 +175,15 @@ def test_a_backlog_of_loads_takes_one_micro_batch(spark, scratch):
     _finish(query)
     assert jobs.read_current(spark, f"{scratch}/monitor").count() == 3
     assert len(storage.committed_versions(spark, f"{scratch}/monitor")) == 1
+
+
+def test_repeats_are_found_without_state_and_new_records_appended_once(spark, scratch):
+    landing = _landing(spark, scratch, ROWS)
+    table = f"{scratch}/records"
+    _finish(jobs.dedup_stream(spark, landing, table, f"{scratch}/ck", max_files_per_trigger=1))
+    assert not storage._Fs(spark, f"{scratch}/ck/state").exists()
+    before = sorted(jobs.read_dedup_output(spark, table).collect(), key=repr)
+    # a micro-batch that is processed again replaces its own records only
+    again = staging_df(spark, [r for r in ROWS if r[7] == MID])
+    assert [r.sale_id for r in jobs._append_new_records(again, 1, table).collect()] == [4]
+    assert sorted(jobs.read_dedup_output(spark, table).collect(), key=repr) == before

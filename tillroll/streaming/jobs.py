@@ -11,10 +11,13 @@ query stopped is processed again, and every sink here is idempotent under that r
 (complete-mode results replace a table version; merges and per-batch writes give the same
 table when repeated).
 
-Deduplication of repeated deliveries keeps one state entry per distinct sale record, with
-no watermark, because a repeat may arrive at any later time. That state is as large as the
-sales themselves, so it is kept in RocksDB, on the executors' disks, and not in their memory.
-``state_partitions`` sizes it to the cluster when a query first starts.
+A repeated delivery may arrive at any later time, so every distinct sale record is remembered.
+``dedup_stream`` and ``daily_revenue_stream`` keep the records in a table and compare a
+micro-batch with those of its sale ids in one pass (see ``_append_new_records``).
+``summary_stream`` has a state entry for each record. That state is as large as the sales
+themselves, so it is kept in RocksDB, on the executors' disks, and not in their memory.
+``state_partitions`` sizes it to the cluster when a query first starts; it has no effect on
+streams without state.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+#: A distinct sale record and when it first arrived.
+RECORDS = T.StructType(schemas.SALES.fields + [T.StructField("first_loaded_at", T.TimestampType())])
+
 
 def read_staging_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """Staging rows as they land in ``landing``, with the declared staging schema."""
@@ -77,22 +83,38 @@ def _start(
                 spark.conf.set(name, value)
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Distinct sale records with their earliest ``loaded_at``, for output in update mode.
+def _append_new_records(batch: DataFrame, epoch_id: int, records: str) -> DataFrame:
+    """Append the distinct records that no earlier micro-batch had to the table ``records``, with
+    their earliest ``loaded_at``; returns them as stored.
 
-    A micro-batch puts out every record that it holds a copy of. Within one, the current time
-    is constant, also when it is processed again, so ``_first`` tells from ``_last`` whether
-    an earlier micro-batch had the record already (see ``_new_records``).
+    Copies share their sale_id, so only the earlier records of the id buckets in the micro-batch
+    are read. Each bucket of a micro-batch is a partition of the table, which a replay replaces.
     """
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*schemas.SALE_COLUMNS)
-        .agg(F.min("loaded_at").alias("first_loaded_at"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
-    )
+    from tillroll.plans.merge import id_bucket
+
+    spark = batch.sparkSession
+    bucket = F.coalesce(id_bucket(F.col("sale_id")), F.lit(-1))
+    rows = batch.select(*schemas.SALE_COLUMNS, F.col("loaded_at").alias("first_loaded_at"), F.lit(True).alias("_new"))
+    earlier = _record_folders(spark, records, lambda epoch: epoch < epoch_id)
+    if earlier:
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        known = _read_records(spark, [folder for b, folder in earlier if b in touched])
+        rows = rows.unionByName(known.withColumn("_new", F.lit(False)))
+    rows = rows.withColumn("_bucket", bucket).repartition("_bucket").groupBy("_bucket", *schemas.SALE_COLUMNS)
+    new = rows.agg(F.min("first_loaded_at").alias("first_loaded_at"), F.min("_new").alias("_new")).filter("_new")
+    part = F.concat_ws("_", F.lit(epoch_id), "_bucket").alias("batch")
+    storage.replace_partitions(new.select(*RECORDS.fieldNames(), part), records, "batch")
+    return _read_records(spark, [folder for _, folder in _record_folders(spark, records, lambda epoch: epoch == epoch_id)])
+
+
+def _record_folders(spark: SparkSession, records: str, wanted) -> list[tuple[int, str]]:
+    """(id bucket, folder) of the partitions whose micro-batch is ``wanted``."""
+    parts = [(*n.removeprefix("batch=").split("_"), folder) for n, folder in storage.current_folders(spark, records).items()]
+    return [(int(b), folder) for epoch, b, folder in parts if wanted(int(epoch))]
 
 
-def _new_records(batch: DataFrame) -> DataFrame:
-    return batch.filter("_first = _last").drop("_first", "_last")
+def _read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(RECORDS).parquet(*folders) if folders else spark.createDataFrame([], RECORDS)
 
 
 def _replace_each_batch(table: str, finish=None, schema=None):
@@ -135,17 +157,13 @@ def dedup_stream(
     max_files_per_trigger: int = FILES_AT_ONCE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append each distinct sale record once, on its first arrival, to the table ``output``.
-
-    Each micro-batch's records are a partition of the table, which a replay replaces.
-    """
+    """Append each distinct sale record once, on its first arrival, to the table ``output``."""
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        storage.replace_partitions(_new_records(batch).withColumn("batch", F.lit(epoch_id)), output, "batch")
+        _append_new_records(batch, epoch_id, output)
 
-    records = _first_arrivals(read_staging_stream(spark, landing, max_files_per_trigger))
-    writer = records.writeStream.outputMode("update").foreachBatch(append)
-    return _start(spark, writer, checkpoint, available_now, state_partitions)
+    writer = read_staging_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(append)
+    return _start(spark, writer, checkpoint, available_now)
 
 
 def daily_revenue_stream(
@@ -160,11 +178,12 @@ def daily_revenue_stream(
     """Revenue per sale date of distinct records, updated in place when late rows arrive.
 
     A micro-batch adds its new records to the figures that the one before it left. Two tables
-    beside ``table`` hold these in turn, so a replay finds them unchanged.
+    beside ``table`` hold these in turn, so a replay finds them unchanged. Another one holds the
+    records.
     """
 
     def add(batch: DataFrame, epoch_id: int) -> None:
-        figures = _new_records(batch).select(
+        figures = _append_new_records(batch, epoch_id, f"{table}_records").select(
             "sale_date",
             F.lit(1).cast("long").alias("n_sales"),
             F.col("sale_amount").cast("long").alias("revenue"),
@@ -179,9 +198,8 @@ def daily_revenue_stream(
         storage.replace_table(totals, turn)
         storage.replace_table(storage.read_table(batch.sparkSession, turn), table)
 
-    records = _first_arrivals(read_staging_stream(spark, landing, max_files_per_trigger))
-    writer = records.writeStream.outputMode("update").foreachBatch(add)
-    return _start(spark, writer, checkpoint, available_now, state_partitions)
+    writer = read_staging_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(add)
+    return _start(spark, writer, checkpoint, available_now)
 
 
 def load_monitor_stream(
@@ -244,6 +262,4 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
     """Records appended by ``dedup_stream`` (committed micro-batches only)."""
-    first_loaded_at = T.StructField("first_loaded_at", T.TimestampType())
-    folders = storage.current_folders(spark, output).values()
-    return spark.read.schema(T.StructType(schemas.SALES.fields + [first_loaded_at])).parquet(*folders)
+    return _read_records(spark, list(storage.current_folders(spark, output).values()))
