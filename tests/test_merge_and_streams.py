@@ -187,3 +187,13 @@ def test_repeats_are_found_without_state_and_new_records_appended_once(spark, sc
     again = staging_df(spark, [r for r in ROWS if r[7] == MID])
     assert [r.sale_id for r in jobs._append_new_records(again, 1, table).collect()] == [4]
     assert sorted(jobs.read_dedup_output(spark, table).collect(), key=repr) == before
+
+
+def test_merging_stream_spreads_its_work_as_the_session_does(spark, scratch, monkeypatch):
+    landing, seen = _landing(spark, scratch, ROWS[:4]), []
+    monkeypatch.setattr(
+        "tillroll.plans.merge.upsert_batches",
+        lambda session, batch, table: seen.append(session.conf.get("spark.sql.shuffle.partitions")),
+    )
+    _finish(jobs.upsert_stream(spark, landing, f"{scratch}/current", f"{scratch}/ck", state_partitions=1))
+    assert seen == [spark.conf.get("spark.sql.shuffle.partitions")]
