@@ -205,3 +205,9 @@ def test_unknown_products_have_their_own_spread(spark):
     rows = [(i, 1, None, 1, d("2024-01-01"), 100 + 10 * (i % 9), "North", LOAD) for i in range(90)]
     products = spark.createDataFrame([], schemas.PRODUCTS)
     assert models.amount_anomaly_scores(staging_df(spark, rows), products).where("is_anomaly").count() == 0
+
+
+def test_kept_sales_are_stored_small(spark):
+    rows = cleaning.with_mean_price(cleaning.repair_input(staging_df(spark, GOLDEN)))
+    files = rows.inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
