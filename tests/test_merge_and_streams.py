@@ -197,3 +197,14 @@ def test_merging_stream_spreads_its_work_as_the_session_does(spark, scratch, mon
     )
     _finish(jobs.upsert_stream(spark, landing, f"{scratch}/current", f"{scratch}/ck", state_partitions=1))
     assert seen == [spark.conf.get("spark.sql.shuffle.partitions")]
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_summary_state_has_a_row_per_file_and_not_per_sale(spark, scratch, files):
+    landing, summary = _landing(spark, scratch, ROWS), f"{scratch}/summary"
+    query = jobs.summary_stream(spark, landing, summary, f"{scratch}/ck", max_files_per_trigger=files, state_partitions=2)
+    _finish(query)
+    assert sum(state["numRowsUpdated"] for p in query.recentProgress for state in p["stateOperators"]) == 3
+    assert {(r.product_id, r.region): (r.count_sales, r.sum_sales) for r in jobs.read_current(spark, summary).collect()} == {
+        (1, "North"): (2, 210), (2, "South"): (1, 200), (None, None): (1, None), (4, "East"): (1, 400)
+    }

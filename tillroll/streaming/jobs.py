@@ -12,24 +12,23 @@ query stopped is processed again, and every sink here is idempotent under that r
 table when repeated).
 
 A repeated delivery may arrive at any later time, so every distinct sale record is remembered.
-``dedup_stream`` and ``daily_revenue_stream`` keep the records in a table and compare a
-micro-batch with those of its sale ids in one pass (see ``_append_new_records``).
-``summary_stream`` has a state entry for each record. That state is as large as the sales
-themselves, so it is kept in RocksDB, on the executors' disks, and not in their memory.
-``state_partitions`` sizes it to the cluster when a query first starts; it has no effect on
-streams without state.
+``dedup_stream``, ``daily_revenue_stream`` and ``summary_stream`` keep the records in a table and
+compare a micro-batch with those of its sale ids in one pass (see ``_append_new_records``).
+Streaming state is small: a row per landed file in ``summary_stream``, a row per load in
+``load_monitor_stream``. It is kept in RocksDB, on the executors' disks. ``state_partitions``
+sizes it to the cluster when a query first starts; it has no effect on streams without state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
 from tillroll.operators import checks
-from tillroll.operators.summary import finish_measures, sales_measures
+from tillroll.operators.summary import GROUP_KEYS, finish_measures, sales_measures
 from tillroll.sources import storage
 
 #: Files that one micro-batch takes at most.
@@ -47,12 +46,13 @@ RECORDS = T.StructType(schemas.SALES.fields + [T.StructField("first_loaded_at",
 
 def read_staging_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """Staging rows as they land in ``landing``, with the declared staging schema."""
-    raw = (
-        spark.readStream.schema(schemas.STAGING)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
-    return schemas.conform(raw, schemas.STAGING)
+    return schemas.conform(_landing_stream(spark, landing, max_files_per_trigger), schemas.STAGING)
+
+
+def _landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
+    """The landing folder's rows as stored, with the files' metadata at hand."""
+    reader = spark.readStream.schema(schemas.STAGING).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _start(
@@ -117,12 +117,18 @@ def _read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.read.schema(RECORDS).parquet(*folders) if folders else spark.createDataFrame([], RECORDS)
 
 
-def _replace_each_batch(table: str, finish=None, schema=None):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        out = finish(batch) if finish is not None else batch
-        storage.replace_table(out, table, schema)
+def _add_to_totals(figures: DataFrame, epoch_id: int, table: str, keys: list[str], measures: list[Column]) -> DataFrame:
+    """Combine a micro-batch's ``figures`` with the totals that the one before it left; returns the
+    new totals as stored.
 
-    return write
+    Two tables beside ``table`` hold the totals in turn, so a replay finds the earlier ones unchanged.
+    """
+    spark = figures.sparkSession
+    if epoch_id > 0:
+        figures = figures.unionByName(storage.read_table(spark, f"{table}_turns/{(epoch_id - 1) % 2}"))
+    turn = f"{table}_turns/{epoch_id % 2}"
+    storage.replace_table(figures.groupBy(*keys).agg(*measures), turn)
+    return storage.read_table(spark, turn)
 
 
 def summary_stream(
@@ -136,15 +142,25 @@ def summary_stream(
 ) -> StreamingQuery:
     """Keep the per product and region summary of distinct sale records current.
 
-    A delivery equal in the seven sale columns to an earlier one is dropped by streaming
-    deduplication; the running count, sum and count of amounts live in aggregation state,
-    and after each micro-batch the whole summary replaces the summary table's version.
+    A delivery equal in the seven sale columns to an earlier one adds nothing. The state counts
+    the rows of each landed file. A micro-batch reads the files that it adds there, adds their
+    new records to the running count, sum and count of amounts, and replaces the summary
+    table's version. Tables beside ``summary_table`` hold the records and the running figures.
     """
-    stream = read_staging_stream(spark, landing, max_files_per_trigger).dropDuplicates(schemas.SALE_COLUMNS)
-    grouped = stream.groupBy("product_id", "region").agg(*sales_measures())
-    writer = grouped.writeStream.outputMode("complete").foreachBatch(
-        _replace_each_batch(summary_table, lambda b: finish_measures(b, ["product_id", "region"]), schemas.SUMMARY)
-    )
+
+    def add(files: DataFrame, epoch_id: int) -> None:
+        session = files.sparkSession
+        arrived = F.col("_metadata.file_path").isin([r.file for r in files.collect()])
+        landed = session.read.schema(schemas.STAGING).parquet(landing).filter(arrived)
+        new = _append_new_records(schemas.conform(landed, schemas.STAGING), epoch_id, f"{summary_table}_records")
+        figures = new.groupBy(*GROUP_KEYS).agg(*sales_measures())
+        sums = [F.sum(name).alias(name) for name in figures.columns if name not in GROUP_KEYS]
+        totals = _add_to_totals(figures, epoch_id, summary_table, GROUP_KEYS, sums)
+        storage.replace_table(finish_measures(totals, GROUP_KEYS), summary_table, schemas.SUMMARY)
+
+    stream = _landing_stream(spark, landing, max_files_per_trigger)
+    files = stream.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n_rows"))
+    writer = files.writeStream.outputMode("update").foreachBatch(add)
     return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
@@ -177,9 +193,8 @@ def daily_revenue_stream(
 ) -> StreamingQuery:
     """Revenue per sale date of distinct records, updated in place when late rows arrive.
 
-    A micro-batch adds its new records to the figures that the one before it left. Two tables
-    beside ``table`` hold these in turn, so a replay finds them unchanged. Another one holds the
-    records.
+    A micro-batch adds its new records to the figures that the one before it left. Tables beside
+    ``table`` hold the records and these figures.
     """
 
     def add(batch: DataFrame, epoch_id: int) -> None:
@@ -189,14 +204,10 @@ def daily_revenue_stream(
             F.col("sale_amount").cast("long").alias("revenue"),
             F.col("first_loaded_at").alias("last_loaded_at"),
         )
-        if epoch_id > 0:
-            figures = figures.unionByName(storage.read_table(batch.sparkSession, f"{table}_turns/{(epoch_id - 1) % 2}"))
-        totals = figures.groupBy("sale_date").agg(
+        measures = [
             F.sum("n_sales").alias("n_sales"), F.sum("revenue").alias("revenue"), F.max("last_loaded_at").alias("last_loaded_at")
-        )
-        turn = f"{table}_turns/{epoch_id % 2}"
-        storage.replace_table(totals, turn)
-        storage.replace_table(storage.read_table(batch.sparkSession, turn), table)
+        ]
+        storage.replace_table(_add_to_totals(figures, epoch_id, table, ["sale_date"], measures), table)
 
     writer = read_staging_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(add)
     return _start(spark, writer, checkpoint, available_now)
@@ -218,7 +229,7 @@ def load_monitor_stream(
     """
     stream = read_staging_stream(spark, landing, max_files_per_trigger)
     grouped = stream.groupBy("loaded_at").agg(*checks.load_monitor_counts())
-    writer = grouped.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
+    writer = grouped.writeStream.outputMode("complete").foreachBatch(lambda batch, _: storage.replace_table(batch, table))
     return _start(spark, writer, checkpoint, available_now, state_partitions)
 
 
