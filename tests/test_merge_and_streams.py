@@ -208,3 +208,19 @@ def test_summary_state_has_a_row_per_file_and_not_per_sale(spark, scratch, files
     assert {(r.product_id, r.region): (r.count_sales, r.sum_sales) for r in jobs.read_current(spark, summary).collect()} == {
         (1, "North"): (2, 210), (2, "South"): (1, 200), (None, None): (1, None), (4, "East"): (1, 400)
     }
+
+
+def test_summary_counts_a_stopped_micro_batch_once(spark, scratch):
+    landing, summary, checkpoint = _landing(spark, scratch, ROWS), f"{scratch}/summary", f"{scratch}/ck"
+    first = jobs.summary_stream(spark, landing, summary, checkpoint, max_files_per_trigger=1, state_partitions=2)
+    _finish(first)
+    before = sorted(jobs.read_current(spark, summary).collect(), key=repr)
+    # without its commit the last micro-batch counts as stopped, and a restart processes it again
+    commits = storage._Fs(spark, f"{checkpoint}/commits")
+    commits.delete(commits.child("2"))
+    again = jobs.summary_stream(spark, landing, summary, checkpoint)
+    _finish(again)
+    assert len(storage.committed_versions(spark, summary)) == 4
+    assert sorted(jobs.read_current(spark, summary).collect(), key=repr) == before
+    # neither run looked up single sales: three files, and the last of them once more
+    assert sum(state["numRowsUpdated"] for q in (first, again) for p in q.recentProgress for state in p["stateOperators"]) == 4
