@@ -224,3 +224,18 @@ def test_summary_counts_a_stopped_micro_batch_once(spark, scratch):
     assert sorted(jobs.read_current(spark, summary).collect(), key=repr) == before
     # neither run looked up single sales: three files, and the last of them once more
     assert sum(state["numRowsUpdated"] for q in (first, again) for p in q.recentProgress for state in p["stateOperators"]) == 4
+
+
+def test_summary_compares_sales_in_as_many_tasks_as_they_need(spark, scratch, monkeypatch):
+    landing, seen, append = _landing(spark, scratch, ROWS), [], jobs._append_new_records
+
+    def watched(batch, epoch_id, records):
+        conf = batch.sparkSession.conf
+        seen.append((conf.get("spark.sql.shuffle.partitions"), conf.get("spark.sql.adaptive.enabled")))
+        return append(batch, epoch_id, records)
+
+    monkeypatch.setattr(jobs, "_append_new_records", watched)
+    _finish(jobs.summary_stream(spark, landing, f"{scratch}/summary", f"{scratch}/ck", state_partitions=1))
+    # the single partition is for the state alone
+    assert seen == [(spark.conf.get("spark.sql.shuffle.partitions"), "true")]
+    assert storage._Fs(spark, f"{scratch}/ck/state/0").exists()

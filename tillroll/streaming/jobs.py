@@ -146,12 +146,14 @@ def summary_stream(
     the rows of each landed file. A micro-batch reads the files that it adds there, adds their
     new records to the running count, sum and count of amounts, and replaces the summary
     table's version. Tables beside ``summary_table`` hold the records and the running figures.
+
+    Sales are read in ``spark`` itself: the stream's own session has the few partitions of the
+    state and doesn't adapt them to the number of sales.
     """
 
     def add(files: DataFrame, epoch_id: int) -> None:
-        session = files.sparkSession
         arrived = F.col("_metadata.file_path").isin([r.file for r in files.collect()])
-        landed = session.read.schema(schemas.STAGING).parquet(landing).filter(arrived)
+        landed = spark.read.schema(schemas.STAGING).parquet(landing).filter(arrived)
         new = _append_new_records(schemas.conform(landed, schemas.STAGING), epoch_id, f"{summary_table}_records")
         figures = new.groupBy(*GROUP_KEYS).agg(*sales_measures())
         sums = [F.sum(name).alias(name) for name in figures.columns if name not in GROUP_KEYS]
